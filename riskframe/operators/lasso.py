@@ -84,29 +84,38 @@ def moments(df: DataFrame, features: list[str], label: str) -> Moments:
 
 
 def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
-              tol: float = 1e-10, max_sweeps: int = 100_000) -> tuple[np.ndarray, float]:
-    """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b)."""
+              tol: float = 1e-4, max_sweeps: int = 1000) -> tuple[np.ndarray, float]:
+    """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b).
+
+    Sweeps stop once the duality gap falls below ``tol`` times the label's
+    variance, the usual stopping rule for lasso coordinate descent.
+    """
     mx, cov, cross, my = m.centred()
+    yy = m.syy / m.n - my * my
     p = len(cross)
     w = np.zeros(p) if w0 is None else w0.copy()
     diag = np.diag(cov).copy()
-    grad = cross - cov @ w  # c - C w
+    grad = cross - cov @ w  # X'r / n for the centred residual r
     for _ in range(max_sweeps):
-        biggest = 0.0
         for j in range(p):
-            if diag[j] <= 0:
-                if w[j] != 0:
-                    grad += w[j] * cov[:, j]
+            d = diag[j]
+            wj = w[j]
+            if d <= 1e-12:
+                if wj != 0.0:
+                    grad += wj * cov[:, j]
                     w[j] = 0.0
                 continue
-            z = grad[j] + diag[j] * w[j]
-            new = np.sign(z) * max(abs(z) - alpha, 0.0) / diag[j]
-            delta = new - w[j]
-            if delta != 0.0:
-                grad -= delta * cov[:, j]
+            z = grad[j] + d * wj
+            new = (z - alpha if z > alpha else z + alpha if z < -alpha else 0.0) / d
+            if new != wj:
+                grad -= (new - wj) * cov[:, j]
                 w[j] = new
-                biggest = max(biggest, abs(delta) * np.sqrt(diag[j]))
-        if biggest < tol:
+        r2 = max(yy - 2 * cross @ w + w @ cov @ w, 0.0)
+        ry = yy - cross @ w
+        top = float(np.max(np.abs(grad))) if p else 0.0
+        scale = alpha / top if top > alpha else 1.0
+        gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(w).sum()) - scale * ry
+        if gap <= tol * max(yy, 1e-300):
             break
     return w, float(my - mx @ w)
 

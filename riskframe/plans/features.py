@@ -86,14 +86,14 @@ def aggregate_by_spec(spec: dict[str, list[str]], prefix: str):
 
 def installment_features(installments: DataFrame) -> DataFrame:
     """Thirteen repayment features per applicant, from one aggregation."""
-    terms = _installment_rows(installments)
+    terms = installment_rows(installments)
     return terms.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.count_distinct("NUM_INSTALMENT_VERSION").alias("INSTALLMENT_NUM_INSTALMENT_VERSION_NUNIQUE"),
         *aggregate_by_spec(INSTALLMENT_SPEC, "INSTALLMENT"),
     )
 
 
-def _installment_rows(installments: DataFrame) -> DataFrame:
+def installment_rows(installments: DataFrame) -> DataFrame:
     """The derived columns the thirteen features are aggregated from."""
     return installments.select(
         "SK_ID_CURR",
@@ -217,17 +217,15 @@ def loan_status_shares(bureau_balance: DataFrame, levels: list[str] | None = Non
     return loans.select("SK_ID_BUREAU", "MONTHS_CNT", _share_map(levels).alias("STATUS_SHARES"))
 
 
-def bureau_status_profile(
-    bureau: DataFrame, bureau_balance: DataFrame, levels: list[str] | None = None
-) -> DataFrame:
-    """Per applicant, the mean over their outside loans of each status share.
+def level_share_map(per_loan: DataFrame, bureau: DataFrame, levels: list[str]) -> DataFrame:
+    """Per applicant, the mean over matched loans of each status share, as a map.
 
-    Shares are computed per loan first and then averaged per applicant, so
-    months are never pooled across loans.  Every bureau row of a loan matches
-    again, as repeated rows count each time.
+    ``per_loan`` holds SK_ID_BUREAU, MONTHS_CNT and one count column
+    ``__s_<i>`` per status level.  Every bureau row of a loan matches again,
+    as repeated rows count each time.
     """
-    levels = levels if levels is not None else status_levels(bureau_balance)
-    loans = _loan_status_columns(bureau_balance, levels)
+    shares = share_columns(levels, "__s_", "MONTHS_CNT")
+    loans = per_loan.select("SK_ID_BUREAU", *[s.alias(f"__share_{i}") for i, s in enumerate(shares)])
     links = bureau.where(F.col(KEY).isNotNull() & F.col("SK_ID_BUREAU").isNotNull()).select(
         KEY, "SK_ID_BUREAU"
     )
@@ -238,6 +236,23 @@ def bureau_status_profile(
     return per_applicant.select(KEY, _share_map(levels).alias("STATUS_SHARES"))
 
 
+def bureau_status_profile(
+    bureau: DataFrame, bureau_balance: DataFrame, levels: list[str] | None = None
+) -> DataFrame:
+    """Per applicant, the mean over their outside loans of each status share.
+
+    Shares are computed per loan first and then averaged per applicant, so
+    months are never pooled across loans.
+    """
+    levels = levels if levels is not None else status_levels(bureau_balance)
+    per_loan = bureau_balance.groupBy("SK_ID_BUREAU").agg(
+        F.count("MONTHS_BALANCE").alias("MONTHS_CNT"),
+        F.count("STATUS").alias("__n_status"),
+        *level_count_columns("STATUS", levels, "__s_"),
+    ).where(F.col("__n_status") > 0)
+    return level_share_map(per_loan, bureau, levels)
+
+
 def bureau_features(bureau: DataFrame, bureau_balance: DataFrame) -> DataFrame:
     """The bureau summary with each applicant's mean status shares attached (NULL if none)."""
     summary = bureau_summary(bureau)
