@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.order_stats import kth_values
 from riskframe.operators.sampling import seeded_rank
+from riskframe.session import ship_with_tasks
 
 
 @dataclass
@@ -83,6 +84,28 @@ def moments(df: DataFrame, features: list[str], label: str) -> Moments:
     return Moments(n, n * mean[:p], n * mean[p], second[:p, :p], second[:p, p], second[p, p])
 
 
+def _sweep(w, grad, cov, diag, alpha, coords) -> float:
+    """One coordinate-descent pass over ``coords``; returns the largest scaled change."""
+    biggest = 0.0
+    for j in coords:
+        d = diag[j]
+        wj = w[j]
+        if d <= 1e-12:
+            if wj != 0.0:
+                grad += wj * cov[:, j]
+                w[j] = 0.0
+            continue
+        z = grad[j] + d * wj
+        new = (z - alpha if z > alpha else z + alpha if z < -alpha else 0.0) / d
+        if new != wj:
+            grad -= (new - wj) * cov[:, j]
+            w[j] = new
+            change = abs(new - wj) * d ** 0.5
+            if change > biggest:
+                biggest = change
+    return biggest
+
+
 def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
               tol: float = 1e-4, max_sweeps: int = 1000) -> tuple[np.ndarray, float]:
     """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b).
@@ -96,20 +119,9 @@ def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
     w = np.zeros(p) if w0 is None else w0.copy()
     diag = np.diag(cov).copy()
     grad = cross - cov @ w  # X'r / n for the centred residual r
+    everything = range(p)
     for _ in range(max_sweeps):
-        for j in range(p):
-            d = diag[j]
-            wj = w[j]
-            if d <= 1e-12:
-                if wj != 0.0:
-                    grad += wj * cov[:, j]
-                    w[j] = 0.0
-                continue
-            z = grad[j] + d * wj
-            new = (z - alpha if z > alpha else z + alpha if z < -alpha else 0.0) / d
-            if new != wj:
-                grad -= (new - wj) * cov[:, j]
-                w[j] = new
+        _sweep(w, grad, cov, diag, alpha, everything)
         r2 = max(yy - 2 * cross @ w + w @ cov @ w, 0.0)
         ry = yy - cross @ w
         top = float(np.max(np.abs(grad))) if p else 0.0
@@ -157,6 +169,34 @@ class LassoCV:
     intercept: float
 
 
+def _paths(spark, per_fold: list[Moments], total: Moments, alphas: np.ndarray) -> list[tuple]:
+    """Every fold's validation path and the full-data path, one Spark task each.
+
+    A task receives only p-by-p moments, so the six warm-started paths run in
+    parallel wherever executors are free.
+    """
+    folds = len(per_fold)
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            out = []
+            for f in pdf["fold"].tolist():
+                train = total if f < 0 else total - per_fold[f]
+                w = None
+                for a in alphas:
+                    w, b = lasso_fit(train, float(a), w)
+                    err = per_fold[f].mse(w, b) if f >= 0 and per_fold[f].n > 0 else float("nan")
+                    out.append((float(a), int(f), err, int(np.count_nonzero(w)), w.tolist(), b))
+            yield pd.DataFrame(out, columns=["alpha", "fold", "validation_mse", "nonzero", "coef", "intercept"])
+
+    ship_with_tasks()
+    tasks = spark.createDataFrame([(f,) for f in range(-1, folds)], "fold int").repartition(folds + 1)
+    schema = "alpha double, fold int, validation_mse double, nonzero bigint, coef array<double>, intercept double"
+    return tasks.mapInPandas(run, schema).collect()
+
+
 def lasso_cv(
     df: DataFrame, features: list[str], label: str, key: str,
     folds: int = 5, n_alphas: int = 100, seed: int = 42,
@@ -168,18 +208,16 @@ def lasso_cv(
     for m in per_fold[1:]:
         total = total + m
     alphas = alpha_grid(total, n_alphas)
-    path = []
+    rows = _paths(df.sparkSession, per_fold, total, alphas)
+    path = sorted(
+        [(r["alpha"], r["fold"], r["validation_mse"], r["nonzero"]) for r in rows if r["fold"] >= 0],
+        key=lambda t: (t[1], -t[0]),
+    )
     mean_err = np.zeros(len(alphas))
-    for f, held in enumerate(per_fold):
-        train = total - held
-        w = None
-        for i, a in enumerate(alphas):
-            w, b = lasso_fit(train, float(a), w)
-            err = held.mse(w, b) if held.n > 0 else float("nan")
-            path.append((float(a), f, err, int(np.count_nonzero(w))))
-            mean_err[i] += err / folds
+    index = {float(a): i for i, a in enumerate(alphas)}
+    for a, f, err, _ in path:
+        mean_err[index[a]] += err / folds
     best = int(np.nanargmin(mean_err))
-    w = None
-    for a in alphas[: best + 1]:
-        w, b = lasso_fit(total, float(a), w)
-    return LassoCV(alphas, path, float(alphas[best]), w, b)
+    full = {r["alpha"]: r for r in rows if r["fold"] < 0}
+    chosen = full[float(alphas[best])]
+    return LassoCV(alphas, path, float(alphas[best]), np.array(chosen["coef"]), float(chosen["intercept"]))

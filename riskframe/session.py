@@ -54,3 +54,16 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_with_tasks() -> None:
+    """Send this library's functions to Python tasks by value.
+
+    Tasks that call library code (``mapInPandas`` steps) then run on
+    executors where the package is not installed; deployments that ship it
+    with ``--py-files`` lose nothing.
+    """
+    import riskframe
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(riskframe)
