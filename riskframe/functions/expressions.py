@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_DOUBLE = F.lit(None).cast("double")
+def null_double() -> Column:
+    """A NULL of type double."""
+    return F.lit(None).cast("double")
 
 
 def _col(c) -> Column:
@@ -24,11 +26,11 @@ def ratio(num, den) -> Column:
     """
     n, d = _col(num).cast("double"), _col(den).cast("double")
     return (
-        F.when(n.isNull() | d.isNull(), NULL_DOUBLE)
+        F.when(n.isNull() | d.isNull(), null_double())
         .when(d != 0, n / d)
         .when(n > 0, F.lit(float("inf")))
         .when(n < 0, F.lit(float("-inf")))
-        .otherwise(NULL_DOUBLE)
+        .otherwise(null_double())
     )
 
 
@@ -54,13 +56,13 @@ def flag_above(c, threshold=0) -> Column:
 
 def nan_to_null(c) -> Column:
     """Turn a NaN result (such as a variance over an infinity) into NULL."""
-    return F.nanvl(_col(c), NULL_DOUBLE)
+    return F.nanvl(_col(c), null_double())
 
 
 def finite_or_null(c) -> Column:
     """Keep finite values; NaN and both infinities become NULL."""
     x = _col(c).cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), NULL_DOUBLE).otherwise(x)
+    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), null_double()).otherwise(x)
 
 
 def sorted_map(keys: list[str], values: list[Column]) -> Column:

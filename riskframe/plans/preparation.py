@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.functions.expressions import NULL_DOUBLE, finite_or_null
+from riskframe.functions.expressions import finite_or_null, null_double
 from riskframe.operators.aggregates import distinct_levels
 from riskframe.operators.order_stats import approx_medians, exact_medians
 
@@ -76,7 +76,7 @@ def map_entry(col: str, key: str) -> Column:
     """The map's value for ``key``: 0 when the map lacks it, NULL when the map is NULL."""
     m = F.col(col)
     return (
-        F.when(m.isNull(), NULL_DOUBLE)
+        F.when(m.isNull(), null_double())
         .when(F.map_contains_key(m, F.lit(key)), m[F.lit(key)].cast("double"))
         .otherwise(F.lit(0.0))
     )
@@ -90,7 +90,7 @@ def cleaned(name: str, value: Column) -> Column:
     """Non-finite values and the employment sentinel become NULL."""
     x = finite_or_null(value)
     if name == SENTINEL_COLUMN:
-        x = F.when(x == float(EMPLOYMENT_SENTINEL), NULL_DOUBLE).otherwise(x)
+        x = F.when(x == float(EMPLOYMENT_SENTINEL), null_double()).otherwise(x)
     return x
 
 

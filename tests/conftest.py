@@ -1,9 +1,16 @@
 import os
 import tempfile
 
+import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+TABLES = [
+    "application", "bureau", "bureau_balance", "previous_application",
+    "installments_payments", "pos_cash_balance", "credit_card_balance",
+]
+
 
 def data_dir(scale: str) -> str:
     """Folder of one test scale, under the folder named by TEST_DATA_DIR."""
@@ -18,13 +25,13 @@ def spark():
         .appName("riskframe-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", scratch)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
@@ -41,4 +48,22 @@ def sf01():
 
 @pytest.fixture(scope="session")
 def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_dir("odd")
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB with every table of ``base`` registered as a view under its name."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(base, t + '.parquet')}'")
+    return con
+
+
+def frames_equal(left: pd.DataFrame, right: pd.DataFrame, key, rtol=1e-9):
+    """Same rows (compared after sorting by ``key``) and values, floats within ``rtol``."""
+    key = [key] if isinstance(key, str) else key
+    cols = list(right.columns)
+    a = left[cols].sort_values(key, na_position="first").reset_index(drop=True)
+    b = right[cols].sort_values(key, na_position="first").reset_index(drop=True)
+    assert len(a) == len(b), (len(a), len(b))
+    pd.testing.assert_frame_equal(a, b, check_dtype=False, rtol=rtol, atol=1e-12)
