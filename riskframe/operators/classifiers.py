@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.sampling import choose_exactly
+from riskframe.session import ship_with_tasks
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -172,6 +173,19 @@ def _distance(a: str, b: str):
 
 # Bytes of pivot coordinates shipped to every task; the pivot count is cut to fit.
 MAX_PIVOT_BYTES = 64 << 20
+# Bytes of the (rows x pivots x dims) difference block a task holds at once.
+BLOCK_BYTES = 32 << 20
+
+
+def _pivot_distances(xs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Exact Euclidean distances of every row of ``xs`` to every pivot, in bounded blocks."""
+    n, dims = xs.shape
+    out = np.empty((n, len(pivots)))
+    step = max(1, BLOCK_BYTES // (8 * max(1, len(pivots)) * max(1, dims)))
+    for start in range(0, n, step):
+        block = xs[start:start + step]
+        out[start:start + step] = np.sqrt(((block[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+    return out
 
 
 def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
@@ -186,6 +200,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int
     test row are kept with a ranked window (which Spark limits per group
     before the shuffle).  Equal distances go to the smaller training key.
     """
+    ship_with_tasks()
     n_train = train.count()
     if n_train == 0:
         return test.sparkSession.createDataFrame(
@@ -201,7 +216,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int
     def nearest_cell(batches):
         for pdf in batches:
             xs = np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), dims)
-            d = np.sqrt(((xs[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+            d = _pivot_distances(xs, pivots)
             cell = d.argmin(axis=1)
             yield pd.DataFrame({
                 "neighbour": pdf[KEY].values, "neighbour_target": pdf[LABEL].values,
@@ -221,7 +236,7 @@ def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int
     def candidate_cells(batches):
         for pdf in batches:
             xs = np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), dims)
-            d = np.sqrt(((xs[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+            d = _pivot_distances(xs, pivots)
             tau = np.partition(d, kk - 1, axis=1)[:, kk - 1] if kk == k else np.full(len(pdf), np.inf)
             slack = 1e-9 * (1.0 + tau)
             reach = (d - radius[None, :]) <= (tau + slack)[:, None]
