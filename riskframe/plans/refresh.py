@@ -1,16 +1,20 @@
 """A stored repayment-feature table, upserted batch by batch.
 
-Layout under the store folder:
+Applicants are spread over a fixed number of hash buckets.  Layout under the
+store folder:
 
-* ``payments/batch=<id>``: the payment rows of each applied batch;
-* ``features/<id>``: the feature table as it stands after batch ``<id>``;
-* ``applied``: one marker per batch, written only after its table is complete.
+* ``payments/batch=<id>/bucket=<b>``: the payment rows of each applied batch;
+* ``features/v=<n>/bucket=<b>``: the rows of bucket ``b`` as written by version ``n``;
+* ``manifest/<n>``: which version holds each bucket after version ``n``;
+* ``applied/<n>``: the batch that version ``n`` applied.
 
 Applying a batch overwrites its own payments folder, recomputes the features
-of just the applicants the batch touches (over all their stored payments),
-and writes a new table version: untouched rows are carried over by an anti
-join, touched rows replaced.  Reapplying a batch, or resuming one that
-stopped midway, rewrites the same folders with the same rows.
+of just the applicants it touches (over all their stored payments, reading
+only the buckets they live in), carries the untouched rows of those buckets
+over by an anti join, and writes only the touched buckets as a new version.
+The manifest is written last, so a merge that stops midway leaves the
+previous table in force, and reapplying a batch produces the same rows.
+The work per batch is bounded by the buckets it touches, not by the table.
 """
 
 from __future__ import annotations
@@ -24,51 +28,82 @@ from pyspark.sql.utils import AnalysisException
 from riskframe.plans.features import INSTALLMENT_COLUMNS, KEY, installment_features
 from riskframe.sources.tables import INSTALLMENTS_PAYMENTS, conform
 
+DEFAULT_BUCKETS = 64
+
 
 class InstallmentFeatureStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(F.col(KEY)), F.lit(self.buckets)).cast("int")
 
-    def _applied(self) -> list[tuple[int, str]]:
+    def _read_json(self, folder: str) -> list:
         try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").json(
-                os.path.join(self.root, "applied")
+            return self.spark.read.option("recursiveFileLookup", "true").json(
+                os.path.join(self.root, folder)
             ).collect()
         except AnalysisException:
             return []
-        return sorted((r["seq"], r["batch"]) for r in rows)
+
+    def _manifest(self) -> tuple[int, dict[int, int]]:
+        """(latest version, bucket -> version holding it)."""
+        rows = self._read_json("manifest")
+        if not rows:
+            return -1, {}
+        latest = max(r["version"] for r in rows)
+        return latest, {
+            r["bucket"]: r["holder"] for r in rows if r["version"] == latest and r["bucket"] >= 0
+        }
+
+    def _bucket_path(self, version: int, bucket: int) -> str:
+        return os.path.join(self.root, "features", f"v={version}", f"bucket={bucket}")
+
+    def _features(self, holders: dict[int, int], only: list[int] | None = None) -> DataFrame:
+        paths = [self._bucket_path(v, b) for b, v in holders.items() if only is None or b in only]
+        if not paths:
+            return installment_features(self.spark.createDataFrame([], INSTALLMENTS_PAYMENTS)).select(
+                *INSTALLMENT_COLUMNS
+            )
+        return self.spark.read.parquet(*paths).select(*INSTALLMENT_COLUMNS)
 
     def table(self) -> DataFrame:
-        """The feature table after the last completed batch."""
-        applied = self._applied()
-        if not applied:
-            return installment_features(self.spark.createDataFrame([], INSTALLMENTS_PAYMENTS))
-        return self.spark.read.parquet(os.path.join(self.root, "features", applied[-1][1]))
+        """The feature table after the last completed merge."""
+        return self._features(self._manifest()[1])
 
     def apply(self, batch_id: str, payments: DataFrame) -> DataFrame:
         """Upsert the features of every applicant that ``payments`` touches."""
-        applied = self._applied()
-        earlier = [b for _, b in applied if b != batch_id]
+        latest, holders = self._manifest()
+        version = latest + 1
         folder = os.path.join(self.root, "payments", f"batch={batch_id}")
-        conform(payments, INSTALLMENTS_PAYMENTS).write.mode("overwrite").parquet(folder)
-        batch = self.spark.read.parquet(folder)
-        touched = batch.where(F.col(KEY).isNotNull()).select(KEY).distinct()
-        history = self.spark.read.parquet(
-            *[os.path.join(self.root, "payments", f"batch={b}") for b in earlier + [batch_id]]
-        )
-        fresh = installment_features(history.join(touched, KEY, "left_semi"))
-        if earlier:
-            previous = self.spark.read.parquet(os.path.join(self.root, "features", earlier[-1]))
-            kept = previous.join(touched, KEY, "left_anti")
-            merged = kept.unionByName(fresh.select(*INSTALLMENT_COLUMNS))
-        else:
-            merged = fresh.select(*INSTALLMENT_COLUMNS)
-        merged.write.mode("overwrite").parquet(os.path.join(self.root, "features", batch_id))
-        if batch_id not in [b for _, b in applied]:
-            seq = (applied[-1][0] + 1) if applied else 0
-            self.spark.createDataFrame([(seq, batch_id)], "seq int, batch string").write.mode(
-                "overwrite"
-            ).json(os.path.join(self.root, "applied", f"{seq:08d}"))
-        return self.table()
+        rows = conform(payments, INSTALLMENTS_PAYMENTS).where(F.col(KEY).isNotNull())
+        rows.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
+        touched_keys = self.spark.read.parquet(folder).select(KEY, "bucket").distinct()
+        touched = sorted(r["bucket"] for r in touched_keys.select("bucket").distinct().collect())
+        if touched:
+            history = (
+                self.spark.read.option("basePath", os.path.join(self.root, "payments"))
+                .parquet(os.path.join(self.root, "payments"))
+                .where(F.col("bucket").isin(touched))
+            )
+            fresh = installment_features(
+                history.join(touched_keys.select(KEY), KEY, "left_semi").drop("batch", "bucket")
+            ).select(*INSTALLMENT_COLUMNS)
+            kept = self._features(holders, touched).join(touched_keys.select(KEY), KEY, "left_anti")
+            merged = kept.unionByName(fresh).withColumn("bucket", self._bucket())
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(
+                os.path.join(self.root, "features", f"v={version}")
+            )
+            for b in touched:
+                holders[b] = version
+        self.spark.createDataFrame(
+            [(version, b, v) for b, v in sorted(holders.items())] or [(version, -1, -1)],
+            "version int, bucket int, holder int",
+        ).write.mode("overwrite").json(os.path.join(self.root, "manifest", f"{version:08d}"))
+        self.spark.createDataFrame([(version, batch_id)], "version int, batch string").write.mode(
+            "overwrite"
+        ).json(os.path.join(self.root, "applied", f"{version:08d}"))
+        return self.table()

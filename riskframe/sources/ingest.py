@@ -2,9 +2,9 @@
 
 Each source is read with its declared schema, NaN is stored as NULL, and
 every row lacking a key it needs goes to a quarantine table with all its
-values.  Both outputs are written with ``overwrite``, so rerunning the job,
-also after a stop midway, replaces the tables instead of appending twice.
-Row counts come from one aggregation per source, not from re-reading.
+values.  Both outputs come from one pass over the source, written with
+``overwrite`` as two partitions of one folder, so rerunning the job, also
+after a stop midway, replaces the tables instead of appending twice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from riskframe.sources.tables import LINK_KEYS, SCHEMAS, conform
 
@@ -28,17 +29,19 @@ def usable(name: str):
 
 
 def ingest_table(spark: SparkSession, name: str, raw: DataFrame, out_dir: str) -> tuple[int, int]:
-    """Write ``<out_dir>/typed/<name>`` and ``<out_dir>/quarantine/<name>``; return (written, quarantined)."""
-    typed = conform(raw, SCHEMAS[name]).withColumn("_usable", usable(name))
-    typed.where(F.col("_usable")).drop("_usable").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "typed", name)
-    )
-    typed.where(~F.col("_usable")).drop("_usable").write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine", name)
+    """Write the typed and the quarantined rows of one source in a single pass.
+
+    Rows land in ``<out_dir>/<name>/ingest_outcome=written`` and
+    ``<out_dir>/<name>/ingest_outcome=quarantined``; the counts come from the written
+    files' metadata.  Returns (written, quarantined).
+    """
+    typed = conform(raw, SCHEMAS[name]).withColumn(
+        "ingest_outcome", F.when(usable(name), F.lit("written")).otherwise(F.lit("quarantined"))
     )
-    written = spark.read.parquet(os.path.join(out_dir, "typed", name)).count()
-    quarantined = spark.read.parquet(os.path.join(out_dir, "quarantine", name)).count()
-    return written, quarantined
+    folder = os.path.join(out_dir, name)
+    typed.write.mode("overwrite").partitionBy("ingest_outcome").parquet(folder)
+    counts = {r["ingest_outcome"]: r["n"] for r in spark.read.parquet(folder).groupBy("ingest_outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return int(counts.get("written", 0)), int(counts.get("quarantined", 0))
 
 
 def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir: str) -> DataFrame:
@@ -56,9 +59,23 @@ def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def _part(spark: SparkSession, out_dir: str, name: str, status: str) -> DataFrame:
+    path = os.path.join(out_dir, name, f"ingest_outcome={status}")
+    schema = SCHEMAS[name]
+    try:
+        return conform(spark.read.parquet(path), schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def typed_tables(spark: SparkSession, out_dir: str, names=None) -> dict[str, DataFrame]:
     """The typed tables written by :func:`ingest_credit_history`."""
-    return {n: spark.read.parquet(os.path.join(out_dir, "typed", n)) for n in (names or SCHEMAS)}
+    return {n: _part(spark, out_dir, n, "written") for n in (names or SCHEMAS)}
+
+
+def quarantine_tables(spark: SparkSession, out_dir: str, names=None) -> dict[str, DataFrame]:
+    """The rows :func:`ingest_credit_history` set aside for a missing linking key."""
+    return {n: _part(spark, out_dir, n, "quarantined") for n in (names or SCHEMAS)}
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
