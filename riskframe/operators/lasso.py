@@ -84,26 +84,21 @@ def moments(df: DataFrame, features: list[str], label: str) -> Moments:
     return Moments(n, n * mean[:p], n * mean[p], second[:p, :p], second[:p, p], second[p, p])
 
 
-def _sweep(w, grad, cov, diag, alpha, coords) -> float:
-    """One coordinate-descent pass over ``coords``; returns the largest scaled change."""
-    biggest = 0.0
+def _sweep(w: list, grad: np.ndarray, cols: list, diag: list, alpha: float, coords) -> None:
+    """One coordinate-descent pass over ``coords``, updating ``w`` and ``grad`` in place."""
     for j in coords:
         d = diag[j]
         wj = w[j]
         if d <= 1e-12:
             if wj != 0.0:
-                grad += wj * cov[:, j]
+                grad += wj * cols[j]
                 w[j] = 0.0
             continue
-        z = grad[j] + d * wj
+        z = grad.item(j) + d * wj
         new = (z - alpha if z > alpha else z + alpha if z < -alpha else 0.0) / d
         if new != wj:
-            grad -= (new - wj) * cov[:, j]
+            grad -= (new - wj) * cols[j]
             w[j] = new
-            change = abs(new - wj) * d ** 0.5
-            if change > biggest:
-                biggest = change
-    return biggest
 
 
 def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
@@ -116,20 +111,23 @@ def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
     mx, cov, cross, my = m.centred()
     yy = m.syy / m.n - my * my
     p = len(cross)
-    w = np.zeros(p) if w0 is None else w0.copy()
-    diag = np.diag(cov).copy()
-    grad = cross - cov @ w  # X'r / n for the centred residual r
+    w = [0.0] * p if w0 is None else [float(v) for v in w0]
+    diag = [float(v) for v in np.diag(cov)]
+    cols = [np.ascontiguousarray(cov[:, j]) for j in range(p)]
+    grad = cross - cov @ np.array(w)  # X'r / n for the centred residual r
     everything = range(p)
+    wa = np.array(w)
     for _ in range(max_sweeps):
-        _sweep(w, grad, cov, diag, alpha, everything)
-        r2 = max(yy - 2 * cross @ w + w @ cov @ w, 0.0)
-        ry = yy - cross @ w
+        _sweep(w, grad, cols, diag, alpha, everything)
+        wa = np.array(w)
+        r2 = max(yy - 2 * cross @ wa + wa @ cov @ wa, 0.0)
+        ry = yy - cross @ wa
         top = float(np.max(np.abs(grad))) if p else 0.0
         scale = alpha / top if top > alpha else 1.0
-        gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(w).sum()) - scale * ry
+        gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(wa).sum()) - scale * ry
         if gap <= tol * max(yy, 1e-300):
             break
-    return w, float(my - mx @ w)
+    return wa, float(my - mx @ wa)
 
 
 def alpha_grid(m: Moments, count: int = 100, ratio: float = 1e-3) -> np.ndarray:
