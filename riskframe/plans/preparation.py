@@ -155,7 +155,10 @@ class Preparation:
             filled = col
             if name in self.medians:
                 filled = F.coalesce(col, F.lit(self.medians[name]))
-            exprs[name] = (filled - F.lit(self.means[name])) / F.lit(self.divisor(name))
+            if self.stds[name] == 0:
+                exprs[name] = F.lit(0.0)
+            else:
+                exprs[name] = (filled - F.lit(self.means[name])) / F.lit(self.stds[name])
         ordered = [exprs[n].alias(f"f{i}") for i, n in enumerate(wanted)]
         head = [F.col(KEY)] + ([F.col(LABEL)] if LABEL in df.columns else [])
         return df.select(*head, *ordered)
