@@ -222,16 +222,27 @@ def level_share_map(per_loan: DataFrame, bureau: DataFrame, levels: list[str]) -
 
     ``per_loan`` holds SK_ID_BUREAU, MONTHS_CNT and one count column
     ``__s_<i>`` per status level.  Every bureau row of a loan matches again,
-    as repeated rows count each time.
+    as repeated rows count each time; copies of a bureau row are first
+    collapsed into one (applicant, loan, copies) row, so a loan repeated many
+    times adds one row to the join, and the mean weights it by its copies.
     """
     shares = share_columns(levels, "__s_", "MONTHS_CNT")
     loans = per_loan.select("SK_ID_BUREAU", *[s.alias(f"__share_{i}") for i, s in enumerate(shares)])
-    links = bureau.where(F.col(KEY).isNotNull() & F.col("SK_ID_BUREAU").isNotNull()).select(
-        KEY, "SK_ID_BUREAU"
+    links = (
+        bureau.where(F.col(KEY).isNotNull() & F.col("SK_ID_BUREAU").isNotNull())
+        .groupBy(KEY, "SK_ID_BUREAU")
+        .agg(F.count(F.lit(1)).alias("__copies"))
     )
     joined = links.join(loans, "SK_ID_BUREAU", "inner")
+    weight = F.col("__copies").cast("double")
     per_applicant = joined.groupBy(KEY).agg(
-        *[nan_to_null(F.avg(f"__share_{i}")).alias(f"__share_{i}") for i in range(len(levels))]
+        *[
+            (
+                F.sum(F.col(f"__share_{i}") * weight)
+                / F.sum(F.when(F.col(f"__share_{i}").isNotNull(), weight))
+            ).alias(f"__share_{i}")
+            for i in range(len(levels))
+        ]
     )
     return per_applicant.select(KEY, _share_map(levels).alias("STATUS_SHARES"))
 
