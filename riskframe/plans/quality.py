@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,30 @@ def _flagged(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> Data
     return df.join(parent_keys.select(F.col(key), F.lit(1).alias(flag)), key, "left")
 
 
+METRICS = ["rows", "null_key_rows", "orphan_rows", "repeated_rows", "covered_applicants", "unknown_account_rows"]
+
+
+def _metric_rows(name: str, agg: DataFrame) -> DataFrame:
+    """A one-row aggregate turned into (table_name, metric, value) rows."""
+    return agg.select(
+        F.lit(name).alias("table_name"),
+        F.explode(F.array(*[
+            F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in agg.columns
+        ])).alias("m"),
+    ).select("table_name", "m.metric", "m.value")
+
+
 def history_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, null keys, orphans, exact repeats, covered applicants and unknown accounts per table.
 
     Each table is read in one pass for its counts (parent keys arrive through
     a left join with the distinct parent keys), one grouping for its exact
-    repeats and one semi join for the applicants it covers.
+    repeats and one semi join for the applicants it covers.  All of them form
+    one DataFrame, so the whole profile runs as a single job.
     """
     app_keys = tables["application"].select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
     prev_keys = tables["previous_application"].select("SK_ID_PREV").where(F.col("SK_ID_PREV").isNotNull()).distinct()
-    out = []
+    parts = []
     for name, key, parent, pkey in LINKS:
         df = tables[name]
         parents = tables[parent].select(F.col(pkey).alias(key)).where(F.col(key).isNotNull()).distinct()
@@ -41,30 +57,22 @@ def history_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             unknown = F.count_if(F.col("_account").isNull())
         else:
             unknown = F.lit(None).cast("bigint")
-        counts = probe.agg(
+        parts.append(_metric_rows(name, probe.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(key).isNull()).alias("null_key_rows"),
             F.count_if(F.col(key).isNotNull() & F.col("_parent").isNull()).alias("orphan_rows"),
             unknown.alias("unknown_account_rows"),
-        )
-        repeats = df.groupBy(*df.columns).count().agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("repeated_rows")
-        )
+        )))
+        parts.append(_metric_rows(name, df.groupBy(*df.columns).count().agg(
+            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows")
+        )))
         if name == "bureau_balance":
             linked = tables["bureau"].join(df.select("SK_ID_BUREAU").distinct(), "SK_ID_BUREAU", "left_semi")
             applicants = linked.select("SK_ID_CURR")
         else:
             applicants = df.select("SK_ID_CURR")
-        covered = app_keys.join(applicants.where(F.col("SK_ID_CURR").isNotNull()).distinct(), "SK_ID_CURR", "left_semi").agg(
-            F.count(F.lit(1)).alias("covered_applicants")
-        )
-        row = counts.first().asDict() | repeats.first().asDict() | covered.first().asDict()
-        out.append((name, row["rows"], row["null_key_rows"], row["orphan_rows"], row["repeated_rows"],
-                    row["covered_applicants"], row["unknown_account_rows"]))
-    spark = tables["application"].sparkSession
-    return spark.createDataFrame(
-        out,
-        "table_name string, rows bigint, null_key_rows bigint, orphan_rows bigint, repeated_rows bigint, "
-        "covered_applicants bigint, unknown_account_rows bigint",
-    )
-
+        covered = app_keys.join(applicants.where(F.col("SK_ID_CURR").isNotNull()).distinct(), "SK_ID_CURR", "left_semi")
+        parts.append(_metric_rows(name, covered.agg(F.count(F.lit(1)).alias("covered_applicants"))))
+    long = reduce(DataFrame.unionByName, parts)
+    wide = long.groupBy("table_name").pivot("metric", METRICS).agg(F.first("value"))
+    return wide.select("table_name", *[F.col(m).cast("bigint").alias(m) for m in METRICS])
