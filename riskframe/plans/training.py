@@ -54,6 +54,27 @@ def source_paths(base: str) -> dict[str, str]:
     return {n: table_path(base, n) for n in SCHEMAS}
 
 
+def input_fingerprint(spark: SparkSession, sources: dict[str, str]) -> dict[str, list]:
+    """The files behind each source, with size and modification time where they are local.
+
+    A run folder is reused only for the same files, so rewriting a table
+    starts a new run instead of reading stale stages.
+    """
+    out = {}
+    for name, path in sorted(sources.items()):
+        files = sorted(spark.read.parquet(path).inputFiles())
+        described = []
+        for f in files:
+            local = f[len("file:"):] if f.startswith("file:") else f
+            if os.path.exists(local):
+                st = os.stat(local)
+                described.append([f, st.st_size, st.st_mtime_ns])
+            else:
+                described.append([f])
+        out[name] = described
+    return out
+
+
 class TrainingRun:
     """One resumable run of the analysis over a set of raw tables."""
 
@@ -73,7 +94,10 @@ class TrainingRun:
         self.params = {"seed": seed, "test_fraction": test_fraction, "cutoff": cutoff,
                        "folds": folds, "alphas": alphas}
         if run_dir is None:
-            text = json.dumps({"sources": self.sources, "params": self.params}, sort_keys=True)
+            text = json.dumps(
+                {"sources": self.sources, "params": self.params, "inputs": input_fingerprint(spark, self.sources)},
+                sort_keys=True,
+            )
             digest = hashlib.sha256(text.encode()).hexdigest()[:16]
             run_dir = os.path.join(storage_root(spark), f"credit-risk-run-{digest}")
         self.run_dir = run_dir.rstrip("/")
