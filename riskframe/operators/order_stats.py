@@ -12,7 +12,8 @@ k-th value is found in three bounded steps:
    rank), walks the running count to the exact position.
 
 Every step is a DataFrame aggregation or window; nothing but one value per
-wanted rank reaches the driver.  If a bracket ever misses its rank (it cannot
+wanted rank reaches the driver.  Columns small enough to walk whole skip the
+brackets.  If a bracket ever misses its rank (it cannot
 under the documented error bound, but floating ties are checked anyway), the
 bracket is widened and that rank is searched again.
 """
@@ -23,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+# Columns with at most this many values are walked whole: one window job, no brackets.
+SMALL_COLUMN = 50_000
 
 
 def _probabilities(k: int, n: int, eps: float) -> tuple[float | None, float | None]:
@@ -36,12 +39,14 @@ def kth_values(
     ranks: dict[str, list[int]],
     accuracy: int = DEFAULT_ACCURACY,
     counts: dict[str, int] | None = None,
+    small: int = SMALL_COLUMN,
 ) -> dict[tuple[str, int], float]:
     """The k-th smallest non-null value (0-based, repeats counted) of each column.
 
     ``ranks`` maps a numeric column of ``df`` to the ranks wanted from it.  NULL
     entries are not values.  ``counts`` may give the non-null count per column
-    when the caller already has it.  Returns {(column, k): value}.
+    when the caller already has it.  Columns with at most ``small`` values
+    are walked whole.  Returns {(column, k): value}.
     """
     cols = [c for c, ks in ranks.items() if ks]
     if not cols:
@@ -56,7 +61,7 @@ def kth_values(
 
     pending = [(c, k) for c in cols for k in ranks[c]]
     found: dict[tuple[str, int], float] = {}
-    eps = 1.0 / accuracy
+    eps = 1.0 if max(counts[c] for c in cols) <= small else 1.0 / accuracy
     while pending:
         bounds = _brackets(df, pending, counts, eps, accuracy)
         resolved = _resolve(df, pending, bounds)
@@ -112,8 +117,11 @@ def _resolve(df, pending, bounds):
         if hi is not None:
             cond = cond & (x <= F.lit(hi))
         inside.append(F.when(cond, F.struct(F.lit(i).alias("t"), x.alias("v"))))
-    below_row = df.agg(*below).collect()[0]
-    offsets = {i: int(below_row[f"b{i}"]) for i in range(len(pending))}
+    if all(bounds[t][0] is None for t in pending):
+        offsets = {i: 0 for i in range(len(pending))}
+    else:
+        below_row = df.agg(*below).collect()[0]
+        offsets = {i: int(below_row[f"b{i}"]) for i in range(len(pending))}
 
     values = (
         df.select(F.explode(F.filter(F.array(*inside), lambda s: s.isNotNull())).alias("s"))

@@ -20,13 +20,15 @@ def test_kth_values_match_sorting(spark):
     df = spark.createDataFrame(list(zip(ints, gauss)), "a double, b double")
     ranks = {"a": [0, 1, 2500, 5000], "b": [0, 77, 5005]}
     # A tiny accuracy makes the brackets wide and exercises the exact walk.
-    got = kth_values(df, ranks, accuracy=20)
+    got = kth_values(df, ranks, accuracy=20, small=0)
+    whole = kth_values(df, ranks)
     sa = sorted(v for v in ints if v is not None)
     sb = sorted(gauss)
     for k in ranks["a"]:
         assert got[("a", k)] == sa[k]
     for k in ranks["b"]:
         assert got[("b", k)] == sb[k]
+    assert whole == got
 
 
 def test_exact_medians_even_odd_and_empty(spark):
