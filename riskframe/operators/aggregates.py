@@ -80,3 +80,27 @@ def grouped_count_map(df: DataFrame, key: str, col: str, name: str) -> DataFrame
 def share_columns(levels: list[str], prefix: str, denominator: str) -> list[Column]:
     """Each level's count divided by ``denominator`` with IEEE x/0 rules."""
     return [ratio(F.col(f"{prefix}{i}"), F.col(denominator)) for i in range(len(levels))]
+
+
+def means_and_deviations(df: DataFrame, cols: list[str]) -> tuple[list[float], list[float]]:
+    """Mean and population standard deviation of each non-null double column.
+
+    One MLlib ``Summarizer`` pass over the columns assembled into a vector: a
+    single compact aggregation however many columns there are.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Summarizer
+
+    if not cols:
+        return [], []
+    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="error").transform(
+        df.select(*[F.col(c).cast("double") for c in cols])
+    )
+    s = vec.select(Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s")).first()["s"]
+    n = float(s["count"])
+    if n == 0:
+        return [float("nan")] * len(cols), [float("nan")] * len(cols)
+    means = [float(x) for x in s["mean"].toArray()]
+    scale = (n - 1) / n
+    stds = [max(float(v) * scale, 0.0) ** 0.5 if n > 1 else 0.0 for v in s["variance"].toArray()]
+    return means, stds

@@ -104,45 +104,61 @@ def _brackets(df, pending, counts, eps, accuracy):
 
 
 def _resolve(df, pending, bounds):
-    """Exact values for the ranks whose bracket contains them."""
-    below = []
-    inside = []
-    for i, (c, k) in enumerate(pending):
-        lo, hi = bounds[(c, k)]
-        x = F.col(c).cast("double")
-        below.append(F.count_if(x < F.lit(lo)).alias(f"b{i}") if lo is not None else F.lit(0).alias(f"b{i}"))
-        cond = x.isNotNull()
-        if lo is not None:
-            cond = cond & (x >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (x <= F.lit(hi))
-        inside.append(F.when(cond, F.struct(F.lit(i).alias("t"), x.alias("v"))))
-    if all(bounds[t][0] is None for t in pending):
-        offsets = {i: 0 for i in range(len(pending))}
-    else:
-        below_row = df.agg(*below).collect()[0]
-        offsets = {i: int(below_row[f"b{i}"]) for i in range(len(pending))}
-
-    values = (
-        df.select(F.explode(F.filter(F.array(*inside), lambda s: s.isNotNull())).alias("s"))
-        .select("s.t", "s.v")
-        .groupBy("t", "v")
-        .count()
-    )
+    """Exact values for the ranks whose bracket contains them.
+
+    Each column is searched over the union of its ranks' brackets: one
+    aggregation counts the values below it, and the values inside it are
+    unpivoted to (column, value) rows, counted per distinct value and walked
+    in order with a running sum partitioned by column.
+    """
+    cols = sorted({c for c, _ in pending})
+    lo = {c: None for c in cols}
+    hi = {c: None for c in cols}
+    open_lo, open_hi = set(), set()
+    for c, k in pending:
+        a, b = bounds[(c, k)]
+        if a is None:
+            open_lo.add(c)
+        elif lo[c] is None or a < lo[c]:
+            lo[c] = a
+        if b is None:
+            open_hi.add(c)
+        elif hi[c] is None or b > hi[c]:
+            hi[c] = b
+    for c in open_lo:
+        lo[c] = None
+    for c in open_hi:
+        hi[c] = None
+
+    below = [F.count_if(F.col(c).cast("double") < F.lit(lo[c])).alias(c) for c in cols if lo[c] is not None]
+    offsets = {c: 0 for c in cols}
+    if below:
+        row = df.agg(*below).collect()[0]
+        offsets.update({c: int(row[c]) for c in cols if lo[c] is not None})
+
+    def lookup(values: dict):
+        pairs = [x for c, v in values.items() if v is not None for x in (F.lit(c), F.lit(float(v)))]
+        return F.create_map(*pairs) if pairs else None
+
+    lo_map, hi_map = lookup(lo), lookup(hi)
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "t", "v")
+    cond = F.col("v").isNotNull()
+    if lo_map is not None:
+        cond = cond & F.coalesce(F.col("v") >= lo_map[F.col("t")], F.lit(True))
+    if hi_map is not None:
+        cond = cond & F.coalesce(F.col("v") <= hi_map[F.col("t")], F.lit(True))
+    counts = long.where(cond).groupBy("t", "v").count()
     w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset_map = F.create_map(*[x for i, o in offsets.items() for x in (F.lit(i), F.lit(o))])
-    rank_map = F.create_map(*[x for i, (_, k) in enumerate(pending) for x in (F.lit(i), F.lit(k))])
-    walked = values.select(
-        "t", "v", "count",
-        (offset_map[F.col("t")] + F.sum("count").over(w)).alias("upto"),
-        rank_map[F.col("t")].alias("k"),
-    )
+    offset_map = F.create_map(*[x for c, o in offsets.items() for x in (F.lit(c), F.lit(o))])
+    walked = counts.select("t", "v", "count", (offset_map[F.col("t")] + F.sum("count").over(w)).alias("upto"))
+    wanted = df.sparkSession.createDataFrame([(c, int(k)) for c, k in pending], "t string, k bigint")
     hits = (
-        walked.where((F.col("upto") > F.col("k")) & (F.col("upto") - F.col("count") <= F.col("k")))
-        .select("t", "v")
+        walked.join(F.broadcast(wanted), "t")
+        .where((F.col("upto") > F.col("k")) & (F.col("upto") - F.col("count") <= F.col("k")))
+        .select("t", "k", "v")
         .collect()
     )
-    return {pending[r["t"]]: r["v"] for r in hits}
+    return {(r["t"], r["k"]): r["v"] for r in hits}
 
 
 def exact_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURACY):

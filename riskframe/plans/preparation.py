@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.expressions import finite_or_null, null_double
-from riskframe.operators.aggregates import distinct_levels
+from riskframe.operators.aggregates import distinct_levels, means_and_deviations
 from riskframe.operators.order_stats import approx_medians, exact_medians
 
 KEY = "SK_ID_CURR"
@@ -215,12 +215,10 @@ def fit_preparation(df: DataFrame) -> Preparation:
         F.coalesce(c, F.lit(prep.medians[n])) if n in prep.medians else c for n, c in candidates
     ]
     if candidates:
-        row = df.select(*[x.alias(f"c{i}") for i, x in enumerate(filled)]).agg(
-            *[F.avg(f"c{i}").alias(f"m{i}") for i in range(len(candidates))],
-            *[F.stddev_pop(f"c{i}").alias(f"s{i}") for i in range(len(candidates))],
-        ).collect()[0]
-        prep.means = {n: float(row[f"m{i}"]) for i, (n, _) in enumerate(candidates)}
-        prep.stds = {n: float(row[f"s{i}"]) for i, (n, _) in enumerate(candidates)}
+        filled_df = df.select(*[x.alias(f"c{i}") for i, x in enumerate(filled)])
+        means, stds = means_and_deviations(filled_df, [f"c{i}" for i in range(len(candidates))])
+        prep.means = {n: means[i] for i, (n, _) in enumerate(candidates)}
+        prep.stds = {n: stds[i] for i, (n, _) in enumerate(candidates)}
     prep.features = [n for n, _ in candidates]
     assert set(present) <= set(prep.features)
     return prep
@@ -285,14 +283,9 @@ def scaling_statistics(spark: SparkSession, application: DataFrame) -> DataFrame
     kept = [c for c in cols if meds[c][1] is not None]
     if not kept:
         return spark.createDataFrame([], "column_name string, mean double, std double, divisor double")
-    row = clean.select(*[F.coalesce(F.col(c), F.lit(meds[c][1])).alias(c) for c in kept]).agg(
-        *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(kept)],
-        *[F.stddev_pop(c).alias(f"s_{i}") for i, c in enumerate(kept)],
-    ).collect()[0]
-    rows = []
-    for i, c in enumerate(kept):
-        s = float(row[f"s_{i}"])
-        rows.append((c, float(row[f"m_{i}"]), s, s if s != 0 else 1.0))
+    filled = clean.select(*[F.coalesce(F.col(c), F.lit(meds[c][1])).alias(c) for c in kept])
+    means, stds = means_and_deviations(filled, kept)
+    rows = [(c, means[i], stds[i], stds[i] if stds[i] != 0 else 1.0) for i, c in enumerate(kept)]
     return spark.createDataFrame(rows, "column_name string, mean double, std double, divisor double")
 
 
