@@ -2,10 +2,9 @@
 
 The squared-error objective of a linear model depends on the rows only
 through their count, sums, cross-products and label moments.  These are
-computed for every fold in one distributed pass each (MLlib's ``Correlation``
-and ``Summarizer``, which reduce partial Gram matrices with a tree
-aggregation), and every fit of the 100-penalty by 5-fold path then runs by
-coordinate descent on p-by-p matrices.  The work per fit is independent of
+computed for every fold in one distributed pass (a Gram block per task and
+fold, summed per fold), and every fit of the 100-penalty by 5-fold path then
+runs by coordinate descent on p-by-p matrices.  The work per fit is independent of
 the number of rows, so the path costs the same at any scale.
 """
 
@@ -101,6 +100,48 @@ def _sweep(w: list, grad: np.ndarray, cols: list, diag: list, alpha: float, coor
             w[j] = new
 
 
+def fold_moments(df: DataFrame, features: list[str], label: str, fold: str, folds: int) -> list[Moments]:
+    """Moments of every fold from one pass over ``df``.
+
+    Each task turns its rows into one augmented Gram matrix per fold (rows
+    [1, x, y]) with numpy, and ``Summarizer.sum`` adds the matrices of all
+    tasks per fold.  What is shuffled is one (p + 2)^2 block per task and
+    fold, whatever the number of rows.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    ship_with_tasks()
+    p = len(features)
+    width = p + 2
+
+    def gram(batches):
+        import pandas as pd
+
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            a = np.empty((len(pdf), width))
+            a[:, 0] = 1.0
+            a[:, 1:p + 1] = pdf[features].to_numpy(dtype=float)
+            a[:, p + 1] = pdf[label].to_numpy(dtype=float)
+            for f in np.unique(pdf[fold].to_numpy()):
+                block = a[pdf[fold].to_numpy() == f]
+                g = block.T @ block
+                acc[int(f)] = acc[int(f)] + g if int(f) in acc else g
+        yield pd.DataFrame({"fold": list(acc), "g": [m.ravel().tolist() for m in acc.values()]})
+
+    parts = df.select(fold, *features, label).mapInPandas(gram, "fold int, g array<double>")
+    sums = parts.groupBy("fold").agg(Summarizer.sum(array_to_vector("g")).alias("g")).collect()
+    by_fold = {r["fold"]: r["g"].toArray().reshape(width, width) for r in sums}
+    out = []
+    for f in range(folds):
+        g = by_fold.get(f, np.zeros((width, width)))
+        out.append(Moments(g[0, 0], g[0, 1:p + 1].copy(), g[0, p + 1], g[1:p + 1, 1:p + 1].copy(),
+                           g[1:p + 1, p + 1].copy(), g[p + 1, p + 1]))
+    return out
+
+
 def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
               tol: float = 1e-4, max_sweeps: int = 1000) -> tuple[np.ndarray, float]:
     """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b).
@@ -201,7 +242,7 @@ def lasso_cv(
 ) -> LassoCV:
     """Choose the penalty by the lowest mean validation error over ``folds`` folds, then refit."""
     with_folds = assign_folds(df.select(key, label, *features), key, folds, seed)
-    per_fold = [moments(with_folds.where(F.col("fold") == f), features, label) for f in range(folds)]
+    per_fold = fold_moments(with_folds, features, label, "fold", folds)
     total = per_fold[0]
     for m in per_fold[1:]:
         total = total + m

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import classifiers as clf
-from riskframe.operators.lasso import Moments, lasso_cv, lasso_fit, moments
+from riskframe.operators.lasso import fold_moments, lasso_cv, lasso_fit, moments
 from riskframe.operators.metrics import confusion_matrices, model_comparison
 from riskframe.operators.order_stats import exact_medians, kth_values
 from riskframe.operators.sampling import balanced_training_set, holdout_split
@@ -94,6 +94,16 @@ def test_lasso_fit_matches_proximal_gradient(spark):
     m = moments(df, [f"x{i}" for i in range(6)], "y")
     assert m.n == 300
     assert np.allclose(m.sxx, X.T @ X) and np.allclose(m.sxy, X.T @ y)
+    folds = np.arange(300) % 3
+    with_fold = spark.createDataFrame(
+        [(int(f), *map(float, r), float(t)) for f, r, t in zip(folds, X, y)],
+        "fold int, " + ", ".join(f"x{i} double" for i in range(6)) + ", y double",
+    ).repartition(4)
+    per = fold_moments(with_fold, [f"x{i}" for i in range(6)], "y", "fold", 3)
+    for f in range(3):
+        sub, ys = X[folds == f], y[folds == f]
+        assert per[f].n == len(sub) and np.allclose(per[f].sxx, sub.T @ sub)
+        assert np.allclose(per[f].sx, sub.sum(0)) and np.isclose(per[f].syy, ys @ ys)
     for alpha in (0.1, 0.01, 0.001):
         w, b = lasso_fit(m, alpha, tol=1e-12)
         bw, bb = _brute_lasso(X, y, alpha)
