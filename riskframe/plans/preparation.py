@@ -17,12 +17,13 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.expressions import finite_or_null, null_double
-from riskframe.operators.aggregates import distinct_levels, means_and_deviations
+from riskframe.operators.aggregates import means_and_deviations
 from riskframe.operators.order_stats import approx_medians, exact_medians
 
 KEY = "SK_ID_CURR"
@@ -57,19 +58,45 @@ def map_columns(df: DataFrame) -> list[str]:
 
 def map_keys(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """Sorted keys seen in any row of each map column, from one distinct job."""
-    if not cols:
-        return {}
+    return keys_and_levels(df, cols, [])[0]
+
+
+def keys_and_levels(
+    df: DataFrame, maps: list[str], strings: list[str]
+) -> tuple[dict[str, list[str]], dict[str, list[str]]]:
+    """Sorted map keys of each map column and sorted non-null levels of each string column.
+
+    One distinct job over (column, value) pairs: partial aggregation collapses
+    repeats before the shuffle, so the driver receives one row per distinct
+    key or level, however many rows the table has.
+    """
+    if not maps and not strings:
+        return {}, {}
+
     def tagged_keys(c: str) -> Column:
         name = F.lit(c)
         keys = F.coalesce(F.map_keys(c), F.array().cast("array<string>"))
         return F.transform(keys, lambda k: F.struct(name.alias("c"), k.alias("v")))
 
-    entries = F.explode(F.flatten(F.array(*[tagged_keys(c) for c in cols])))
-    rows = df.select(entries.alias("e")).select("e.c", "e.v").distinct().collect()
-    out: dict[str, list[str]] = {c: [] for c in cols}
+    def tagged_level(c: str) -> Column:
+        return F.array(F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")))
+
+    parts = [tagged_keys(c) for c in maps] + [tagged_level(c) for c in strings]
+    entries = F.explode(F.flatten(F.array(*parts)))
+    rows = (
+        df.select(entries.alias("e"))
+        .select("e.c", "e.v")
+        .where(F.col("v").isNotNull())
+        .distinct()
+        .collect()
+    )
+    found: dict[str, list[str]] = {c: [] for c in maps + strings}
     for r in rows:
-        out[r["c"]].append(r["v"])
-    return {c: sorted(v) for c, v in out.items()}
+        found[r["c"]].append(r["v"])
+    return (
+        {c: sorted(found[c]) for c in maps},
+        {c: sorted(found[c]) for c in strings},
+    )
 
 
 def map_entry(col: str, key: str) -> Column:
@@ -184,12 +211,16 @@ def reject_null_labels(df: DataFrame) -> None:
 def fit_preparation(df: DataFrame) -> Preparation:
     """Fit keys, levels, medians, means and deviations on the rows of ``df``.
 
-    Four small jobs: distinct map keys and string levels, exact medians of the
-    numeric features, and one pass for the means and population deviations
-    of the filled features.  Features without any value are dropped.
+    One distinct job finds the map keys and string levels.  The cleaned
+    numeric features (map entries spread, non-finite values and the
+    employment sentinel nulled) are then computed once and kept on the
+    executors for the passes that need them: exact medians of every numeric
+    feature, and one pass for the means and population deviations of the
+    filled features.  Features without any value are dropped.
     """
     maps = map_columns(df)
-    keys = map_keys(df, maps)
+    strings = string_columns(df)
+    keys, levels = keys_and_levels(df, maps, strings)
     numeric: list[tuple[str, str, str | None]] = []
     for f in df.schema.fields:
         if f.name in (KEY, LABEL):
@@ -198,29 +229,29 @@ def fit_preparation(df: DataFrame) -> Preparation:
             numeric += [(map_feature_name(f.name, k), f.name, k) for k in keys.get(f.name, [])]
         elif isinstance(f.dataType, NUMERIC_TYPES):
             numeric.append((f.name, f.name, None))
-    strings = string_columns(df)
-    prep = Preparation(numeric=numeric, levels=distinct_levels(df, strings))
+    prep = Preparation(numeric=numeric, levels=levels)
 
     raw = prep._raw_numeric()
-    base = df.select(*[c.alias(f"n{i}") for i, (_, c) in enumerate(raw)])
-    meds = exact_medians(base, [f"n{i}" for i in range(len(raw))])
-    prep.medians = {
-        name: m for i, (name, _) in enumerate(raw) if (m := meds[f"n{i}"][1]) is not None
-    }
-    present = [name for name, _ in raw if name in prep.medians]
-    prep.numeric = [t for t in prep.numeric if t[0] in prep.medians]
-
-    candidates = [(n, c) for n, c in prep.candidate_columns() if n in prep.medians or n not in dict(raw)]
-    filled = [
-        F.coalesce(c, F.lit(prep.medians[n])) if n in prep.medians else c for n, c in candidates
-    ]
-    if candidates:
-        filled_df = df.select(*[x.alias(f"c{i}") for i, x in enumerate(filled)])
-        means, stds = means_and_deviations(filled_df, [f"c{i}" for i in range(len(candidates))])
-        prep.means = {n: means[i] for i, (n, _) in enumerate(candidates)}
-        prep.stds = {n: stds[i] for i, (n, _) in enumerate(candidates)}
-    prep.features = [n for n, _ in candidates]
-    assert set(present) <= set(prep.features)
+    slots = [f"__num{i}" for i in range(len(raw))]
+    base = df.select(*[c.alias(s) for (_, c), s in zip(raw, slots)], *strings)
+    base = base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        meds = exact_medians(base, slots)
+        prep.medians = {name: m for (name, _), s in zip(raw, slots) if (m := meds[s][1]) is not None}
+        prep.numeric = [t for t in prep.numeric if t[0] in prep.medians]
+        candidates = [
+            (name, F.coalesce(F.col(s), F.lit(prep.medians[name])))
+            for (name, _), s in zip(raw, slots)
+            if name in prep.medians
+        ] + prep._indicators()
+        if candidates:
+            filled = base.select(*[x.alias(f"c{i}") for i, (_, x) in enumerate(candidates)])
+            means, stds = means_and_deviations(filled, [f"c{i}" for i in range(len(candidates))])
+            prep.means = {n: means[i] for i, (n, _) in enumerate(candidates)}
+            prep.stds = {n: stds[i] for i, (n, _) in enumerate(candidates)}
+        prep.features = [n for n, _ in candidates]
+    finally:
+        base.unpersist()
     return prep
 
 

@@ -10,6 +10,7 @@ after a stop midway, replaces the tables instead of appending twice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,14 +49,20 @@ def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir:
     """Ingest each named source file or folder (parquet); one report row per source.
 
     ``rows_read`` counts the source itself, so ``rows_read = rows_written +
-    rows_quarantined`` checks that nothing was lost on the way.
+    rows_quarantined`` checks that nothing was lost on the way.  The sources
+    are independent, so their jobs are submitted together: small tables then
+    share the cluster with large ones instead of each holding it alone.
     """
-    report = []
-    for name, path in sources.items():
+    def one(item: tuple[str, str]) -> tuple[str, int, int, int]:
+        name, path = item
         raw = spark.read.parquet(path)
         read = raw.count()
         written, quarantined = ingest_table(spark, name, raw, out_dir)
-        report.append((name, read, written, quarantined))
+        return name, read, written, quarantined
+
+    items = list(sources.items())
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        report = list(pool.map(one, items))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
