@@ -41,9 +41,11 @@ def history_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, null keys, orphans, exact repeats, covered applicants and unknown accounts per table.
 
     Each table is read in one pass for its counts (parent keys arrive through
-    a left join with the distinct parent keys), one grouping for its exact
-    repeats and one semi join for the applicants it covers.  All of them form
-    one DataFrame, so the whole profile runs as a single job.
+    a left join with the distinct parent keys) and one grouping for its exact
+    repeats.  Tables keyed by applicant count the applicants they cover in
+    the same pass, as the distinct keys that found their parent; the monthly
+    bureau balances reach applicants through the bureau loans they name.  All
+    of them form one DataFrame, so the whole profile runs as a single job.
     """
     app_keys = tables["application"].select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
     prev_keys = tables["previous_application"].select("SK_ID_PREV").where(F.col("SK_ID_PREV").isNotNull()).distinct()
@@ -57,22 +59,23 @@ def history_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             unknown = F.count_if(F.col("_account").isNull())
         else:
             unknown = F.lit(None).cast("bigint")
-        parts.append(_metric_rows(name, probe.agg(
+        counts = [
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(key).isNull()).alias("null_key_rows"),
             F.count_if(F.col(key).isNotNull() & F.col("_parent").isNull()).alias("orphan_rows"),
             unknown.alias("unknown_account_rows"),
-        )))
+        ]
+        if key == "SK_ID_CURR" and parent == "application":
+            counts.append(F.count_distinct(F.when(F.col("_parent").isNotNull(), F.col(key))).alias("covered_applicants"))
+        else:
+            linked = tables["bureau"].join(df.select("SK_ID_BUREAU").distinct(), "SK_ID_BUREAU", "left_semi")
+            applicants = linked.select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
+            covered = app_keys.join(applicants, "SK_ID_CURR", "left_semi")
+            parts.append(_metric_rows(name, covered.agg(F.count(F.lit(1)).alias("covered_applicants"))))
+        parts.append(_metric_rows(name, probe.agg(*counts)))
         parts.append(_metric_rows(name, df.groupBy(*df.columns).count().agg(
             F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows")
         )))
-        if name == "bureau_balance":
-            linked = tables["bureau"].join(df.select("SK_ID_BUREAU").distinct(), "SK_ID_BUREAU", "left_semi")
-            applicants = linked.select("SK_ID_CURR")
-        else:
-            applicants = df.select("SK_ID_CURR")
-        covered = app_keys.join(applicants.where(F.col("SK_ID_CURR").isNotNull()).distinct(), "SK_ID_CURR", "left_semi")
-        parts.append(_metric_rows(name, covered.agg(F.count(F.lit(1)).alias("covered_applicants"))))
     long = reduce(DataFrame.unionByName, parts)
     wide = long.groupBy("table_name").pivot("metric", METRICS).agg(F.first("value"))
     return wide.select("table_name", *[F.col(m).cast("bigint").alias(m) for m in METRICS])

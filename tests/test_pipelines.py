@@ -65,7 +65,11 @@ def test_history_table_profile_brute_force(spark, odd):
         assert r["repeated_rows"] == len(df) - len(df.astype(str).drop_duplicates())
     ip = t["installments_payments"]
     assert got["installments_payments"]["unknown_account_rows"] == (~ip.SK_ID_PREV.isin(prev)).sum()
-    assert got["installments_payments"]["covered_applicants"] == len(apps & set(ip.SK_ID_CURR.dropna()))
+    for name in ["bureau", "previous_application", "installments_payments", "pos_cash_balance", "credit_card_balance"]:
+        assert got[name]["covered_applicants"] == len(apps & set(t[name].SK_ID_CURR.dropna()))
+    bb = t["bureau_balance"]
+    linked = t["bureau"][t["bureau"].SK_ID_BUREAU.isin(set(bb.SK_ID_BUREAU.dropna()))]
+    assert got["bureau_balance"]["covered_applicants"] == len(apps & set(linked.SK_ID_CURR.dropna()))
     assert got["bureau"]["unknown_account_rows"] is None
 
 
