@@ -231,7 +231,9 @@ def _paths(spark, per_fold: list[Moments], total: Moments, alphas: np.ndarray) -
             yield pd.DataFrame(out, columns=["alpha", "fold", "validation_mse", "nonzero", "coef", "intercept"])
 
     ship_with_tasks()
-    tasks = spark.createDataFrame([(f,) for f in range(-1, folds)], "fold int").repartition(folds + 1)
+    # A range split into as many partitions as it has values puts exactly one
+    # path in each task; a round-robin repartition of so few rows can stack two.
+    tasks = spark.range(-1, folds, 1, folds + 1).select(F.col("id").cast("int").alias("fold"))
     schema = "alpha double, fold int, validation_mse double, nonzero bigint, coef array<double>, intercept double"
     return tasks.mapInPandas(run, schema).collect()
 
