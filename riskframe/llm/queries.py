@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import languages, licenses, mixing, neardup, personal, pieces, quality
+from riskframe.llm import languages, licenses, mixing, neardup, personal, pieces, quality, suffixes
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

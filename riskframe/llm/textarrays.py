@@ -47,6 +47,36 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
         first = last
 
 
+class PrefixSums:
+    """Hashes of any stretch of an array of bytes, from one pass over it."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._values = values
+        self._powers = self._inverses = np.ones(1, np.uint64)
+
+    def load(self, data: np.ndarray) -> None:
+        n = len(data)
+        if len(self._powers) <= n:
+            size = max(n, SLICE_BYTES) + 1
+            for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
+                steps = np.full(size, base, np.uint64)
+                steps[0] = 1
+                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+        self._sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(self._values[data] * self._powers[:n], out=self._sums[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of ``data[start:end]`` for each pair; it depends on the bytes alone."""
+        return mix((self._sums[end] - self._sums[start]) * self._inverses[start])
+
+
+class ByteHasher(PrefixSums):
+    """Stretches of bytes as they are."""
+
+    def __init__(self) -> None:
+        super().__init__(mix(np.arange(1, 257, dtype=np.uint64)))
+
+
 class Words(NamedTuple):
     """``hashes[bounds[d]:bounds[d + 1]]`` are the word hashes of text ``d``."""
 
@@ -54,30 +84,20 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-class WordHasher:
-    """Hashes the words of text slices; keeps its power tables between slices."""
+class WordHasher(PrefixSums):
+    """Hashes the words of text slices."""
 
     def __init__(self) -> None:
         codes = np.arange(256, dtype=np.uint64)
         upper = (codes >= 0x41) & (codes <= 0x5A)
         folded = np.where(upper, codes + np.uint64(0x20), codes)
-        self._values = mix(folded + np.uint64(1))
+        super().__init__(mix(folded + np.uint64(1)))
         self._is_word = (codes >= 0x80) | ((codes >= 0x30) & (codes <= 0x39)) | upper | ((codes >= 0x61) & (codes <= 0x7A))
-        self._powers = self._inverses = np.ones(1, np.uint64)
-
-    def _grow(self, n: int) -> None:
-        if len(self._powers) < n:
-            n = max(n, SLICE_BYTES + 1)
-            for name, base in (("_powers", _BASE), ("_inverses", _BASE_INVERSE)):
-                steps = np.full(n, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
 
     def words(self, data: np.ndarray, offsets: np.ndarray) -> Words:
         n = len(data)
         if not n:
             return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
-        self._grow(n)
         inside = self._is_word[data]
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
@@ -86,10 +106,8 @@ class WordHasher:
         begins[edges] = inside[edges]
         ends[edges - 1] = inside[edges - 1]
         first, last = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self._values[data] * self._powers[:n], out=sums[1:])
-        hashes = mix((sums[last] - sums[first]) * self._inverses[first])
-        return Words(hashes, np.searchsorted(first, offsets))
+        self.load(data)
+        return Words(self.hashes(first, last), np.searchsorted(first, offsets))
 
 
 def ngram_hashes(hashes: np.ndarray, k: int) -> np.ndarray:
