@@ -20,6 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.tables import merged_array
 from riskframe.llm.textarrays import WordHasher, mix, ngram_hashes, text_slices, within
 from riskframe.session import materialize, ship_with_tasks
 
@@ -29,7 +30,6 @@ MIN_SIMILARITY = 0.8
 BANDS, DRAWS = 10, 3
 
 COUNTERS = 1 << 20
-_BLOCK = 1 << 14
 _ID_BITS = np.uint64(40)
 _ID_MASK = np.uint64((1 << 40) - 1)
 
@@ -66,34 +66,21 @@ def _counter(ids: np.ndarray) -> np.ndarray:
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """Logarithmic inverse document frequency per counter, from every text of a one-column DataFrame."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts, n = Shingles(), np.zeros(COUNTERS, np.int64), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        shingles, counts = Shingles(), np.zeros(COUNTERS + 64, np.int64)
         for batch in batches:
-            n += batch.num_rows
+            counts[-1] += batch.num_rows
             for _, data, offsets in text_slices(batch.column(0)):
-                counts += np.bincount(_counter(shingles.of(data, offsets)[1]), minlength=COUNTERS)
-        if n:
-            blocks = counts.astype(np.int32).reshape(-1, _BLOCK)
-            yield pa.record_batch([pa.array([*range(len(blocks)), -1]), pa.array([*(b.tobytes() for b in blocks), np.int32(n).tobytes()])], names=names)
+                counts += np.bincount(_counter(shingles.of(data, offsets)[1]), minlength=len(counts))
+        return counts
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int32).astype(np.int64)
-        if sums:
-            yield pa.record_batch([pa.array(list(sums)), pa.array([s.tobytes() for s in sums.values()])], names=names)
-
-    ship_with_tasks()
-    names, schema = ["block", "counts"], "block long, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
-    blocks = {b: np.frombuffer(c, np.int64) for b, c in zip(summed["block"].to_pylist(), summed["counts"].to_pylist(), strict=True)}
-    if not blocks:
+    merged = merged_array(texts, count, np.add)
+    if merged is None:
         return np.ones(COUNTERS, np.float32)
-    counts = np.concatenate([blocks[i] for i in range(COUNTERS // _BLOCK)])
+    counts, n = merged[:COUNTERS], merged[-1]
     # What every counter gets from the many rare shingles is background.
     frequency = np.maximum(counts - np.median(counts), 0)
-    return np.log(2 + blocks[-1][0] / (1 + frequency)).astype(np.float32)
+    return np.log(2 + n / (1 + frequency)).astype(np.float32)
 
 
 class Sampler:

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.tables import may_be_in
 from riskframe.llm.textarrays import ByteHasher, text_slices
 from riskframe.session import materialize, ship_with_tasks
 
@@ -127,7 +128,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     shared = stretches.groupBy("core").agg(F.count(F.lit(1)).alias("stretches")).where("stretches > 1").select("core")
     open_runs = stretches.join(shared, "core", "left_semi").select("example.key", "example.first", "n", (F.col("times") > 1).alias("known"))
     wanted = open_runs.groupBy("key").agg(F.collect_list(F.struct("first", "n", "known")).alias("runs"))
-    windows = materialize(_windows(docs.join(wanted, "key").select("key", "text", "runs")), "open-windows")
+    wanted = materialize(wanted, "open-runs")
+    texts = docs.where(may_be_in(wanted.select("key"))(F.col("key")))
+    windows = materialize(_windows(texts.join(wanted, "key").select("key", "text", "runs")), "open-windows")
     again = windows.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
     edges = windows.where("NOT known").join(again, "hash", "left_semi").select("key", "first", F.lit(1).alias("n"))
     return copied.union(edges)
@@ -143,6 +146,7 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("key"))
     marks = repeated_windows(keyed.select("key", "text")).groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    marks = materialize(marks, "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,5 +168,7 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                   names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    report = keyed.join(marks, "key", "left").select("id", "text", "runs")
+    tested = keyed.withColumn("maybe", may_be_in(marks.select("key"))(F.col("key")))
+    marked = tested.where("maybe").join(marks, "key", "left").select("id", "text", "runs")
+    report = marked.union(tested.where("NOT maybe").select("id", "text", F.lit(None).cast(marks.schema["runs"].dataType)))
     return report.mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string").withColumnRenamed("id", id_col)
