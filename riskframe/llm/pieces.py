@@ -14,7 +14,9 @@ its best one only in the N - 1 words whose second choice costs least.
 from __future__ import annotations
 
 import heapq
+import math
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -72,57 +74,74 @@ class Segmenter:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.scores))
-        self.prefixes = {p[:n] for p in vocabulary.scores for n in range(1, len(p) + 1)}
+        # Every beginning of a piece: (id, score), or None where it is no piece itself.
+        self.pieces = {p[:n]: vocabulary.scores.get(p[:n]) for p in vocabulary.scores for n in range(1, len(p) + 1)}
+
+    def as_bytes(self, char: str) -> tuple[tuple[int, ...], float]:
+        """Ids and score of a character that has no piece."""
+        return tuple(self.vocabulary.byte_ids[b] for b in char.encode()), self.vocabulary.worst - BYTE_PENALTY
 
     def edges(self, word: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
         """For each position, the pieces that end there: (start, score, ids)."""
-        v, n = self.vocabulary, len(word)
+        n = len(word)
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(n + 1)]
         for start in range(n):
-            for end in range(start + 1, min(n, start + self.longest) + 1):
-                part = word[start:end]
-                if part in v.scores:
-                    i, score = v.scores[part]
-                    into[end].append((start, score, (i,)))
-                if part not in self.prefixes:
+            for end in range(start + 1, n + 1):
+                if (part := word[start:end]) not in self.pieces:
                     break
-            if word[start] not in v.scores:
-                ids = tuple(v.byte_ids[b] for b in word[start].encode())
-                into[start + 1].append((start, v.worst - BYTE_PENALTY, ids))
+                if piece := self.pieces[part]:
+                    into[end].append((start, piece[1], (piece[0],)))
+            if not self.pieces.get(word[start]):
+                ids, score = self.as_bytes(word[start])
+                into[start + 1].append((start, score, ids))
         return into
 
-    def forward(self, into: list) -> tuple[list[float], list, float]:
-        """Best score up to each position, the edge it came by, and the second-best score at the end."""
-        best, via, second = [0.0], [None], [-np.inf]
-        for edges in into[1:]:
-            top = other = -np.inf
-            edge = None
-            for e in edges:
-                score = best[e[0]] + e[1]
-                runner_up = second[e[0]] + e[1]
-                if score > top:
-                    top, other, edge = score, max(top, runner_up), e
-                elif score > other or runner_up > other:
-                    other = max(score, runner_up)
-            best.append(top)
-            second.append(other)
-            via.append(edge)
-        return best, via, second[-1]
-
-    def best(self, word: str) -> tuple[tuple[int, ...], float, float]:
+    def forward(self, word: str) -> tuple[list[float], list, float]:
+        """Viterbi pass: best score up to each position, (start, ids) of the piece it came by, and the second-best score at the end."""
+        n, pieces, missing = len(word), self.pieces, ()
+        best, second, via = [-math.inf] * (n + 1), [-math.inf] * (n + 1), [None] * (n + 1)
+        best[0] = 0.0
+        for start in range(n):
+            so_far, runner_up = best[start], second[start]
+            end = start + 1
+            while end <= n:
+                piece = pieces.get(word[start:end], missing)
+                if piece is missing:
+                    break
+                if piece is not None:
+                    score = so_far + piece[1]
+                    if score > best[end]:
+                        second[end] = max(best[end], runner_up + piece[1])
+                        best[end], via[end] = score, (start, piece[0])
+                    elif score > second[end]:
+                        second[end] = score
+                end += 1
+            if not pieces.get(word[start]):  # the only way on from here
+                ids, score = self.as_bytes(word[start])
+                if so_far + score > best[start + 1]:
+                    second[start + 1] = max(best[start + 1], runner_up + score)
+                    best[start + 1], via[start + 1] = so_far + score, (start, ids)
+                else:
+                    second[start + 1] = max(second[start + 1], so_far + score)
+        return best, via, second[n]
+
+    def best(self, word: str) -> tuple[list[int], float, float]:
         """(ids, score, how much worse the second choice is)."""
-        best, via, second = self.forward(self.edges(word))
-        parts, at = [], len(word)
+        best, via, second = self.forward(word)
+        ids, at = [], len(word)
         while at:
-            parts.append(via[at][2])
-            at = via[at][0]
-        return tuple(chain.from_iterable(reversed(parts))), best[-1], best[-1] - second
+            at, piece = via[at]
+            if isinstance(piece, tuple):
+                ids.extend(reversed(piece))
+            else:
+                ids.append(piece)
+        ids.reverse()
+        return ids, best[-1], best[-1] - second
 
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids), by backward A* search from the word's end."""
         into = self.edges(word)
-        best, _, _ = self.forward(into)
+        best, _, _ = self.forward(word)
         found: list[tuple[float, tuple[int, ...]]] = []
         count = 0
         agenda = [(-best[-1], count, len(word), 0.0, None)]
@@ -146,7 +165,8 @@ class WordTable(dict):
 
     def __init__(self, segmenter: Segmenter) -> None:
         super().__init__()
-        self.segmenter, self.ids, self.ends, self.scores, self.gaps = segmenter, [], [0], [], []
+        self.segmenter = segmenter
+        self.ids, self.ends, self.scores, self.gaps = array("i"), array("q", [0]), array("d"), array("d")
 
     def __missing__(self, word: str) -> int:
         ids, score, gap = self.segmenter.best(word)
@@ -208,8 +228,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 words = [split_words(t or "") for t in batch.column(1).to_pylist()]
                 bounds = np.cumsum([0, *map(len, words)])
                 rows = np.fromiter(map(table.__getitem__, chain.from_iterable(words)), np.int64, bounds[-1])
-                ids, ends = np.array(table.ids, np.int32), np.array(table.ends, np.int64)
-                gaps, scores = np.array(table.gaps), np.array(table.scores)
+                ids, ends, gaps, scores = map(np.array, (table.ids, table.ends, table.gaps, table.scores))
                 sizes = (ends[1:] - ends[:-1])[rows]
                 at = np.concatenate(([0], np.cumsum(sizes)))
                 flat = ids[np.arange(at[-1]) + np.repeat(ends[rows] - at[:-1], sizes)]

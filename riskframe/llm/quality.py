@@ -43,8 +43,9 @@ def _let(value: Column, use) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """Words that lie in windows of five words found twice or more."""
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - REPEAT_WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, REPEAT_WORDS))
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    windows = lambda h: F.transform(
+        F.slice(h, F.lit(1), F.size(h) - REPEAT_WORDS + 1), lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, REPEAT_WORDS)])
     )
 
     def count(hashes: Column) -> Column:
@@ -57,7 +58,7 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(starts, covered))
 
-    return F.when(F.size(words) > REPEAT_WORDS, _let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WORDS, _let(_let(hashes, windows), count)).otherwise(0)
 
 
 def text_statistics(text: Column) -> Column:

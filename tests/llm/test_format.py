@@ -92,7 +92,7 @@ def test_n_best_matches_all_segmentations():
         assert [s for s, _ in got] == pytest.approx([s for s, _ in want[:6]])
         assert len({ids for _, ids in got}) == len(got)
         ids, score, gap = segmenter.best(word)
-        assert score == pytest.approx(want[0][0]) and ids == got[0][1]
+        assert score == pytest.approx(want[0][0]) and tuple(ids) == got[0][1]
         assert gap == pytest.approx(want[0][0] - want[1][0]) if len(want) > 1 else gap == float("inf")
 
 
