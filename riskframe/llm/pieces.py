@@ -22,8 +22,8 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -262,8 +262,14 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids_col: str = "ids") ->
     """Add ``decoded``: the text that each row's piece ids stand for; null ids give an empty text."""
     surface = load_vocabulary(model_file).surface
 
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda ids: "" if ids is None else decode_ids(np.asarray(ids), surface))
+    def decode(column: pa.Array) -> pa.Array:
+        column = pc.fill_null(column, [])
+        parts = pa.ListArray.from_arrays(column.offsets, pa.array(surface, pa.binary()).take(column.values))
+        texts = pc.binary_join(parts, b"")
+        try:
+            return pc.replace_substring_regex(texts.cast(pa.string()), r"\A ", "")
+        except pa.ArrowInvalid:  # ids that end within a character, which no encoded text has
+            return pa.array([decode_ids(ids.values.to_numpy(), surface) for ids in column], pa.string())
 
     ship_with_tasks()
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")(F.col(ids_col)))
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")(F.col(ids_col)))

@@ -115,6 +115,14 @@ def test_encoding_decodes_to_the_same_text(docs):
     assert len(got[4].alternatives) == 3
 
 
+@needs_model
+def test_any_ids_decode(spark):
+    byte_ids = pieces.load_vocabulary(MODEL).byte_ids
+    rows = [(None,), ([],), ([byte_ids[0xC3]],), ([byte_ids[0xC3], byte_ids[0xA9]],)]
+    decoded = pieces.decode_pieces(spark.createDataFrame(rows, "ids array<int>"), MODEL).collect()
+    assert [r.decoded for r in decoded] == ["", "", "\ufffd", "é"]
+
+
 def test_languages_of_held_out_pages(spark):
     # Two made-up languages; some pages declare the wrong one, some have no text at all.
     rng = random.Random(3)
