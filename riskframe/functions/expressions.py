@@ -63,10 +63,3 @@ def finite_or_null(c) -> Column:
     """Keep finite values; NaN and both infinities become NULL."""
     x = _col(c).cast("double")
     return F.when(F.isnan(x) | (F.abs(x) == float("inf")), null_double()).otherwise(x)
-
-
-def sorted_map(keys: list[str], values: list[Column]) -> Column:
-    """A map literal built from parallel key and value lists, keys in the given order."""
-    if not keys:
-        return F.create_map().cast("map<string,double>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*values))

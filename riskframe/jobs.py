@@ -8,13 +8,16 @@ stages are reused by every later job in the same storage location.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.plans import features as fe
 from riskframe.plans import preparation as prep
 from riskframe.plans.quality import history_table_profile as _profile
 from riskframe.plans.training import TrainingRun, source_paths
-from riskframe.session import scratch_path
+from riskframe.session import scratch_path, storage_root
 from riskframe.sources.ingest import ingest_credit_history as _ingest
 from riskframe.sources.tables import read_table, read_tables
 
@@ -67,8 +70,9 @@ def applicant_features(spark: SparkSession, base: str) -> DataFrame:
 # ----------------------------------------------------------------------- ingestion
 
 def ingest_credit_history(spark: SparkSession, base: str) -> DataFrame:
-    """Typed and quarantine tables written to a new folder in the shared storage."""
-    return _ingest(spark, source_paths(base), scratch_path(spark, "ingest"))
+    """Typed and quarantine tables in the shared storage; a rerun over the same folder replaces them."""
+    name = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
+    return _ingest(spark, source_paths(base), os.path.join(storage_root(spark), f"credit-history-{name}"))
 
 
 def history_table_profile(spark: SparkSession, base: str) -> DataFrame:

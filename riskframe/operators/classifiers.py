@@ -171,8 +171,6 @@ def _distance(a: str, b: str):
     return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, s: acc + s))
 
 
-# Bytes of pivot coordinates shipped to every task; the pivot count is cut to fit.
-MAX_PIVOT_BYTES = 64 << 20
 # Bytes of the (rows x pivots x dims) difference block a task holds at once.
 BLOCK_BYTES = 32 << 20
 
@@ -188,72 +186,101 @@ def _pivot_distances(xs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int = 42) -> DataFrame:
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` closest rows per test row, ranked; Spark limits each group before the shuffle."""
+    order = Window.partitionBy(KEY).orderBy(F.col("distance").asc(), F.col("neighbour").asc())
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+class NeighbourSearch:
+    """Training rows in cells around pivots, searched with the triangle inequality.
+
+    Pivots are a seeded sample of training rows, sqrt(n) of them unless
+    ``pivots`` says otherwise; they are sent to every task, so ``pivots`` also
+    bounds what is sent.  Each training row joins the cell of its nearest pivot.
+    """
+
+    def __init__(self, train: DataFrame, k: int, seed: int, pivots: int | None = None):
+        ship_with_tasks()
+        n = train.count()
+        self.k = k
+        wanted = min(n, max(k, pivots or int(math.ceil(math.sqrt(n)))))
+        rows = train.where(choose_exactly(train, KEY, wanted, seed, stream=3)).select(KEY, "x").orderBy(KEY).collect()
+        points = np.array([r["x"] for r in rows], dtype=float).reshape(len(rows), -1)
+        self.points = points
+
+        def nearest_cell(batches):
+            for pdf in batches:
+                d = _pivot_distances(np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), -1), points)
+                cell = d.argmin(axis=1)
+                yield pd.DataFrame({
+                    "neighbour": pdf[KEY].values, "neighbour_target": pdf[LABEL].values,
+                    "nx": pdf["x"], "cell": cell.astype("int64"), "dcell": d[np.arange(len(pdf)), cell],
+                })
+
+        self.cells = train.select(KEY, LABEL, "x").mapInPandas(
+            nearest_cell, "neighbour bigint, neighbour_target int, nx array<double>, cell bigint, dcell double"
+        )
+
+    def reaches(self, test: DataFrame) -> DataFrame:
+        """(key, x, tau): a distance within which each test row has at least ``k`` training rows.
+
+        That is the distance of its k-th nearest row in its own cell, or of its
+        k-th nearest pivot, whichever is smaller.
+        """
+        points, k = self.points, self.k
+
+        def own_cell(batches):
+            for pdf in batches:
+                d = _pivot_distances(np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), -1), points)
+                bound = np.partition(d, k - 1, axis=1)[:, k - 1] if len(points) >= k else np.full(len(pdf), np.inf)
+                yield pd.DataFrame({KEY: pdf[KEY].values, "x": pdf["x"], "cell": d.argmin(axis=1).astype("int64"), "bound": bound})
+
+        own = test.select(KEY, "x").mapInPandas(own_cell, f"{KEY} bigint, x array<double>, cell bigint, bound double")
+        near = own.join(self.cells, "cell").select(KEY, "neighbour", _distance("x", "nx").alias("distance"))
+        kth = _ranked(near, k).where(F.col("rank") == k).select(KEY, F.col("distance").alias("kth"))
+        return own.join(kth, KEY, "left").select(KEY, "x", F.least("bound", "kth").alias("tau"))
+
+    def candidates(self, test: DataFrame) -> DataFrame:
+        """(key, neighbour, neighbour_target, distance) for all rows that may be among the ``k`` nearest.
+
+        A row can lie within ``tau`` of a test row only if their distances to the
+        row's pivot differ by no more than ``tau``.
+        """
+        points = self.points
+        radius = np.full(len(points), -np.inf)
+        for r in self.cells.groupBy("cell").agg(F.max("dcell").alias("r")).collect():  # one row per pivot
+            radius[r["cell"]] = r["r"]
+
+        def cells_in_reach(batches):
+            for pdf in batches:
+                d = _pivot_distances(np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), -1), points)
+                tau = pdf["tau"].to_numpy()
+                tau = tau + 1e-9 * (1.0 + tau)
+                rows, cols = np.nonzero(d - radius[None, :] <= tau[:, None])
+                yield pd.DataFrame({
+                    KEY: pdf[KEY].values[rows], "x": pdf["x"].values[rows], "cell": cols.astype("int64"),
+                    "low": d[rows, cols] - tau[rows], "high": d[rows, cols] + tau[rows],
+                })
+
+        reach = self.reaches(test).mapInPandas(
+            cells_in_reach, f"{KEY} bigint, x array<double>, cell bigint, low double, high double"
+        )
+        rows = self.cells.withColumnRenamed("cell", "of")
+        close = (F.col("cell") == F.col("of")) & F.col("dcell").between(F.col("low"), F.col("high"))
+        return reach.join(rows, close).select(KEY, "neighbour", "neighbour_target", _distance("x", "nx").alias("distance"))
+
+
+def nearest_neighbours(train: DataFrame, test: DataFrame, k: int = 3, seed: int = 42, pivots: int | None = None) -> DataFrame:
     """Exact k nearest training rows of every test row: (key, rank, neighbour, distance, neighbour_target).
 
-    Pivots are a seeded sample of training rows.  Each training row joins
-    the cell of its nearest pivot, and each cell records its radius.  Since
-    the pivots are training rows, a test row's k-th nearest pivot bounds its
-    k-th neighbour distance ``tau``; by the triangle inequality only cells
-    with ``d(q, pivot) - radius <= tau`` can hold a closer row.  Candidate
-    (test row, cell) pairs are joined to the cells' rows, and the k best per
-    test row are kept with a ranked window (which Spark limits per group
-    before the shuffle).  Equal distances go to the smaller training key.
+    Equal distances go to the smaller training key.
     """
-    ship_with_tasks()
-    n_train = train.count()
-    if n_train == 0:
+    if train.isEmpty():
         return test.sparkSession.createDataFrame(
             [], "SK_ID_CURR bigint, rank int, neighbour bigint, distance double, neighbour_target int"
         )
-    dims = len(train.select("x").first()["x"])
-    pivots_wanted = max(k, int(math.ceil(math.sqrt(n_train))))
-    pivots_wanted = min(pivots_wanted, n_train, max(k, MAX_PIVOT_BYTES // (8 * max(dims, 1))))
-    chosen = choose_exactly(train, KEY, pivots_wanted, seed, stream=3)
-    prows = train.where(chosen).select(KEY, "x").orderBy(KEY).collect()
-    pivots = np.array([r["x"] for r in prows], dtype=float).reshape(len(prows), dims)
-
-    def nearest_cell(batches):
-        for pdf in batches:
-            xs = np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), dims)
-            d = _pivot_distances(xs, pivots)
-            cell = d.argmin(axis=1)
-            yield pd.DataFrame({
-                "neighbour": pdf[KEY].values, "neighbour_target": pdf[LABEL].values,
-                "nx": pdf["x"], "cell": cell.astype("int64"), "dcell": d[np.arange(len(pdf)), cell],
-            })
-
-    cells = train.select(KEY, LABEL, "x").mapInPandas(
-        nearest_cell,
-        "neighbour bigint, neighbour_target int, nx array<double>, cell bigint, dcell double",
-    )
-    radius_rows = cells.groupBy("cell").agg(F.max("dcell").alias("r")).collect()
-    radius = np.full(len(pivots), -np.inf)
-    for r in radius_rows:
-        radius[r["cell"]] = r["r"]
-    kk = min(k, len(pivots))
-
-    def candidate_cells(batches):
-        for pdf in batches:
-            xs = np.array(pdf["x"].tolist(), dtype=float).reshape(len(pdf), dims)
-            d = _pivot_distances(xs, pivots)
-            tau = np.partition(d, kk - 1, axis=1)[:, kk - 1] if kk == k else np.full(len(pdf), np.inf)
-            slack = 1e-9 * (1.0 + tau)
-            reach = (d - radius[None, :]) <= (tau + slack)[:, None]
-            rows, cols = np.nonzero(reach)
-            yield pd.DataFrame({
-                KEY: pdf[KEY].values[rows], "x": pdf["x"].values[rows], "cell": cols.astype("int64"),
-            })
-
-    pairs = test.select(KEY, "x").mapInPandas(
-        candidate_cells, "SK_ID_CURR bigint, x array<double>, cell bigint"
-    )
-    scored = pairs.join(cells.drop("dcell"), "cell").select(
-        KEY, "neighbour", "neighbour_target", _distance("x", "nx").alias("distance")
-    )
-    order = Window.partitionBy(KEY).orderBy(F.col("distance").asc(), F.col("neighbour").asc())
-    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select(
+    return _ranked(NeighbourSearch(train, k, seed, pivots).candidates(test), k).select(
         KEY, F.col("rank").cast("int").alias("rank"), "neighbour", "distance",
         F.col("neighbour_target").cast("int").alias("neighbour_target"),
     )

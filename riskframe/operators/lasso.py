@@ -13,8 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,33 +55,6 @@ class Moments:
         return float(max(total, 0.0) / self.n)
 
 
-def moments(df: DataFrame, features: list[str], label: str) -> Moments:
-    """Moments of ``df`` from one Summarizer pass and one Correlation pass."""
-    cols = features + [label]
-    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="error").transform(
-        df.select(*[F.col(c).cast("double") for c in cols])
-    )
-    s = vec.select(
-        Summarizer.metrics("mean", "variance", "count").summary(F.col("_v")).alias("s")
-    ).collect()[0]["s"]
-    n = float(s["count"])
-    if n == 0:
-        p = len(features)
-        return Moments(0.0, np.zeros(p), 0.0, np.zeros((p, p)), np.zeros(p), 0.0)
-    mean = s["mean"].toArray()
-    var = s["variance"].toArray() if n > 1 else np.zeros(len(cols))
-    std = np.sqrt(np.maximum(var, 0.0))
-    if n > 1:
-        corr = Correlation.corr(vec, "_v", "pearson").collect()[0][0].toArray()
-        corr = np.where(np.isfinite(corr), corr, 0.0)
-        cov = corr * np.outer(std, std) * (n - 1)
-    else:
-        cov = np.zeros((len(cols), len(cols)))
-    second = cov + n * np.outer(mean, mean)
-    p = len(features)
-    return Moments(n, n * mean[:p], n * mean[p], second[:p, :p], second[:p, p], second[p, p])
-
-
 def _sweep(w: list, grad: np.ndarray, cols: list, diag: list, alpha: float, coords) -> None:
     """One coordinate-descent pass over ``coords``, updating ``w`` and ``grad`` in place."""
     for j in coords:
@@ -142,12 +114,28 @@ def fold_moments(df: DataFrame, features: list[str], label: str, fold: str, fold
     return out
 
 
-def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
-              tol: float = 1e-4, max_sweeps: int = 1000) -> tuple[np.ndarray, float]:
+# Sweeps between attempts to solve for the current non-zero weights exactly.
+SOLVE_EVERY = 20
+MAX_SWEEPS = 200_000
+
+
+def _solve_support(w: np.ndarray, cov: np.ndarray, cross: np.ndarray, alpha: float) -> np.ndarray | None:
+    """The optimum among weights with the signs of ``w``, if it has these signs."""
+    on = np.flatnonzero(w)
+    signs = np.sign(w[on])
+    out = np.zeros_like(w)
+    out[on] = np.linalg.lstsq(cov[np.ix_(on, on)], cross[on] - alpha * signs, rcond=None)[0]
+    return out if (out[on] * signs >= 0).all() else None
+
+
+def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None, tol: float = 1e-4) -> tuple[np.ndarray, float]:
     """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b).
 
-    Sweeps stop once the duality gap falls below ``tol`` times the label's
-    variance, the usual stopping rule for lasso coordinate descent.
+    A fit ends once the duality gap falls below ``tol`` times the label's
+    variance, the usual stopping rule for lasso coordinate descent.  With more
+    features than rows the sweeps creep, so now and then the equations of the
+    non-zero weights are solved directly, and the solution is taken if it meets
+    the same rule.  Raises RuntimeError for a fit that never meets it.
     """
     mx, cov, cross, my = m.centred()
     yy = m.syy / m.n - my * my
@@ -156,19 +144,24 @@ def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None,
     diag = [float(v) for v in np.diag(cov)]
     cols = [np.ascontiguousarray(cov[:, j]) for j in range(p)]
     grad = cross - cov @ np.array(w)  # X'r / n for the centred residual r
-    everything = range(p)
-    wa = np.array(w)
-    for _ in range(max_sweeps):
-        _sweep(w, grad, cols, diag, alpha, everything)
-        wa = np.array(w)
+
+    def converged(wa: np.ndarray, grad: np.ndarray) -> bool:
         r2 = max(yy - 2 * cross @ wa + wa @ cov @ wa, 0.0)
-        ry = yy - cross @ wa
         top = float(np.max(np.abs(grad))) if p else 0.0
         scale = alpha / top if top > alpha else 1.0
-        gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(wa).sum()) - scale * ry
-        if gap <= tol * max(yy, 1e-300):
-            break
-    return wa, float(my - mx @ wa)
+        gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(wa).sum()) - scale * (yy - cross @ wa)
+        return gap <= tol * max(yy, 1e-300)
+
+    for sweep in range(1, MAX_SWEEPS + 1):
+        _sweep(w, grad, cols, diag, alpha, range(p))
+        wa = np.array(w)
+        if converged(wa, grad):
+            return wa, float(my - mx @ wa)
+        if sweep % SOLVE_EVERY == 0:
+            exact = _solve_support(wa, cov, cross, alpha)
+            if exact is not None and converged(exact, cross - cov @ exact):
+                return exact, float(my - mx @ exact)
+    raise RuntimeError(f"the lasso fit for penalty {alpha} did not converge in {MAX_SWEEPS} sweeps")
 
 
 def alpha_grid(m: Moments, count: int = 100, ratio: float = 1e-3) -> np.ndarray:

@@ -9,11 +9,11 @@ k-th value is found in three bounded steps:
 2. one scan counts, per wanted rank, the values below the bracket and pulls
    out only the values inside it (about ``4 n / accuracy`` of them);
 3. a window over the bracket values, ordered and partitioned by (column,
-   rank), walks the running count to the exact position.
+   rank), walks the running count to the exact position, so a task never sees
+   more than one bracket.
 
 Every step is a DataFrame aggregation or window; nothing but one value per
-wanted rank reaches the driver.  Columns small enough to walk whole skip the
-brackets.  If a bracket ever misses its rank (it cannot
+wanted rank reaches the driver.  If a bracket ever misses its rank (it cannot
 under the documented error bound, but floating ties are checked anyway), the
 bracket is widened and that rank is searched again.
 """
@@ -24,8 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-# Columns with at most this many values are walked whole: one window job, no brackets.
-SMALL_COLUMN = 50_000
 
 
 def _probabilities(k: int, n: int, eps: float) -> tuple[float | None, float | None]:
@@ -39,14 +37,12 @@ def kth_values(
     ranks: dict[str, list[int]],
     accuracy: int = DEFAULT_ACCURACY,
     counts: dict[str, int] | None = None,
-    small: int = SMALL_COLUMN,
 ) -> dict[tuple[str, int], float]:
     """The k-th smallest non-null value (0-based, repeats counted) of each column.
 
     ``ranks`` maps a numeric column of ``df`` to the ranks wanted from it.  NULL
     entries are not values.  ``counts`` may give the non-null count per column
-    when the caller already has it.  Columns with at most ``small`` values
-    are walked whole.  Returns {(column, k): value}.
+    when the caller already has it.  Returns {(column, k): value}.
     """
     cols = [c for c, ks in ranks.items() if ks]
     if not cols:
@@ -61,7 +57,7 @@ def kth_values(
 
     pending = [(c, k) for c in cols for k in ranks[c]]
     found: dict[tuple[str, int], float] = {}
-    eps = 1.0 if max(counts[c] for c in cols) <= small else 1.0 / accuracy
+    eps = 1.0 / accuracy
     while pending:
         bounds = _brackets(df, pending, counts, eps, accuracy)
         resolved = _resolve(df, pending, bounds)
@@ -103,62 +99,48 @@ def _brackets(df, pending, counts, eps, accuracy):
     }
 
 
+def bracket_values(df: DataFrame, pending, bounds) -> DataFrame:
+    """(slot, v) for every value inside the bracket of the ``slot``-th pending rank."""
+    inside = []
+    for slot, (c, k) in enumerate(pending):
+        lo, hi = bounds[(c, k)]
+        v = F.col(c).cast("double")
+        within = v.isNotNull()
+        if lo is not None:
+            within = within & (v >= F.lit(lo))
+        if hi is not None:
+            within = within & (v <= F.lit(hi))
+        inside.append(F.when(within, F.struct(F.lit(slot).alias("slot"), v.alias("v"))))
+    return df.select(F.explode(F.filter(F.array(*inside), lambda s: s.isNotNull())).alias("s")).select("s.slot", "s.v")
+
+
 def _resolve(df, pending, bounds):
     """Exact values for the ranks whose bracket contains them.
 
-    Each column is searched over the union of its ranks' brackets: one
-    aggregation counts the values below it, and the values inside it are
-    unpivoted to (column, value) rows, counted per distinct value and walked
-    in order with a running sum partitioned by column.
+    One aggregation counts the values below each bracket.  The values inside
+    are counted per distinct value and walked in order, each bracket by itself.
     """
-    cols = sorted({c for c, _ in pending})
-    lo = {c: None for c in cols}
-    hi = {c: None for c in cols}
-    open_lo, open_hi = set(), set()
-    for c, k in pending:
-        a, b = bounds[(c, k)]
-        if a is None:
-            open_lo.add(c)
-        elif lo[c] is None or a < lo[c]:
-            lo[c] = a
-        if b is None:
-            open_hi.add(c)
-        elif hi[c] is None or b > hi[c]:
-            hi[c] = b
-    for c in open_lo:
-        lo[c] = None
-    for c in open_hi:
-        hi[c] = None
-
-    below = [F.count_if(F.col(c).cast("double") < F.lit(lo[c])).alias(c) for c in cols if lo[c] is not None]
-    offsets = {c: 0 for c in cols}
-    if below:
+    starts = {slot: bounds[t][0] for slot, t in enumerate(pending) if bounds[t][0] is not None}
+    offsets = dict.fromkeys(range(len(pending)), 0)
+    if starts:
+        below = [F.count_if(F.col(pending[s][0]).cast("double") < F.lit(lo)).alias(f"b{s}") for s, lo in starts.items()]
         row = df.agg(*below).collect()[0]
-        offsets.update({c: int(row[c]) for c in cols if lo[c] is not None})
-
-    def lookup(values: dict):
-        pairs = [x for c, v in values.items() if v is not None for x in (F.lit(c), F.lit(float(v)))]
-        return F.create_map(*pairs) if pairs else None
-
-    lo_map, hi_map = lookup(lo), lookup(hi)
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "t", "v")
-    cond = F.col("v").isNotNull()
-    if lo_map is not None:
-        cond = cond & F.coalesce(F.col("v") >= lo_map[F.col("t")], F.lit(True))
-    if hi_map is not None:
-        cond = cond & F.coalesce(F.col("v") <= hi_map[F.col("t")], F.lit(True))
-    counts = long.where(cond).groupBy("t", "v").count()
-    w = Window.partitionBy("t").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offset_map = F.create_map(*[x for c, o in offsets.items() for x in (F.lit(c), F.lit(o))])
-    walked = counts.select("t", "v", "count", (offset_map[F.col("t")] + F.sum("count").over(w)).alias("upto"))
-    wanted = df.sparkSession.createDataFrame([(c, int(k)) for c, k in pending], "t string, k bigint")
+        offsets.update({s: int(row[f"b{s}"]) for s in starts})
+
+    counts = bracket_values(df, pending, bounds).groupBy("slot", "v").count()
+    w = Window.partitionBy("slot").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # How many more values of the bracket each rank needs.
+    wanted = df.sparkSession.createDataFrame(
+        [(s, int(k) - offsets[s]) for s, (_, k) in enumerate(pending)], "slot int, k bigint"
+    )
     hits = (
-        walked.join(F.broadcast(wanted), "t")
+        counts.withColumn("upto", F.sum("count").over(w))
+        .join(F.broadcast(wanted), "slot")
         .where((F.col("upto") > F.col("k")) & (F.col("upto") - F.col("count") <= F.col("k")))
-        .select("t", "k", "v")
+        .select("slot", "v")
         .collect()
     )
-    return {(r["t"], r["k"]): r["v"] for r in hits}
+    return {pending[r["slot"]]: r["v"] for r in hits}
 
 
 def exact_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURACY):

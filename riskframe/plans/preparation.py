@@ -158,17 +158,19 @@ class Preparation:
     def _indicators(self) -> list[tuple[str, Column]]:
         out = []
         for c, levels in self.levels.items():
+            # A level spelled "nan" has the name of the missing-value indicator and shares it.
             for v in levels:
-                out.append((f"{c}_{v}", F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0)))
-            out.append((f"{c}_nan", F.when(F.col(c).isNull(), 1.0).otherwise(0.0)))
+                if v != "nan":
+                    out.append((f"{c}_{v}", F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0)))
+            out.append((f"{c}_nan", F.when(F.coalesce(F.col(c), F.lit("nan")) == "nan", 1.0).otherwise(0.0)))
         return out
 
     def candidate_columns(self) -> list[tuple[str, Column]]:
         """Every feature before filling and scaling, in matrix order."""
         return self._raw_numeric() + self._indicators()
 
-    def transform(self, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-        """``KEY``, ``TARGET`` (when present) and one column ``f<i>`` per feature.
+    def transform(self, df: DataFrame, keep: list[str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+        """``KEY``, ``TARGET`` (when present), ``carry`` and one column ``f<i>`` per feature.
 
         Columns are positional because level text may hold any character; the
         names are ``self.features`` (or ``keep``, a subset in matrix order).
@@ -187,7 +189,7 @@ class Preparation:
             else:
                 exprs[name] = (filled - F.lit(self.means[name])) / F.lit(self.stds[name])
         ordered = [exprs[n].alias(f"f{i}") for i, n in enumerate(wanted)]
-        head = [F.col(KEY)] + ([F.col(LABEL)] if LABEL in df.columns else [])
+        head = [F.col(KEY)] + ([F.col(LABEL)] if LABEL in df.columns else []) + [F.col(c) for c in carry]
         return df.select(*head, *ordered)
 
 
@@ -272,8 +274,7 @@ def train_fitted_matrix(applicants: DataFrame, split: DataFrame) -> tuple[DataFr
     reject_null_labels(applicants)
     rows = applicants.join(split.select(KEY, "split"), KEY, "inner")
     prep = fit_preparation(rows.where(F.col("split") == "train").drop("split"))
-    wide = prep.transform(rows)
-    wide = wide.join(rows.select(KEY, "split"), KEY, "inner")
+    wide = prep.transform(rows, carry=("split",))
     return features_map(wide, prep.features, [KEY, LABEL, "split"]), prep
 
 

@@ -12,7 +12,7 @@ Applying a batch overwrites its own payments folder, recomputes the features
 of just the applicants it touches (over all their stored payments, reading
 only the buckets they live in), carries the untouched rows of those buckets
 over by an anti join, and writes only the touched buckets as a new version.
-The manifest is written last, so a merge that stops midway leaves the
+The batch's record is written last, so a merge that stops midway leaves the
 previous table in force, and reapplying a batch produces the same rows.
 The work per batch is bounded by the buckets it touches, not by the table.
 """
@@ -49,14 +49,16 @@ class InstallmentFeatureStore:
             return []
 
     def _manifest(self) -> tuple[int, dict[int, int]]:
-        """(latest version, bucket -> version holding it)."""
-        rows = self._read_json("manifest")
-        if not rows:
+        """(latest finished version, bucket -> version holding it).
+
+        The batch's own record is written after the manifest, so a manifest
+        without one may be incomplete and is left alone.
+        """
+        latest = max((r["version"] for r in self._read_json("applied")), default=-1)
+        if latest < 0:
             return -1, {}
-        latest = max(r["version"] for r in rows)
-        return latest, {
-            r["bucket"]: r["holder"] for r in rows if r["version"] == latest and r["bucket"] >= 0
-        }
+        rows = self._read_json(os.path.join("manifest", f"{latest:08d}"))
+        return latest, {r["bucket"]: r["holder"] for r in rows if r["bucket"] >= 0}
 
     def _bucket_path(self, version: int, bucket: int) -> str:
         return os.path.join(self.root, "features", f"v={version}", f"bucket={bucket}")
@@ -84,9 +86,12 @@ class InstallmentFeatureStore:
         touched_keys = self.spark.read.parquet(folder).select(KEY, "bucket").distinct()
         touched = sorted(r["bucket"] for r in touched_keys.select("bucket").distinct().collect())
         if touched:
+            # Batches whose merge never finished are not part of the history.
+            known = {r["batch"] for r in self._read_json("applied")} | {batch_id}
+            payments_dir = os.path.join(self.root, "payments")
             history = (
-                self.spark.read.option("basePath", os.path.join(self.root, "payments"))
-                .parquet(os.path.join(self.root, "payments"))
+                self.spark.read.option("basePath", payments_dir)
+                .parquet(*[os.path.join(payments_dir, f"batch={b}") for b in sorted(known)])
                 .where(F.col("bucket").isin(touched))
             )
             fresh = installment_features(

@@ -33,7 +33,7 @@ from riskframe.operators.sampling import balanced_training_set, holdout_split
 from riskframe.plans.features import applicant_features
 from riskframe.plans.preparation import Preparation, features_map, fit_preparation, reject_null_labels
 from riskframe.session import storage_root
-from riskframe.sources.ingest import ingest_credit_history, typed_tables
+from riskframe.sources.ingest import ingest_credit_history, read_source, typed_tables
 from riskframe.sources.tables import SCHEMAS, table_path
 
 KEY = "SK_ID_CURR"
@@ -55,24 +55,19 @@ def source_paths(base: str) -> dict[str, str]:
 
 
 def input_fingerprint(spark: SparkSession, sources: dict[str, str]) -> dict[str, list]:
-    """The files behind each source, with size and modification time where they are local.
+    """Number, size, latest change and a hash of the files behind each source, on any file system.
 
     A run folder is reused only for the same files, so rewriting a table
     starts a new run instead of reading stale stages.
     """
-    out = {}
-    for name, path in sorted(sources.items()):
-        files = sorted(spark.read.parquet(path).inputFiles())
-        described = []
-        for f in files:
-            local = f[len("file:"):] if f.startswith("file:") else f
-            if os.path.exists(local):
-                st = os.stat(local)
-                described.append([f, st.st_size, st.st_mtime_ns])
-            else:
-                described.append([f])
-        out[name] = described
-    return out
+    def described(path: str) -> list:
+        # Lists the files; their content is not read.
+        files = spark.read.format("binaryFile").load(path).select("path", "length", F.col("modificationTime").cast("double").alias("at"))
+        hashed = F.sum(F.xxhash64("path", "length", "at").cast("decimal(38,0)"))
+        row = files.agg(F.count(F.lit(1)), F.sum("length"), F.max("at"), hashed).first()
+        return [str(x) for x in row]
+
+    return {name: described(path) for name, path in sorted(sources.items())}
 
 
 class TrainingRun:
@@ -163,10 +158,15 @@ class TrainingRun:
     def matrix_map(self) -> DataFrame:
         return features_map(self.matrix(), self.preparation().features, [KEY, LABEL])
 
+    def labels(self) -> DataFrame:
+        """Key and label of every usable application, read from the raw table alone."""
+        rows = read_source(self.spark, "application", self.sources["application"]).select(KEY, LABEL)
+        return rows.where(F.col(KEY).isNotNull())
+
     def split(self) -> DataFrame:
         return self.stage(
             "holdout_split",
-            lambda: holdout_split(self.applicants().select(KEY, LABEL),
+            lambda: holdout_split(self.labels(),
                                   self.params["test_fraction"], self.params["seed"]),
         )
 
@@ -191,6 +191,8 @@ class TrainingRun:
                 cv.path, "alpha double, fold int, validation_mse double, nonzero bigint"
             ).write.mode("overwrite").parquet(self.path("lasso_cv_path"))
             cutoff = self.params["cutoff"]
+            if not (abs(cv.coef) >= cutoff).any():
+                raise ValueError("the lasso kept no feature; nothing to train the classifiers on")
             return self.spark.createDataFrame(
                 [(n, float(w), bool(abs(w) >= cutoff), i) for i, (n, w) in enumerate(zip(names, cv.coef))],
                 "feature string, coefficient double, kept boolean, position int",
@@ -203,20 +205,23 @@ class TrainingRun:
 
     def kept(self) -> list[tuple[int, str]]:
         rows = self.lasso().where("kept").orderBy("position").collect()
-        if not rows:
-            raise ValueError("the lasso kept no feature; nothing to train the classifiers on")
         return [(r["position"], r["feature"]) for r in rows]
 
-    def _restricted(self, rows: DataFrame) -> DataFrame:
-        pos = [p for p, _ in self.kept()]
-        return rows.select(KEY, LABEL, F.array(*[F.col(f"f{p}") for p in pos]).alias("x"))
+    def model_rows(self) -> DataFrame:
+        """Balanced training rows and test rows with the kept features only, written once for all classifiers."""
+        def build():
+            x = F.array(*[F.col(f"f{p}") for p, _ in self.kept()]).alias("x")
+            parts = self.balanced().select(KEY, F.lit("train").alias("part")).union(
+                self.split().where(F.col("split") == "test").select(KEY, F.lit("test"))
+            )
+            return self.matrix().select(KEY, LABEL, x).join(parts, KEY)
+        return self.stage("model_rows", build)
 
     def train_rows(self) -> DataFrame:
-        return self._restricted(self.matrix().join(self.balanced().select(KEY), KEY, "inner"))
+        return self.model_rows().where(F.col("part") == "train").drop("part")
 
     def test_rows(self) -> DataFrame:
-        test = self.split().where(F.col("split") == "test").select(KEY)
-        return self._restricted(self.matrix().join(test, KEY, "inner"))
+        return self.model_rows().where(F.col("part") == "test").drop("part")
 
     # ---------------------------------------------------------------- classifiers
 

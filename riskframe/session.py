@@ -36,14 +36,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(storage_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    root = storage_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
-
-
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared storage folder and read it back.
 

@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from riskframe.sources.tables import LINK_KEYS, SCHEMAS, conform
 
@@ -32,13 +32,18 @@ def usable(name: str):
 def ingest_table(spark: SparkSession, name: str, raw: DataFrame, out_dir: str) -> tuple[int, int]:
     """Write the typed and the quarantined rows of one source in a single pass.
 
+    NaN counts as missing in typed rows; quarantined ones keep all values as they came.
+
     Rows land in ``<out_dir>/<name>/ingest_outcome=written`` and
     ``<out_dir>/<name>/ingest_outcome=quarantined``; the counts come from the written
     files' metadata.  Returns (written, quarantined).
     """
-    typed = conform(raw, SCHEMAS[name]).withColumn(
-        "ingest_outcome", F.when(usable(name), F.lit("written")).otherwise(F.lit("quarantined"))
-    )
+    declared = conform(raw, SCHEMAS[name], nan_as_null=False)
+    outcome = F.when(usable(name), F.lit("written")).otherwise(F.lit("quarantined"))
+    typed = declared.withColumn("ingest_outcome", outcome).withColumns({
+        f.name: F.when((F.col("ingest_outcome") == "quarantined") | ~F.isnan(f.name), F.col(f.name))
+        for f in SCHEMAS[name].fields if isinstance(f.dataType, T.DoubleType)
+    })
     folder = os.path.join(out_dir, name)
     typed.write.mode("overwrite").partitionBy("ingest_outcome").parquet(folder)
     counts = {r["ingest_outcome"]: r["n"] for r in spark.read.parquet(folder).groupBy("ingest_outcome").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -46,7 +51,7 @@ def ingest_table(spark: SparkSession, name: str, raw: DataFrame, out_dir: str) -
 
 
 def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir: str) -> DataFrame:
-    """Ingest each named source file or folder (parquet); one report row per source.
+    """Ingest each named source file or folder (Parquet or CSV); one report row per source.
 
     ``rows_read`` counts the source itself, so ``rows_read = rows_written +
     rows_quarantined`` checks that nothing was lost on the way.  The sources
@@ -55,7 +60,7 @@ def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir:
     """
     def one(item: tuple[str, str]) -> tuple[str, int, int, int]:
         name, path = item
-        raw = spark.read.parquet(path)
+        raw = read_source(spark, name, path)
         read = raw.count()
         written, quarantined = ingest_table(spark, name, raw, out_dir)
         return name, read, written, quarantined
@@ -66,13 +71,16 @@ def ingest_credit_history(spark: SparkSession, sources: dict[str, str], out_dir:
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
+def read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A raw table: CSV where the path ends in ``.csv``, else Parquet."""
+    return read_csv_table(spark, path, name) if path.rstrip("/").endswith(".csv") else spark.read.parquet(path)
+
+
 def _part(spark: SparkSession, out_dir: str, name: str, status: str) -> DataFrame:
-    path = os.path.join(out_dir, name, f"ingest_outcome={status}")
-    schema = SCHEMAS[name]
-    try:
-        return conform(spark.read.parquet(path), schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """Rows of one outcome; a folder that is not there raises, it is not an empty table."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("ingest_outcome", T.StringType())])
+    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, name))
+    return rows.where(F.col("ingest_outcome") == status).drop("ingest_outcome")
 
 
 def typed_tables(spark: SparkSession, out_dir: str, names=None) -> dict[str, DataFrame]:

@@ -84,8 +84,8 @@ LINK_KEYS: dict[str, list[str]] = {
 }
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast declared columns to their types, keep extra columns, store NaN as NULL."""
+def conform(df: DataFrame, schema: T.StructType, nan_as_null: bool = True) -> DataFrame:
+    """Cast declared columns to their types and keep extra columns; NaN becomes NULL unless told otherwise."""
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
@@ -94,7 +94,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     cols = []
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
-        if isinstance(f.dataType, T.DoubleType):
+        if nan_as_null and isinstance(f.dataType, T.DoubleType):
             c = F.nanvl(c, F.lit(None).cast("double"))
         cols.append(c.alias(f.name))
     extra = [F.col(c) for c in df.columns if c not in declared]

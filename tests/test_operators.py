@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import classifiers as clf
-from riskframe.operators.lasso import fold_moments, lasso_cv, lasso_fit, moments
+from riskframe.operators.lasso import Moments, fold_moments, lasso_cv, lasso_fit
 from riskframe.operators.metrics import confusion_matrices, model_comparison
-from riskframe.operators.order_stats import exact_medians, kth_values
+from riskframe.operators.order_stats import _brackets, bracket_values, exact_medians, kth_values
 from riskframe.operators.sampling import balanced_training_set, holdout_split
 
 
@@ -20,7 +20,7 @@ def test_kth_values_match_sorting(spark):
     df = spark.createDataFrame(list(zip(ints, gauss)), "a double, b double")
     ranks = {"a": [0, 1, 2500, 5000], "b": [0, 77, 5005]}
     # A tiny accuracy makes the brackets wide and exercises the exact walk.
-    got = kth_values(df, ranks, accuracy=20, small=0)
+    got = kth_values(df, ranks, accuracy=20)
     whole = kth_values(df, ranks)
     sa = sorted(v for v in ints if v is not None)
     sb = sorted(gauss)
@@ -85,15 +85,32 @@ def _brute_lasso(X, y, alpha, iters=20000):
     return w, ym - xm @ w
 
 
+def test_each_rank_is_searched_in_its_own_bracket(spark):
+    n = 40_000
+    df = spark.range(n).select((F.col("id") * 7919 % n).cast("double").alias("a"))
+    pending = [("a", n * i // 5) for i in range(1, 5)]
+    bounds = _brackets(df, pending, {"a": n}, 1 / 1000, 1000)
+    sizes = {r["slot"]: r["count"] for r in bracket_values(df, pending, bounds).groupBy("slot").count().collect()}
+    assert set(sizes) == {0, 1, 2, 3} and max(sizes.values()) <= 8 * n / 1000
+    assert kth_values(df, {"a": [k for _, k in pending]}, accuracy=1000) == {t: float(t[1]) for t in pending}
+
+
+def test_lasso_fit_converges_with_more_features_than_rows():
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(40, 90)) @ rng.normal(size=(90, 90))
+    y = (rng.normal(size=40) > 0).astype(float)
+    m = Moments(40.0, X.sum(0), y.sum(), X.T @ X, X.T @ y, y @ y)
+    w = None
+    for alpha in np.logspace(1, -3, 30):
+        w, b = lasso_fit(m, alpha, w)
+        bound = np.abs((X - X.mean(0)).T @ (y - b - X @ w)).max() / 40
+        assert bound <= alpha + 0.02 * np.abs(X).max()
+
+
 def test_lasso_fit_matches_proximal_gradient(spark):
     rng = np.random.default_rng(0)
     X = rng.normal(size=(300, 6))
     y = (X[:, 0] - 0.5 * X[:, 2] + rng.normal(size=300) > 0).astype(float)
-    df = spark.createDataFrame([tuple(map(float, r)) + (float(t),) for r, t in zip(X, y)],
-                               ", ".join(f"x{i} double" for i in range(6)) + ", y double")
-    m = moments(df, [f"x{i}" for i in range(6)], "y")
-    assert m.n == 300
-    assert np.allclose(m.sxx, X.T @ X) and np.allclose(m.sxy, X.T @ y)
     folds = np.arange(300) % 3
     with_fold = spark.createDataFrame(
         [(int(f), *map(float, r), float(t)) for f, r, t in zip(folds, X, y)],
@@ -104,6 +121,7 @@ def test_lasso_fit_matches_proximal_gradient(spark):
         sub, ys = X[folds == f], y[folds == f]
         assert per[f].n == len(sub) and np.allclose(per[f].sxx, sub.T @ sub)
         assert np.allclose(per[f].sx, sub.sum(0)) and np.isclose(per[f].syy, ys @ ys)
+    m = per[0] + per[1] + per[2]
     for alpha in (0.1, 0.01, 0.001):
         w, b = lasso_fit(m, alpha, tol=1e-12)
         bw, bb = _brute_lasso(X, y, alpha)
@@ -147,6 +165,14 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(pred) == 60 and got_df.count() == 180
 
 
+@pytest.mark.parametrize("model", [clf.decision_tree, clf.random_forest, clf.linear_svm])
+def test_classifiers_separate_what_is_separable(spark, model):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, [float(rng.normal() + 6 * (i % 2)), float(rng.normal())]) for i in range(200)]
+    pred = model(_vectors(spark, rows[:120]), _vectors(spark, rows[120:])).toPandas()
+    assert len(pred) == 80 and (pred.TARGET == pred.prediction).mean() > 0.97
+
+
 def test_naive_bayes_against_formula(spark):
     rng = np.random.default_rng(2)
     X = rng.normal(size=(80, 2))

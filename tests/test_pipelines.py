@@ -1,16 +1,18 @@
 """Ingestion, CSV reading, table profiles, incremental refresh and feature streams."""
 
+import math
 import os
 import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskframe import jobs
 from riskframe.plans.refresh import InstallmentFeatureStore
 from riskframe.session import scratch_path
-from riskframe.sources.ingest import ingest_credit_history, read_csv_table, typed_tables
+from riskframe.sources.ingest import ingest_credit_history, quarantine_tables, read_csv_table, typed_tables
 from riskframe.sources.tables import SCHEMAS, table_path
 from riskframe.streaming import features as streams
 from conftest import frames_equal
@@ -27,6 +29,34 @@ def test_ingest_counts_and_rerun(spark, odd):
     typed = typed_tables(spark, out)
     assert typed["installments_payments"].where(F.isnan("AMT_PAYMENT")).count() == 0
     assert typed["installments_payments"].count() == first["installments_payments"]["rows_written"]
+    with pytest.raises(AnalysisException):
+        typed_tables(spark, out + "-lost", ["bureau"])["bureau"].count()
+
+
+def test_quarantined_rows_keep_their_values(spark):
+    # A made-up payment without an applicant, whose amount is NaN.
+    schema = SCHEMAS["installments_payments"]
+    rows = [tuple(float("nan") if f.name == "AMT_PAYMENT" else None if f.name == "SK_ID_CURR" else 1 if f.dataType.simpleString() == "bigint" else 1.0
+                  for f in schema.fields)]
+    source = scratch_path(spark, "nan-source")
+    spark.createDataFrame(rows, schema).write.parquet(source)
+    out = scratch_path(spark, "nan-ingest")
+    ingest_credit_history(spark, {"installments_payments": source}, out)
+    aside = quarantine_tables(spark, out, ["installments_payments"])["installments_payments"].first()
+    assert math.isnan(aside["AMT_PAYMENT"]) and aside["SK_ID_CURR"] is None
+
+
+def test_unfinished_merge_leaves_the_stored_table_as_it_was(spark, sf001):
+    payments = spark.read.parquet(table_path(sf001, "installments_payments"))
+    store = InstallmentFeatureStore(spark, scratch_path(spark, "half-merge"))
+    before = store.apply("old", payments.where("DAYS_INSTALMENT < -500")).toPandas()
+    # What a stop in the middle of the next merge leaves behind: payments, and half a manifest.
+    os.makedirs(os.path.join(store.root, "manifest", "00000001").removeprefix("file:"))
+    with open(os.path.join(store.root, "manifest", "00000001", "part-0.json").removeprefix("file:"), "w") as f:
+        f.write('{"version": 1, "bucket": 3, "holder": 1}\n')
+    frames_equal(store.table().toPandas(), before, "SK_ID_CURR")
+    after = store.apply("new", payments.where("NOT DAYS_INSTALMENT < -500")).toPandas()
+    frames_equal(after, jobs.installment_features(spark, sf001).toPandas(), "SK_ID_CURR")
 
 
 def test_csv_reader_tokens_and_quotes(spark):

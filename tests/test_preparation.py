@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.plans.preparation import model_matrix
+
 from riskframe import jobs
 from riskframe.plans import preparation as prep
 from riskframe.sources.tables import read_table
@@ -104,3 +106,11 @@ def test_feature_quality_report_counts(spark):
     assert rep["STATUS_0"]["nulls"] == 2
     for r in rep.values():
         assert r["nulls"] + r["nans"] + r["pos_inf"] + r["neg_inf"] <= r["rows"] == 5
+
+
+def test_a_level_named_nan_shares_the_missing_indicator(spark):
+    rows = [(1, 0, "nan"), (2, 1, None), (3, 0, "b")]
+    table, _ = model_matrix(spark.createDataFrame(rows, "SK_ID_CURR bigint, TARGET int, C string"))
+    got = {r.SK_ID_CURR: r.FEATURES for r in table.collect()}
+    assert set(got[1]) == {"C_nan", "C_b"}
+    assert got[1] == got[2] and got[1]["C_nan"] > 0 > got[3]["C_nan"]

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.plans.training import MODEL_NAMES, TrainingRun, source_paths
+from riskframe.operators.classifiers import NeighbourSearch
+from riskframe.plans.training import MODEL_NAMES, TrainingRun, input_fingerprint, source_paths
 from riskframe.session import scratch_path
 
 
@@ -64,3 +65,39 @@ def test_nearest_neighbour_laws(spark, sf01, run_dir):
     knn = run.knn().toPandas().set_index("SK_ID_CURR")
     votes = nn.groupby("SK_ID_CURR").neighbour_target.sum()
     assert ((votes >= 2).astype(int) == knn.prediction.loc[votes.index]).all()
+
+
+def test_every_model_flags_positives_more_often(spark, sf01, run_dir):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    for name, rows in run.predictions().items():
+        rate = rows.groupBy("TARGET").agg(F.avg("prediction").alias("p")).toPandas().set_index("TARGET").p
+        assert rate[1] > rate[0], name
+
+
+def test_neighbour_search_compares_few_pairs(spark, sf01, run_dir):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    rng = np.random.default_rng(8)
+    rows = lambda n, first: spark.createDataFrame(
+        [(first + i, i % 2, rng.normal(size=3).tolist()) for i in range(n)], "SK_ID_CURR bigint, TARGET int, x array<double>")
+    train, test = rows(3000, 0), rows(500, 10_000)
+    assert NeighbourSearch(train, 3, seed=1).candidates(test).count() < 0.2 * 3000 * 500
+    assert run.neighbours().count() == 3 * run.test_rows().count()
+
+
+def test_a_rewritten_table_starts_a_new_run(spark):
+    path = scratch_path(spark, "rewritten")
+    seen = []
+    for n in (5, 5, 6):
+        spark.range(n).coalesce(1).write.mode("overwrite").parquet(path)
+        seen.append(str(input_fingerprint(spark, {"t": path})))
+        assert seen[-1] == str(input_fingerprint(spark, {"t": path}))
+    assert len(set(seen)) == 3
+
+
+def test_selection_that_keeps_nothing_is_an_error(spark, sf01, run_dir):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=scratch_path(spark, "none-kept"), cutoff=1e9, alphas=3)
+    done = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    run._memo.update({"model_matrix": done.matrix(), "balanced_training_set": done.balanced()})
+    run.preparation = done.preparation
+    with pytest.raises(ValueError, match="no feature"):
+        run.lasso()
