@@ -182,7 +182,8 @@ def judge(docs: DataFrame, bounds: DataFrame, lang_col: str = "lang", source_col
     return (
         docs.withColumn("_key", _group_key(lang_col, source_col)).join(model, "_key", "left")
         .withColumn("distance", distance)
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce(F.col("distance"), F.lit(0.0)) <= MAX_DISTANCE))
+        # One comparison: Spark would check base_failed before the join too, and compute all statistics twice for it.
+        .withColumn("kept", F.greatest(F.coalesce("distance", F.lit(0.0)), F.col("base_failed").cast("double") * 1e9) <= MAX_DISTANCE)
         .drop("_bounds", "_key")
     )
 
