@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.operators.metrics import cutoff_table
 from riskframe.plans import features as fe
 from riskframe.plans import preparation as prep
 from riskframe.plans.quality import history_table_profile as _profile
@@ -37,6 +38,14 @@ def installment_features(spark: SparkSession, base: str) -> DataFrame:
     return fe.installment_features(read_table(spark, base, "installments_payments"))
 
 
+def installment_features_windowed(spark: SparkSession, base: str) -> DataFrame:
+    return fe.installment_features_windowed(read_table(spark, base, "installments_payments"))
+
+
+def previous_application_features(spark: SparkSession, base: str) -> DataFrame:
+    return fe.previous_application_features(read_table(spark, base, "previous_application"))
+
+
 def pos_cash_features(spark: SparkSession, base: str) -> DataFrame:
     return fe.pos_cash_features(read_table(spark, base, "pos_cash_balance"))
 
@@ -53,6 +62,10 @@ def loan_status_shares(spark: SparkSession, base: str) -> DataFrame:
     return fe.loan_status_shares(read_table(spark, base, "bureau_balance"))
 
 
+def loan_status_transitions(spark: SparkSession, base: str) -> DataFrame:
+    return fe.loan_status_transitions(read_table(spark, base, "bureau_balance"))
+
+
 def bureau_status_profile(spark: SparkSession, base: str) -> DataFrame:
     t = read_tables(spark, base, ["bureau", "bureau_balance"])
     return fe.bureau_status_profile(t["bureau"], t["bureau_balance"])
@@ -181,6 +194,11 @@ def confusion_matrices(spark: SparkSession, base: str) -> DataFrame:
     return training_run(spark, base).confusion()
 
 
+def default_cutoff_table(spark: SparkSession, base: str) -> DataFrame:
+    """What other cutoffs of the logistic regression would catch and wrongly flag."""
+    return cutoff_table(training_run(spark, base).logistic_regression())
+
+
 def credit_risk_training_run(spark: SparkSession, base: str) -> DataFrame:
     return training_run(spark, base).run()
 
@@ -190,3 +208,8 @@ def score_applicants(spark: SparkSession, base: str) -> DataFrame:
     run = training_run(spark, base)
     return run.score(run.applicants(), scratch_path(spark, "scores"))
 
+
+def score_applicants_all_models(spark: SparkSession, base: str) -> DataFrame:
+    """Decisions of all six stored classifiers on every application."""
+    run = training_run(spark, base)
+    return run.score_all_models(run.applicants(), scratch_path(spark, "all-scores"))

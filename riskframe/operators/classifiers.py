@@ -15,9 +15,12 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -39,28 +42,26 @@ def _ml_input(df: DataFrame) -> DataFrame:
     )
 
 
-def _predictions(model, test: DataFrame) -> DataFrame:
+def predict(model, test: DataFrame) -> DataFrame:
+    """(key, TARGET, prediction) of a fitted tree, forest or SVM."""
     out = model.transform(_ml_input(test))
     return out.select(KEY, F.col(LABEL).cast("int").alias(LABEL), F.col("prediction").cast("int").alias("prediction"))
 
 
-def decision_tree(train: DataFrame, test: DataFrame, max_depth: int = 20, seed: int = 42,
-                  max_bins: int = 128) -> DataFrame:
+def decision_tree(train: DataFrame, max_depth: int = 20, seed: int = 42, max_bins: int = 128) -> DecisionTreeClassificationModel:
     """Gini classification tree; each leaf predicts its majority class."""
-    model = DecisionTreeClassifier(
+    return DecisionTreeClassifier(
         impurity="gini", maxDepth=max_depth, seed=seed, maxBins=max_bins
     ).fit(_ml_input(train))
-    return _predictions(model, test)
 
 
-def random_forest(train: DataFrame, test: DataFrame, trees: int = 12, max_depth: int = 30,
-                  seed: int = 42, max_bins: int = 128) -> DataFrame:
+def random_forest(train: DataFrame, trees: int = 12, max_depth: int = 30, seed: int = 42,
+                  max_bins: int = 128) -> RandomForestClassificationModel:
     """Bootstrap forest of Gini trees, square-root feature sampling, averaged class probabilities."""
-    model = RandomForestClassifier(
+    return RandomForestClassifier(
         numTrees=trees, impurity="gini", maxDepth=max_depth, featureSubsetStrategy="sqrt",
         bootstrap=True, seed=seed, maxBins=max_bins,
     ).fit(_ml_input(train))
-    return _predictions(model, test)
 
 
 def logistic_regression(train: DataFrame, c: float = 1.0, max_iter: int = 200):
@@ -91,14 +92,13 @@ def logistic_scores(model, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD
     )
 
 
-def linear_svm(train: DataFrame, test: DataFrame, c: float = 1.0, max_iter: int = 200) -> DataFrame:
+def linear_svm(train: DataFrame, c: float = 1.0, max_iter: int = 200) -> LinearSVCModel:
     """Hinge-loss linear SVM minimising 0.5 |w|^2 + C * sum of hinge losses (regParam = 1 / (C n))."""
     data = _ml_input(train)
     n = data.count()
-    model = LinearSVC(
+    return LinearSVC(
         regParam=1.0 / (c * max(n, 1)), maxIter=max_iter, standardization=False, fitIntercept=True
     ).fit(data)
-    return _predictions(model, test)
 
 
 # ------------------------------------------------------------------ naive Bayes

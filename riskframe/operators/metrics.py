@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LABEL = "TARGET"
 
 
-def labelled(predictions: dict[str, DataFrame]) -> DataFrame:
-    """All models' (TARGET, prediction) rows in one DataFrame with a ``Model`` column."""
+def labelled(predictions: dict[str, DataFrame], *more: str) -> DataFrame:
+    """All models' (TARGET, prediction) rows, with any ``more`` columns, in one DataFrame with a ``Model`` column."""
     parts = [
-        df.select(F.lit(name).alias("Model"), F.col(LABEL).cast("int").alias(LABEL),
+        df.select(*more, F.lit(name).alias("Model"), F.col(LABEL).cast("int").alias(LABEL),
                   F.col("prediction").cast("int").alias("prediction"))
         for name, df in predictions.items()
     ]
@@ -47,3 +47,30 @@ def confusion_matrices(predictions: dict[str, DataFrame]) -> DataFrame:
     return cells.join(counts, ["Model", "actual", "predicted"], "left").select(
         "Model", "actual", "predicted", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+def cutoff_table(predictions: DataFrame) -> DataFrame:
+    """What each probability cutoff of 0, 1, ..., 100 percent flags, catches and wrongly flags.
+
+    Rows are counted by the highest cutoff they reach, so one small aggregation serves all cutoffs.
+    """
+    cutoffs = F.sequence(F.lit(0), F.lit(100))
+    reached = F.array_max(F.filter(cutoffs, lambda c: F.col("probability") >= c / F.lit(100.0)))
+    counts = predictions.groupBy(reached.alias("cutoff_pct")).agg(
+        F.count_if(F.col(LABEL) == 1).alias("ones"), F.count_if(F.col(LABEL) == 0).alias("zeros")
+    )
+    every = predictions.sparkSession.range(101).select(F.col("id").cast("int").alias("cutoff_pct"))
+    from_here = Window.orderBy(F.desc("cutoff_pct"))  # 101 rows
+    everything = Window.partitionBy()
+    above = every.join(counts, "cutoff_pct", "left").select(
+        "cutoff_pct",
+        *[F.coalesce(F.sum(c).over(from_here), F.lit(0)).alias(n) for c, n in (("ones", "true_positives"), ("zeros", "false_positives"))],
+        *[F.coalesce(F.sum(c).over(everything), F.lit(0)).alias(c) for c in ("ones", "zeros")],
+    ).withColumn("flagged", F.col("true_positives") + F.col("false_positives"))
+    share = lambda a, b: F.when(F.col(b) > 0, F.col(a) / F.col(b))
+    return above.select(
+        "cutoff_pct", "flagged", "true_positives", "false_positives",
+        share("true_positives", "flagged").alias("precision"),
+        share("true_positives", "ones").alias("recall"),
+        share("false_positives", "zeros").alias("false_positive_rate"),
+    )

@@ -10,7 +10,7 @@ aggregation, so the final left joins onto ``application`` reuse that layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import (
@@ -84,19 +84,32 @@ def aggregate_by_spec(spec: dict[str, list[str]], prefix: str):
     ]
 
 
-def installment_features(installments: DataFrame) -> DataFrame:
-    """Thirteen repayment features per applicant, from one aggregation."""
-    terms = installment_rows(installments)
-    return terms.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
+def installment_features(installments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Thirteen repayment features per applicant (and per value of the ``by`` columns), from one aggregation."""
+    terms = installment_rows(installments, by)
+    return terms.where(F.col(KEY).isNotNull()).groupBy(KEY, *by).agg(
         F.count_distinct("NUM_INSTALMENT_VERSION").alias("INSTALLMENT_NUM_INSTALMENT_VERSION_NUNIQUE"),
         *aggregate_by_spec(INSTALLMENT_SPEC, "INSTALLMENT"),
     )
 
 
-def installment_rows(installments: DataFrame) -> DataFrame:
+def installment_features_windowed(installments: DataFrame, months: tuple[int, ...] = (3, 6, 12, 24)) -> DataFrame:
+    """The thirteen features over the instalments due in the last N months of 30 days, for each N.
+
+    Windows overlap: a recent instalment counts in all of them.  Older rows are
+    dropped by the scan's filter, before any row is repeated for its windows.
+    """
+    due = F.col("DAYS_INSTALMENT")
+    windows = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: due >= m * -30)
+    recent = installments.where(due.between(-30 * max(months), 0))
+    return installment_features(recent.withColumn("MONTHS", F.explode(windows)), by=("MONTHS",))
+
+
+def installment_rows(installments: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """The derived columns the thirteen features are aggregated from."""
     return installments.select(
         "SK_ID_CURR",
+        *by,
         "NUM_INSTALMENT_VERSION",
         ratio("AMT_PAYMENT", "AMT_INSTALMENT").alias("PAYMENT_PERCENTAGE"),
         difference("AMT_INSTALMENT", "AMT_PAYMENT").alias("PAYMENT_DIFFERENCE"),
@@ -134,6 +147,35 @@ def credit_card_features(credit_card: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------- earlier applications
+
+PREVIOUS_GROUPS = {"PREVIOUS_STATUS": "NAME_CONTRACT_STATUS", "PREVIOUS_YIELD": "NAME_YIELD_GROUP"}
+PREVIOUS_AMOUNTS = ["AMT_APPLICATION", "AMT_CREDIT"]
+
+
+def previous_application_features(previous: DataFrame) -> DataFrame:
+    """Earlier applications per applicant: their number, and counts and amounts by status and yield group.
+
+    Rows are summed per (applicant, status, yield group) first; both groups of
+    maps are then built from these few rows.  A null status or yield group has no map entry.
+    """
+    measures = ["COUNTS", *PREVIOUS_AMOUNTS]
+    cells = previous.where(F.col(KEY).isNotNull()).groupBy(KEY, *PREVIOUS_GROUPS.values()).agg(
+        F.count(F.lit(1)).alias("COUNTS"), *[F.sum(F.nanvl(c, F.lit(None).cast("double"))).alias(c) for c in PREVIOUS_AMOUNTS]
+    )
+    parts = []
+    for prefix, value in PREVIOUS_GROUPS.items():
+        sums = cells.groupBy(KEY, value).agg(*[F.sum(m).alias(m) for m in measures])
+        entry = {m: F.col(m) if m == "COUNTS" else nan_to_null(F.coalesce(m, F.lit(0.0))) for m in measures}
+        maps = [
+            F.map_from_entries(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(value), entry[m])))).alias(f"{prefix}_{m}")
+            for m in measures
+        ]
+        total = [] if parts else [F.sum("COUNTS").alias("PREVIOUS_APPLICATION_CNT")]
+        parts.append(sums.groupBy(KEY).agg(*total, *maps))
+    return parts[0].join(parts[1], KEY)
+
+
 # --------------------------------------------------------------------------- bureau
 
 BUREAU_MEAN = [
@@ -217,6 +259,24 @@ def loan_status_shares(bureau_balance: DataFrame, levels: list[str] | None = Non
     return loans.select("SK_ID_BUREAU", "MONTHS_CNT", _share_map(levels).alias("STATUS_SHARES"))
 
 
+def loan_status_transitions(bureau_balance: DataFrame) -> DataFrame:
+    """How often loans go from one monthly status to another in the next month, and the share of each way on.
+
+    A month without a row breaks the chain.  Repeated rows count once; several
+    statuses in one month each pair with each status of the next.
+    """
+    months = (
+        bureau_balance.dropna(subset=["SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"])
+        .groupBy("SK_ID_BUREAU", "MONTHS_BALANCE").agg(F.collect_set("STATUS").alias("statuses"))
+    )
+    after = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE")
+    follows = F.lead("MONTHS_BALANCE").over(after) == F.col("MONTHS_BALANCE") + 1
+    steps = months.withColumn("next", F.when(follows, F.lead("statuses").over(after))).where("next IS NOT NULL")
+    pairs = steps.select("next", F.explode("statuses").alias("from_status")).select("from_status", F.explode("next").alias("to_status"))
+    counts = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
+    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_status")))
+
+
 def level_share_map(per_loan: DataFrame, bureau: DataFrame, levels: list[str]) -> DataFrame:
     """Per applicant, the mean over matched loans of each status share, as a map.
 
@@ -236,6 +296,7 @@ def level_share_map(per_loan: DataFrame, bureau: DataFrame, levels: list[str]) -
     joined = links.join(loans, "SK_ID_BUREAU", "inner")
     weight = F.col("__copies").cast("double")
     per_applicant = joined.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("__loans"),  # an aggregate there is also without any level
         *[
             (
                 F.sum(F.col(f"__share_{i}") * weight)

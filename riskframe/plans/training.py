@@ -21,18 +21,23 @@ import json
 import os
 from collections.abc import Callable
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    LinearSVCModel,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskframe.operators import classifiers as clf
 from riskframe.operators.lasso import lasso_cv
-from riskframe.operators.metrics import confusion_matrices, model_comparison
+from riskframe.operators.metrics import confusion_matrices, labelled, model_comparison
 from riskframe.operators.sampling import balanced_training_set, holdout_split
 from riskframe.plans.features import applicant_features
 from riskframe.plans.preparation import Preparation, features_map, fit_preparation, reject_null_labels
-from riskframe.session import storage_root
+from riskframe.session import materialize, storage_root
 from riskframe.sources.ingest import ingest_credit_history, read_source, typed_tables
 from riskframe.sources.tables import SCHEMAS, table_path
 
@@ -225,15 +230,33 @@ class TrainingRun:
 
     # ---------------------------------------------------------------- classifiers
 
+    def model(self, name: str, kind: type, fit: Callable):
+        """A fitted model: loaded when the run has it, else fitted on the training rows and saved."""
+        path = self.path(f"{name}_model")
+        if not self.completed(f"{name}_model"):
+            fit(self.train_rows()).write().overwrite().save(path)
+            self._mark(f"{name}_model")
+        return kind.load(path)
+
+    def tree_model(self) -> DecisionTreeClassificationModel:
+        return self.model("decision_tree", DecisionTreeClassificationModel,
+                          lambda rows: clf.decision_tree(rows, seed=self.params["seed"]))
+
+    def forest_model(self) -> RandomForestClassificationModel:
+        return self.model("random_forest", RandomForestClassificationModel,
+                          lambda rows: clf.random_forest(rows, seed=self.params["seed"]))
+
+    def svm_model(self) -> LinearSVCModel:
+        return self.model("linear_svm", LinearSVCModel, clf.linear_svm)
+
+    def logistic_model(self) -> LogisticRegressionModel:
+        return self.model("logistic_regression", LogisticRegressionModel, clf.logistic_regression)
+
     def decision_tree(self) -> DataFrame:
-        return self.stage("predictions_decision_tree",
-                          lambda: clf.decision_tree(self.train_rows(), self.test_rows(),
-                                                    seed=self.params["seed"]))
+        return self.stage("predictions_decision_tree", lambda: clf.predict(self.tree_model(), self.test_rows()))
 
     def random_forest(self) -> DataFrame:
-        return self.stage("predictions_random_forest",
-                          lambda: clf.random_forest(self.train_rows(), self.test_rows(),
-                                                    seed=self.params["seed"]))
+        return self.stage("predictions_random_forest", lambda: clf.predict(self.forest_model(), self.test_rows()))
 
     def naive_bayes_parameters(self) -> DataFrame:
         names = [n for _, n in self.kept()]
@@ -253,13 +276,6 @@ class TrainingRun:
         return self.stage("predictions_knn",
                           lambda: clf.knn_predict(self.neighbours(), self.test_rows()))
 
-    def logistic_model(self) -> LogisticRegressionModel:
-        path = self.path("logistic_regression_model")
-        if not self.completed("logistic_regression_model"):
-            clf.logistic_regression(self.train_rows()).write().overwrite().save(path)
-            self._mark("logistic_regression_model")
-        return LogisticRegressionModel.load(path)
-
     def logistic_regression(self) -> DataFrame:
         return self.stage("predictions_logistic_regression",
                           lambda: clf.logistic_scores(self.logistic_model(), self.test_rows()))
@@ -275,8 +291,7 @@ class TrainingRun:
         return self.stage("logistic_regression_coefficients", build)
 
     def linear_svm(self) -> DataFrame:
-        return self.stage("predictions_linear_svm",
-                          lambda: clf.linear_svm(self.train_rows(), self.test_rows()))
+        return self.stage("predictions_linear_svm", lambda: clf.predict(self.svm_model(), self.test_rows()))
 
     def predictions(self) -> dict[str, DataFrame]:
         return {
@@ -301,6 +316,31 @@ class TrainingRun:
 
     # ------------------------------------------------------------------- scoring
 
+    def prepared(self, applicants: DataFrame) -> DataFrame:
+        """Key, an empty label and the kept features of any applicant rows, with this run's stored statistics."""
+        kept = [n for _, n in self.kept()]
+        wide = self.preparation().transform(applicants.drop(LABEL), keep=kept)
+        return wide.select(KEY, F.lit(None).cast("int").alias(LABEL), F.array(*[F.col(f"f{i}") for i in range(len(kept))]).alias("x"))
+
+    def score_all_models(self, applicants: DataFrame, out: str) -> DataFrame:
+        """(SK_ID_CURR, Model, prediction) of all six stored classifiers, written to ``out``; nothing is refitted.
+
+        An applicant who is a training row counts among their own nearest neighbours.
+        """
+        rows = materialize(self.prepared(applicants), "prepared-applicants")
+        near = clf.nearest_neighbours(self.train_rows(), rows, seed=self.params["seed"])
+        decisions = {
+            "decision_tree": clf.predict(self.tree_model(), rows),
+            "random_forest": clf.predict(self.forest_model(), rows),
+            "naive_bayes": clf.naive_bayes_predict(self.naive_bayes_parameters(), rows),
+            "knn": clf.knn_predict(near, rows),
+            "logistic_regression": clf.logistic_scores(self.logistic_model(), rows),
+            "linear_svm": clf.predict(self.svm_model(), rows),
+        }
+        scores = labelled({MODEL_NAMES[m]: df for m, df in decisions.items()}, KEY).select(KEY, "Model", "prediction")
+        scores.write.mode("overwrite").parquet(out)
+        return self.spark.read.parquet(out)
+
     def score(self, applicants: DataFrame, out: str | None = None) -> DataFrame:
         """Probability of default and decision for any applicant rows, never refitting.
 
@@ -308,11 +348,7 @@ class TrainingRun:
         unseen levels give all-zero indicators and missing values the stored
         medians.  The scores are written to ``out`` (default: the run folder).
         """
-        prep = self.preparation()
-        kept = [n for _, n in self.kept()]
-        wide = prep.transform(applicants.drop(LABEL) if LABEL in applicants.columns else applicants, keep=kept)
-        rows = wide.select(KEY, F.array(*[F.col(f"f{i}") for i in range(len(kept))]).alias("x"))
-        scored = clf.logistic_scores(self.logistic_model(), rows).select(KEY, "probability", "prediction")
+        scored = clf.logistic_scores(self.logistic_model(), self.prepared(applicants)).select(KEY, "probability", "prediction")
         target = out or self.path("scores")
         scored.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

@@ -6,20 +6,19 @@ aggregate of every key in its state store and records progress in the
 checkpoint folder, so a stopped job restarts from its last committed batch
 with no row lost or counted twice.
 
-Every micro-batch emits the keys it changed (update mode).  ``foreachBatch``
-writes them to ``<out>/changes/batch=<id>`` with ``overwrite``, so a batch
-replayed after a failure rewrites the same folder.  The current table is
-the newest row per key over all change folders.
+Every micro-batch emits the keys it changed (update mode), and ``foreachBatch``
+merges them into the written current table.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from riskframe.functions.expressions import flag_above, nan_to_null
 from riskframe.plans.features import (
@@ -40,37 +39,51 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return conform(reader.parquet(folder), SCHEMAS[table])
 
 
-def start_aggregation(
-    rows: DataFrame,
-    keys: list[str],
-    aggs: list[Column],
-    out: str,
-    checkpoint: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run ``rows.groupBy(keys).agg(aggs)`` as a stream writing changed keys per batch."""
-    changes = os.path.join(out, "changes")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
-
-    writer = (
-        rows.groupBy(*keys).agg(*aggs).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+class CurrentTable:
+    """The newest row of every key, written again after each batch.
 
+    Two folders take turns.  Each has a note of the batch it was written by, and
+    the note follows the rows, so while one folder is being rewritten the other
+    one counts.  A batch that is replayed starts from the table before it.
+    Reading costs the same after any number of batches.
+    """
 
-def current(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key over all written change batches."""
-    changes = spark.read.parquet(os.path.join(out, "changes"))
-    cols = [c for c in changes.columns if c not in keys and c != "batch"]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.col("batch")).alias("row")
-    )
-    return latest.select(*keys, *[F.col(f"row.{c}").alias(c) for c in cols])
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark, self.root, self.keys = spark, root, keys
+
+    def _path(self, part: str, turn: int) -> str:
+        return os.path.join(self.root, part, f"turn={turn}")
+
+    def _latest(self, before: float = math.inf) -> int | None:
+        """The folder that holds the newest finished batch below ``before``."""
+        batches = {}
+        for turn in (0, 1):
+            try:
+                note = self.spark.read.schema("batch long").json(self._path("finished", turn)).first()
+            except AnalysisException:
+                continue
+            if note and note["batch"] < before:
+                batches[turn] = note["batch"]
+        return max(batches, key=batches.get, default=None)
+
+    def read(self, part: str = "rows") -> DataFrame | None:
+        """The table after the last finished batch, or None before the first."""
+        turn = self._latest()
+        return None if turn is None else self.spark.read.parquet(self._path(part, turn))
+
+    def merge(self, changed: DataFrame, batch: int, derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Replace the rows of all keys in ``changed``; ``derive`` makes a second table from the whole."""
+        last = self._latest(before=batch)
+        turn = 0 if last is None else 1 - last
+        rows = changed.withColumn("_new", F.lit(1))
+        if last is not None:
+            rows = rows.unionByName(self.spark.read.parquet(self._path("rows", last)).withColumn("_new", F.lit(0)))
+        values = [c for c in changed.columns if c not in self.keys]
+        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("row")).select(*self.keys, "row.*")
+        newest.write.mode("overwrite").parquet(self._path("rows", turn))
+        if derive:
+            derive(self.spark.read.parquet(self._path("rows", turn))).write.mode("overwrite").parquet(self._path("derived", turn))
+        self.spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("overwrite").json(self._path("finished", turn))
 
 
 # ------------------------------------------------------------------ feature streams
@@ -127,27 +140,41 @@ def credit_card_features_from(state: DataFrame) -> DataFrame:
 
 
 class FeatureStream:
-    """One streaming feature job: source folder, output folder and checkpoint."""
+    """One streaming feature job: source folder, output folder and checkpoint.
+
+    ``finish`` turns each changed aggregate into a row of the current table;
+    ``derive``, where given, makes the published table from all of these rows.
+    """
 
     def __init__(self, spark: SparkSession, table: str, keys: list[str],
                  prepare: Callable[[DataFrame], DataFrame], aggs: list[Column],
                  finish: Callable[[DataFrame], DataFrame], out: str,
-                 checkpoint: str | None = None):
+                 derive: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.table, self.keys = spark, table, keys
-        self.prepare, self.aggs, self.finish = prepare, aggs, finish
-        self.out = out
-        self.checkpoint = checkpoint or os.path.join(out, "checkpoint")
+        self.prepare, self.aggs, self.finish, self.derive = prepare, aggs, finish, derive
+        self.current = CurrentTable(spark, os.path.join(out, "current"), keys)
+        self.checkpoint = os.path.join(out, "checkpoint")
+
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        return self.prepare(rows).groupBy(*self.keys).agg(*self.aggs)
 
     def drain(self, source: str, files_per_batch: int | None = None) -> None:
         """Process every file now in ``source`` and stop; a later call resumes from there."""
-        rows = self.prepare(read_stream(self.spark, source, self.table, files_per_batch))
-        q = start_aggregation(rows, self.keys, self.aggs, self.out, self.checkpoint)
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        query = (
+            self._changes(read_stream(self.spark, source, self.table, files_per_batch))
+            .writeStream.outputMode("update").option("checkpointLocation", self.checkpoint).trigger(availableNow=True)
+            .foreachBatch(lambda changed, batch: self.current.merge(self.finish(changed), batch, self.derive))
+            .start()
+        )
+        query.awaitTermination()
 
     def table_now(self) -> DataFrame:
-        return self.finish(current(self.spark, self.out, self.keys))
+        """The written table; an empty one before the first batch."""
+        rows = self.current.read("derived" if self.derive else "rows")
+        if rows is not None:
+            return rows
+        none = self.finish(self._changes(self.spark.createDataFrame([], SCHEMAS[self.table])))
+        return self.derive(none) if self.derive else none
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -170,18 +197,17 @@ def credit_card_features_stream(spark: SparkSession, out: str) -> FeatureStream:
                          credit_card_stream_aggregates(), credit_card_features_from, out)
 
 
-def loan_status_counts_stream(spark: SparkSession, out: str) -> FeatureStream:
-    """Per (loan, status): its rows and its months with a reported MONTHS_BALANCE.
+def bureau_status_profile_stream(spark: SparkSession, out: str, bureau: DataFrame) -> FeatureStream:
+    """Counters per (loan, status), and the profile of every applicant of ``bureau`` made from them.
 
     Status values need not be known in advance: each (loan, status) pair is
-    its own key in the state store.  The per-applicant profile is derived
-    from these counters by :func:`bureau_status_profile_from_counts`.
+    its own key in the state store.
     """
     return FeatureStream(
         spark, "bureau_balance", ["SK_ID_BUREAU", "STATUS"],
         lambda df: df.where(F.col("SK_ID_BUREAU").isNotNull()),
         [F.count(F.lit(1)).alias("rows"), F.count("MONTHS_BALANCE").alias("months")],
-        lambda df: df, out,
+        lambda df: df, out, lambda counts: bureau_status_profile_from_counts(counts, bureau),
     )
 
 

@@ -1,13 +1,16 @@
 """History rollups against plain SQL run by DuckDB, and against brute force for the map features."""
 
 import math
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
 from riskframe import jobs
+from riskframe.plans import features as fe
 from riskframe.plans import reference_sql
+from riskframe.sources.tables import read_table
 from conftest import duck, frames_equal
 
 SQL_CHECKED = [
@@ -131,3 +134,43 @@ def test_payment_terms_laws(spark, odd):
     assert len(t) == spark.read.parquet(f"{odd}/installments_payments.parquet").count()
     assert ((t.DAYS_PAST_DUE == 0) | (t.DAYS_BEFORE_DUE == 0)).all()
     assert (t.DAYS_PAST_DUE >= 0).all() and (t.DAYS_BEFORE_DUE >= 0).all()
+
+
+def test_previous_applications_against_plain_sums(spark, odd):
+    plain = defaultdict(lambda: defaultdict(lambda: [0, 0.0]))
+    total = Counter()
+    rows = spark.read.parquet(os.path.join(odd, "previous_application.parquet")).where("SK_ID_CURR IS NOT NULL").collect()
+    for r in rows:
+        total[r.SK_ID_CURR] += 1
+        if r.NAME_YIELD_GROUP is not None:
+            cell = plain[r.SK_ID_CURR][r.NAME_YIELD_GROUP]
+            cell[0] += 1
+            cell[1] += r.AMT_CREDIT if r.AMT_CREDIT is not None and r.AMT_CREDIT == r.AMT_CREDIT else 0
+    got = jobs.previous_application_features(spark, odd).collect()
+    assert {r.SK_ID_CURR: r.PREVIOUS_APPLICATION_CNT for r in got} == total
+    for r in got:
+        want = plain[r.SK_ID_CURR]
+        assert r.PREVIOUS_YIELD_COUNTS == {k: n for k, (n, _) in want.items()}
+        assert r.PREVIOUS_YIELD_AMT_CREDIT == pytest.approx({k: s for k, (_, s) in want.items()})
+        assert set(r.PREVIOUS_STATUS_COUNTS) == set(r.PREVIOUS_STATUS_AMT_APPLICATION)
+
+
+def test_windowed_features_equal_those_of_the_window_alone(spark, odd):
+    payments = read_table(spark, odd, "installments_payments")
+    got = jobs.installment_features_windowed(spark, odd)
+    for months in (3, 24):
+        alone = fe.installment_features(payments.where(f"DAYS_INSTALMENT BETWEEN {-30 * months} AND 0"))
+        frames_equal(got.where(f"MONTHS = {months}").drop("MONTHS").toPandas(), alone.toPandas(), "SK_ID_CURR")
+
+
+def test_status_transitions_against_plain_pairs(spark, odd):
+    months = defaultdict(set)
+    for r in spark.read.parquet(os.path.join(odd, "bureau_balance.parquet")).dropna().collect():
+        months[r.SK_ID_BUREAU, r.MONTHS_BALANCE].add(r.STATUS)
+    want = Counter((a, b) for (loan, m), here in months.items() for a in here for b in months.get((loan, m + 1), ()))
+    got = jobs.loan_status_transitions(spark, odd).collect()
+    assert {(r.from_status, r.to_status): r.transitions for r in got} == want
+    shares = defaultdict(float)
+    for r in got:
+        shares[r.from_status] += r.share
+    assert all(s == pytest.approx(1) for s in shares.values())

@@ -169,7 +169,7 @@ def test_nearest_neighbours_match_brute_force(spark):
 def test_classifiers_separate_what_is_separable(spark, model):
     rng = np.random.default_rng(4)
     rows = [(i, i % 2, [float(rng.normal() + 6 * (i % 2)), float(rng.normal())]) for i in range(200)]
-    pred = model(_vectors(spark, rows[:120]), _vectors(spark, rows[120:])).toPandas()
+    pred = clf.predict(model(_vectors(spark, rows[:120])), _vectors(spark, rows[120:])).toPandas()
     assert len(pred) == 80 and (pred.TARGET == pred.prediction).mean() > 0.97
 
 

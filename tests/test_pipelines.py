@@ -13,7 +13,7 @@ from riskframe import jobs
 from riskframe.plans.refresh import InstallmentFeatureStore
 from riskframe.session import scratch_path
 from riskframe.sources.ingest import ingest_credit_history, quarantine_tables, read_csv_table, typed_tables
-from riskframe.sources.tables import SCHEMAS, table_path
+from riskframe.sources.tables import SCHEMAS, read_table, table_path
 from riskframe.streaming import features as streams
 from conftest import frames_equal
 
@@ -131,3 +131,33 @@ def test_streams_survive_restart(spark, odd, table, make, batch):
     job.drain(landing, files_per_batch=1)
     job.drain(landing, files_per_batch=1)  # nothing new: no row counted twice
     frames_equal(job.table_now().toPandas(), batch(spark, odd).toPandas(), "SK_ID_CURR", rtol=1e-9)
+
+
+def test_status_profile_stream_survives_restart(spark, odd):
+    raw = spark.read.parquet(table_path(odd, "bureau_balance"))
+    landing, out = scratch_path(spark, "landing"), scratch_path(spark, "stream-out")
+    bureau = read_table(spark, odd, "bureau")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(landing)
+    assert streams.bureau_status_profile_stream(spark, out, bureau).table_now().count() == 0
+    streams.bureau_status_profile_stream(spark, out, bureau).drain(landing)
+    second.write.mode("append").parquet(landing)
+    restarted = streams.bureau_status_profile_stream(spark, out, bureau)
+    restarted.drain(landing)
+    flat = lambda df: df.selectExpr("SK_ID_CURR", "explode(STATUS_SHARES) AS (status, share)").toPandas()
+    frames_equal(flat(restarted.table_now()), flat(jobs.bureau_status_profile(spark, odd)), ["SK_ID_CURR", "status"])
+
+
+def test_current_table_ignores_an_unfinished_batch(spark):
+    table = streams.CurrentTable(spark, scratch_path(spark, "current"), ["k"])
+    rows = lambda *r: spark.createDataFrame(r, "k string, v int")
+    seen = lambda: {(r.k, r.v) for r in table.read().collect()}
+    table.merge(rows(("a", 1), (None, 1)), 0)
+    table.merge(rows(("b", 2), (None, 2)), 1)
+    assert seen() == {("a", 1), ("b", 2), (None, 2)}
+    # A batch that stopped after its rows, before its note: the table before it counts, and a replay repairs it.
+    rows(("lost", 0)).write.mode("overwrite").parquet(table._path("rows", 0))
+    assert seen() == {("a", 1), ("b", 2), (None, 2)}
+    for _ in range(2):
+        table.merge(rows(("a", 3)), 2)
+        assert seen() == {("a", 3), ("b", 2), (None, 2)}

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.classifiers import NeighbourSearch
+from riskframe.operators.metrics import cutoff_table
 from riskframe.plans.training import MODEL_NAMES, TrainingRun, input_fingerprint, source_paths
 from riskframe.session import scratch_path
 
@@ -101,3 +102,21 @@ def test_selection_that_keeps_nothing_is_an_error(spark, sf01, run_dir):
     run.preparation = done.preparation
     with pytest.raises(ValueError, match="no feature"):
         run.lasso()
+
+
+def test_stored_models_repeat_their_test_predictions(spark, sf01, run_dir):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    scores = run.score_all_models(run.applicants(), scratch_path(spark, "all-scores-test"))
+    assert scores.count() == 6 * run.applicants().count()
+    for name, rows in run.predictions().items():
+        again = rows.join(scores.where(F.col("Model") == name).withColumnRenamed("prediction", "again"), "SK_ID_CURR")
+        assert again.count() == rows.count() and again.where("prediction != again").count() == 0, name
+
+
+def test_cutoff_table_agrees_with_the_confusion_matrix(spark, sf01, run_dir):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    table = cutoff_table(run.logistic_regression()).toPandas().set_index("cutoff_pct").sort_index()
+    assert list(table.index) == list(range(101)) and table.flagged[0] == run.test_rows().count()
+    cells = run.confusion().where("Model = 'Logistic Regression' AND predicted = 1").toPandas().set_index("actual").rows
+    assert (table.true_positives[65], table.false_positives[65]) == (cells[1], cells[0])
+    assert (table[["flagged", "true_positives", "false_positives"]].diff().dropna() <= 0).all(axis=None)
