@@ -93,6 +93,38 @@ def installment_features(installments: DataFrame, by: tuple[str, ...] = ()) -> D
     )
 
 
+def installment_partials(installments: DataFrame) -> DataFrame:
+    """Counts, sums, maxima and squared deviations per (applicant, instalment version), which can be merged later."""
+    each = {c: F.col(c) for c in INSTALLMENT_SPEC}
+    return installment_rows(installments).where(F.col(KEY).isNotNull()).groupBy(KEY, "NUM_INSTALMENT_VERSION").agg(
+        *[F.count(x).alias(f"{c}_N") for c, x in each.items()],
+        *[F.sum(x).alias(f"{c}_SUM") for c, x in each.items()],
+        *[F.max(x).alias(f"{c}_MAX") for c, x in each.items()],
+        *[(F.var_pop(x) * F.count(x)).alias(f"{c}_M2") for c, x in each.items()],
+    )
+
+
+def merge_installment_partials(partials: DataFrame) -> DataFrame:
+    """The thirteen features from any number of partial rows per applicant."""
+    everything = Window.partitionBy(KEY)
+    per = lambda total, n: F.when(n > 0, total / n)
+    moved = partials.withColumns({
+        f"{c}_M2": F.col(f"{c}_M2") + F.col(f"{c}_N") * F.pow(
+            per(F.col(f"{c}_SUM"), F.col(f"{c}_N")) - per(F.sum(f"{c}_SUM").over(everything), F.sum(f"{c}_N").over(everything)), F.lit(2.0))
+        for c, fns in INSTALLMENT_SPEC.items() if "VAR" in fns
+    })
+    merged = {
+        "MAX": lambda c: nan_to_null(F.max(f"{c}_MAX")),
+        "MEAN": lambda c: nan_to_null(per(F.sum(f"{c}_SUM"), F.sum(f"{c}_N"))),
+        "SUM": lambda c: F.coalesce(F.sum(f"{c}_SUM"), F.lit(0.0)),
+        "VAR": lambda c: nan_to_null(per(F.sum(f"{c}_M2"), F.sum(f"{c}_N") - 1)),
+    }
+    return moved.groupBy(KEY).agg(
+        F.count_distinct("NUM_INSTALMENT_VERSION").alias("INSTALLMENT_NUM_INSTALMENT_VERSION_NUNIQUE"),
+        *[merged[fn](c).alias(f"INSTALLMENT_{c}_{fn}") for c, fns in INSTALLMENT_SPEC.items() for fn in fns],
+    )
+
+
 def installment_features_windowed(installments: DataFrame, months: tuple[int, ...] = (3, 6, 12, 24)) -> DataFrame:
     """The thirteen features over the instalments due in the last N months of 30 days, for each N.
 

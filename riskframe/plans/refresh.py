@@ -3,18 +3,18 @@
 Applicants are spread over a fixed number of hash buckets.  Layout under the
 store folder:
 
-* ``payments/batch=<id>/bucket=<b>``: the payment rows of each applied batch;
+* ``partials/batch=<id>/bucket=<b>``: mergeable sums of each applied batch, per applicant and version;
 * ``features/v=<n>/bucket=<b>``: the rows of bucket ``b`` as written by version ``n``;
 * ``manifest/<n>``: which version holds each bucket after version ``n``;
 * ``applied/<n>``: the batch that version ``n`` applied.
 
-Applying a batch overwrites its own payments folder, recomputes the features
-of just the applicants it touches (over all their stored payments, reading
-only the buckets they live in), carries the untouched rows of those buckets
+Applying a batch overwrites its own partials folder, recomputes the features
+of just the applicants it touches (from the stored sums of all batches, never
+from old payments, reading only the buckets they live in), carries the untouched rows of those buckets
 over by an anti join, and writes only the touched buckets as a new version.
 The batch's record is written last, so a merge that stops midway leaves the
 previous table in force, and reapplying a batch produces the same rows.
-The work per batch is bounded by the buckets it touches, not by the table.
+The work per batch is bounded by the buckets it touches.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from riskframe.plans.features import INSTALLMENT_COLUMNS, KEY, installment_features
+from riskframe.plans.features import INSTALLMENT_COLUMNS, KEY, installment_features, installment_partials, merge_installment_partials
 from riskframe.sources.tables import INSTALLMENTS_PAYMENTS, conform
 
 DEFAULT_BUCKETS = 64
@@ -79,8 +79,8 @@ class InstallmentFeatureStore:
         """Upsert the features of every applicant that ``payments`` touches."""
         latest, holders = self._manifest()
         version = latest + 1
-        folder = os.path.join(self.root, "payments", f"batch={batch_id}")
-        rows = conform(payments, INSTALLMENTS_PAYMENTS).where(F.col(KEY).isNotNull())
+        folder = os.path.join(self.root, "partials", f"batch={batch_id}")
+        rows = installment_partials(conform(payments, INSTALLMENTS_PAYMENTS))
         rows.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
         touched_keys = self.spark.read.parquet(folder).select(KEY, "bucket").distinct()
@@ -88,13 +88,13 @@ class InstallmentFeatureStore:
         if touched:
             # Batches whose merge never finished are not part of the history.
             known = {r["batch"] for r in self._read_json("applied")} | {batch_id}
-            payments_dir = os.path.join(self.root, "payments")
+            partials = os.path.join(self.root, "partials")
             history = (
-                self.spark.read.option("basePath", payments_dir)
-                .parquet(*[os.path.join(payments_dir, f"batch={b}") for b in sorted(known)])
+                self.spark.read.option("basePath", partials)
+                .parquet(*[os.path.join(partials, f"batch={b}") for b in sorted(known)])
                 .where(F.col("bucket").isin(touched))
             )
-            fresh = installment_features(
+            fresh = merge_installment_partials(
                 history.join(touched_keys.select(KEY), KEY, "left_semi").drop("batch", "bucket")
             ).select(*INSTALLMENT_COLUMNS)
             kept = self._features(holders, touched).join(touched_keys.select(KEY), KEY, "left_anti")
