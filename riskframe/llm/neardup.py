@@ -145,16 +145,23 @@ def signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
 
 
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (u, v), u < v, of texts that share a band.
+    """Pairs (u, v), u < v, of texts that share a band; takes (id, times, bands), times counting equal texts.
 
-    In each bucket every text is paired with two leaders, drawn anew for each
-    band.  That covers all pairs of up to three texts, and larger groups hang
-    together through the leaders of ten bands, without forming all their pairs.
+    In each bucket every text is paired with three leaders: the most and the
+    least central text and a drawn one.  A text is central if many rows share its
+    buckets, and among equals the one with most copies.  An original is, so its edited copies meet it although they may be
+    unlike each other; texts at a group's edge meet all others.  Pairs grow with
+    the number of texts, not with its square.
     """
-    members = distinct.where("id IS NOT NULL").select("id", F.posexplode("bands").alias("band", "hash"))
-    drawn = F.struct(F.xxhash64("band", "id").alias("order"), "id")
-    leaders = members.groupBy("band", "hash").agg(F.min(drawn)["id"].alias("low"), F.max(drawn)["id"].alias("high")).where("low != high")
-    pairs = members.join(leaders, ["band", "hash"]).select("id", F.explode(F.array("low", "high")).alias("leader")).where("id != leader")
+    members = distinct.where("id IS NOT NULL").select("id", "times", F.posexplode("bands").alias("band", "hash"))
+    sizes = members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("texts"), F.sum("times").alias("rows")).where("texts > 1")
+    members = materialize(members.join(sizes, ["band", "hash"]).select("id", "times", "band", "hash", "rows"), "bucket-members")
+    central = members.groupBy("id").agg(F.sum("rows").alias("company"), F.max("times").alias("copies"))
+    rank, drawn = F.struct("company", "copies", F.xxhash64("id").alias("tie"), "id"), F.struct(F.xxhash64("band", "id").alias("order"), "id")
+    leaders = members.join(central, "id").groupBy("band", "hash").agg(
+        F.array_distinct(F.array(F.max(rank)["id"], F.min(rank)["id"], F.min(drawn)["id"])).alias("leaders")
+    )
+    pairs = members.join(leaders, ["band", "hash"]).select("id", F.explode("leaders").alias("leader")).where("id != leader")
     return pairs.select(F.least("id", "leader").alias("u"), F.greatest("id", "leader").alias("v")).distinct()
 
 
@@ -216,7 +223,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     idf = spark.sparkContext.broadcast(inverse_frequencies(texts.select("text")))  # COUNTERS numbers at any size
     signed = materialize(signatures(texts, idf), "signatures")
-    distinct = materialize(signed.groupBy("a", "b").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
+    distinct = materialize(signed.groupBy("a", "b").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("times"), F.first("bands").alias("bands")), "distinct-texts")
 
     pairs = materialize(candidate_pairs(distinct), "pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()

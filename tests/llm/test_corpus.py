@@ -92,6 +92,18 @@ def test_near_duplicate_classes_match_all_pairs(copies):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(got.values()))
 
 
+def test_edited_copies_that_are_unlike_each_other_meet_through_their_original(docs):
+    rng = random.Random(8)
+    original = prose(rng, 400).split()
+    rows = [(i, " ".join(original)) for i in range(3)]
+    for i in range(3, 83):
+        words = list(original)
+        for at in rng.sample(range(5, 395, 6), 3):
+            words[at] = f"edit{i}"
+        rows.append((i, " ".join(words)))
+    assert {r.class_id for r in neardup.near_duplicate_classes(docs(rows)).collect()} == {0}
+
+
 def test_no_documents_have_no_classes(docs):
     assert neardup.near_duplicate_classes(docs([])).count() == 0
 
