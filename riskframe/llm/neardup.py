@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.tables import merged_array
+from riskframe.llm.tables import may_be_in, merged_array
 from riskframe.llm.textarrays import WordHasher, mix, ngram_hashes, text_slices, within
 from riskframe.session import materialize, ship_with_tasks
 
@@ -227,7 +227,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     pairs = materialize(candidate_pairs(distinct), "pairs")
     wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    needed = materialize(texts.join(wanted, "id", "left_semi"), "pair-texts")
+    key = F.xxhash64("id")
+    needed = materialize(texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi"), "pair-texts")
     side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
     similar = weighted_similarity(pairs.join(side("u"), "u").join(side("v"), "v"), idf).where(F.col("similarity") >= MIN_SIMILARITY)
     roots = connected(similar)
