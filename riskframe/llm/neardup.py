@@ -145,23 +145,26 @@ def signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
 
 
 def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (u, v), u < v, of texts that share a band; takes (id, times, bands), times counting equal texts.
+    """Pairs (id, leader, company) of texts that share a band; takes (id, times, bands), times counting equal texts.
 
     In each bucket every text is paired with three leaders: the most and the
     least central text and a drawn one.  A text is central if many rows share its
-    buckets, and among equals the one with most copies.  An original is, so its edited copies meet it although they may be
-    unlike each other; texts at a group's edge meet all others.  Pairs grow with
-    the number of texts, not with its square.
+    buckets (its company), and among equals the one with most copies.  An original is, so its edited
+    copies meet it although they may be unlike each other; texts at a group's edge meet all others.
+    Pairs grow with the number of texts, not with its square.
     """
     members = distinct.where("id IS NOT NULL").select("id", "times", F.posexplode("bands").alias("band", "hash"))
     sizes = members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("texts"), F.sum("times").alias("rows")).where("texts > 1")
     members = materialize(members.join(sizes, ["band", "hash"]).select("id", "times", "band", "hash", "rows"), "bucket-members")
     central = members.groupBy("id").agg(F.sum("rows").alias("company"), F.max("times").alias("copies"))
-    rank, drawn = F.struct("company", "copies", F.xxhash64("id").alias("tie"), "id"), F.struct(F.xxhash64("band", "id").alias("order"), "id")
-    leaders = members.join(central, "id").groupBy("band", "hash").agg(
-        F.array_distinct(F.array(F.max(rank)["id"], F.min(rank)["id"], F.min(drawn)["id"])).alias("leaders")
-    )
-    pairs = members.join(leaders, ["band", "hash"]).select("id", F.explode("leaders").alias("leader")).where("id != leader")
+    rank = F.struct("company", "copies", F.xxhash64("id").alias("tie"), "id")
+    drawn = F.struct(F.xxhash64("band", "id").alias("order"), "company", "id")
+    found = [F.struct(x["company"].alias("company"), x["id"].alias("leader")) for x in (F.max(rank), F.min(rank), F.min(drawn))]
+    leaders = members.join(central, "id").groupBy("band", "hash").agg(F.array_distinct(F.array(*found)).alias("leaders"))
+    return members.join(leaders, ["band", "hash"]).select("id", F.inline("leaders")).where("id != leader").select("id", "leader", "company").distinct()
+
+
+def _unordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("id", "leader").alias("u"), F.greatest("id", "leader").alias("v")).distinct()
 
 
@@ -211,6 +214,18 @@ def connected(links: DataFrame) -> DataFrame:
         state = now
 
 
+def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFrame:
+    """The pairs (u, v) whose whole texts, from (id, text), are similar enough."""
+    pairs = materialize(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    key = F.xxhash64("id")
+    needed = materialize(texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi"), "pair-texts")
+    # Texts grow with the corpus, so they are never broadcast.
+    side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")).hint("merge")
+    compared = weighted_similarity(pairs.join(side("u"), "u").join(side("v"), "v"), idf)
+    return compared.where(F.col("similarity") >= MIN_SIMILARITY).select("u", "v")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and class_id, the smallest id among its near-duplicates.
 
@@ -218,6 +233,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     least 0.8, directly or through others.  Null texts are empty ones; texts
     without words have equal texts as their only duplicates.  Rows that share an
     id share a class; a row without an id joins the class of its equal texts, or has none.
+
+    Each text is first compared with its most central candidate.  That links most
+    groups, and of the other pairs only those between different classes are compared.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -225,20 +243,30 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = materialize(signatures(texts, idf), "signatures")
     distinct = materialize(signed.groupBy("a", "b").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("times"), F.first("bands").alias("bands")), "distinct-texts")
 
-    pairs = materialize(candidate_pairs(distinct), "pairs")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-    key = F.xxhash64("id")
-    needed = materialize(texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi"), "pair-texts")
-    side = lambda c: needed.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}"))
-    similar = weighted_similarity(pairs.join(side("u"), "u").join(side("v"), "v"), idf).where(F.col("similarity") >= MIN_SIMILARITY)
-    roots = connected(similar)
+    pairs = materialize(candidate_pairs(distinct), "candidates")
+    central = materialize(_unordered(pairs.groupBy("id").agg(F.max(F.struct("company", "leader"))["leader"].alias("leader"))), "central-pairs")
+    roots = connected(similar_pairs(central, texts, idf))
+
+    rest = _unordered(pairs).join(central, ["u", "v"], "left_anti")
+    for end in ("u", "v"):
+        rest = rest.join(roots.select(F.col("id").alias(end), F.col("root").alias(f"root_{end}")), end, "left")
+    apart = rest.where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v")
+    links = roots.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v"))
+    roots = connected(links.union(similar_pairs(apart, texts, idf)))
 
     classes = distinct.join(roots, "id", "left").select("a", "b", F.coalesce("root", "id").alias("class_id"))
     return signed.join(classes, ["a", "b"]).select(F.col("id").alias(id_col), "class_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class stays, the one with the smallest id; its columns stay as they were."""
-    classes = near_duplicate_classes(docs, id_col, text_col)
+    """One row of each class stays, the one with the smallest id; its columns stay as they were.
+
+    Only rows whose id goes or occurs more than once are sent to a join; the others stay where they are.
+    """
+    classes = materialize(near_duplicate_classes(docs, id_col, text_col), "classes")
     others = classes.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(others, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    repeated = classes.groupBy(id_col).count().where("count > 1").select(id_col)
+    key = F.xxhash64(id_col)
+    open_rows = may_be_in(others.union(repeated).select(key))(key)
+    checked = docs.where(open_rows).join(others, id_col, "left_anti").dropDuplicates([id_col, text_col])
+    return docs.where(~open_rows).unionByName(checked)
