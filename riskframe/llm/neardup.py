@@ -1,13 +1,13 @@
 """Near-duplicate documents by improved consistent weighted sampling.
 
 A text is a weighted set of five-word shingles: occurrences times inverse
-document frequency, so boilerplate counts little.  Consistent weighted sampling
+document frequency, so boilerplate counts less.  Consistent weighted sampling
 draws shingles such that two texts draw the same one with a probability equal to
 their weighted Jaccard similarity.  Texts that agree in all draws of a band
 become candidates, the exact similarity decides, and linked texts form a class.
 
-Document frequencies come from a count sketch of fixed size over all texts: its
-error is a fixed share of the corpus at any size, and boilerplate stands out of it.
+Document frequencies come from a count sketch of fixed size over all distinct texts:
+its error is a fixed share of the corpus at any size, and boilerplate stands out of it.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ MIN_SIMILARITY = 0.8
 BANDS, DRAWS = 10, 3
 
 COUNTERS = 1 << 20
+# A rare shingle weighs at most this many times one that every text has.  Weights without a bound grow with
+# the corpus, and the few words edited in a copy would come to outweigh all that it shares with its large group.
+MAX_WEIGHT_RATIO = 2
 _ID_BITS = np.uint64(40)
 _ID_MASK = np.uint64((1 << 40) - 1)
 
@@ -63,8 +66,19 @@ def _counter(ids: np.ndarray) -> np.ndarray:
     return (mix(ids) & np.uint64(COUNTERS - 1)).astype(np.int64)
 
 
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """Every text of a one-column DataFrame once; only texts that occur more than once are sent anywhere."""
+    hashed = texts.select(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), "text")
+    repeated = materialize(hashed.groupBy("a", "b").count().where("count > 1").select("a"), "repeated-texts")
+    open_rows = may_be_in(repeated)(F.col("a"))
+    return hashed.where(~open_rows).union(hashed.where(open_rows).dropDuplicates(["a", "b"])).select("text")
+
+
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Logarithmic inverse document frequency per counter, from every text of a one-column DataFrame."""
+    """Logarithmic inverse document frequency per counter, from every distinct text of a one-column DataFrame.
+
+    It depends on the share of texts that have a shingle, not on their number.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         shingles, counts = Shingles(), np.zeros(COUNTERS + 64, np.int64)
@@ -74,13 +88,13 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
                 counts += np.bincount(_counter(shingles.of(data, offsets)[1]), minlength=len(counts))
         return counts
 
-    merged = merged_array(texts, count, np.add)
+    merged = merged_array(distinct_texts(texts), count, np.add)
     if merged is None:
         return np.ones(COUNTERS, np.float32)
     counts, n = merged[:COUNTERS], merged[-1]
     # What every counter gets from the many rare shingles is background.
     frequency = np.maximum(counts - np.median(counts), 0)
-    return np.log(2 + n / (1 + frequency)).astype(np.float32)
+    return np.minimum(np.log(2 + n / (1 + frequency)), MAX_WEIGHT_RATIO * np.log(3)).astype(np.float32)
 
 
 class Sampler:

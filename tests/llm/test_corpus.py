@@ -104,6 +104,23 @@ def test_edited_copies_that_are_unlike_each_other_meet_through_their_original(do
     assert {r.class_id for r in neardup.near_duplicate_classes(docs(rows)).collect()} == {0}
 
 
+def test_an_edited_copy_joins_a_group_that_holds_a_third_of_a_large_corpus(spark, docs):
+    rng = random.Random(9)
+    original = prose(rng, 400).split()
+    edits = []
+    for i in range(2000):
+        words = list(original)
+        for at in (50, 200, 350):
+            words[at] = f"edit{i}"
+        edits.append(" ".join(words))
+    others = [prose(rng, 12) for _ in range(4000)]
+    for group in (edits, edits[:1] + [" ".join(original)] * 1999):  # near copies, and exact ones
+        texts = docs(list(enumerate([" ".join(original), *group, *others]))).select("text")
+        idf = spark.sparkContext.broadcast(neardup.inverse_frequencies(texts))
+        pair = spark.createDataFrame([(0, 1, " ".join(original), edits[0])], "u long, v long, text_u string, text_v string")
+        assert neardup.weighted_similarity(pair, idf).first().similarity >= neardup.MIN_SIMILARITY
+
+
 def test_no_documents_have_no_classes(docs):
     assert neardup.near_duplicate_classes(docs([])).count() == 0
 
