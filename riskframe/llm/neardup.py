@@ -5,6 +5,7 @@ document frequency, so boilerplate counts less.  Consistent weighted sampling
 draws shingles such that two texts draw the same one with a probability equal to
 their weighted Jaccard similarity.  Texts that agree in all draws of a band
 become candidates, the exact similarity decides, and linked texts form a class.
+Candidates of one class need no comparison; all others get one.
 
 Document frequencies come from a count sketch of fixed size over all distinct texts:
 its error is a fixed share of the corpus at any size, and boilerplate stands out of it.
@@ -29,6 +30,9 @@ MIN_SIMILARITY = 0.8
 # Texts at the threshold agree in some band of three draws with a probability above 99.9 %.
 BANDS, DRAWS = 10, 3
 
+# Texts of a bucket are compared in blocks of about this many.
+BLOCK_TEXTS = 128
+
 COUNTERS = 1 << 20
 # A rare shingle weighs at most this many times one that every text has.  Weights without a bound grow with
 # the corpus, and the few words edited in a copy would come to outweigh all that it shares with its large group.
@@ -158,14 +162,13 @@ def signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
     return source.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, a long, b long, bands array<long>")
 
 
-def candidate_pairs(distinct: DataFrame) -> DataFrame:
-    """Pairs (id, leader, company) of texts that share a band; takes (id, times, bands), times counting equal texts.
+def bucket_members(distinct: DataFrame) -> DataFrame:
+    """(id, band, hash, leaders) for each text that shares a band; takes (id, times, bands), times counting equal texts.
 
-    In each bucket every text is paired with three leaders: the most and the
-    least central text and a drawn one.  A text is central if many rows share its
+    The leaders (company, leader) of a bucket are its most and its least central
+    text and a drawn one.  A text is central if many rows share its
     buckets (its company), and among equals the one with most copies.  An original is, so its edited
     copies meet it although they may be unlike each other; texts at a group's edge meet all others.
-    Pairs grow with the number of texts, not with its square.
     """
     members = distinct.where("id IS NOT NULL").select("id", "times", F.posexplode("bands").alias("band", "hash"))
     sizes = members.groupBy("band", "hash").agg(F.count(F.lit(1)).alias("texts"), F.sum("times").alias("rows")).where("texts > 1")
@@ -175,7 +178,12 @@ def candidate_pairs(distinct: DataFrame) -> DataFrame:
     drawn = F.struct(F.xxhash64("band", "id").alias("order"), "company", "id")
     found = [F.struct(x["company"].alias("company"), x["id"].alias("leader")) for x in (F.max(rank), F.min(rank), F.min(drawn))]
     leaders = members.join(central, "id").groupBy("band", "hash").agg(F.array_distinct(F.array(*found)).alias("leaders"))
-    return members.join(leaders, ["band", "hash"]).select("id", F.inline("leaders")).where("id != leader").select("id", "leader", "company").distinct()
+    return members.join(leaders, ["band", "hash"]).select("id", "band", "hash", "leaders")
+
+
+def leader_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (id, leader, company) of texts and the leaders of their buckets; they grow with the number of texts, not with its square."""
+    return members.select("id", F.inline("leaders")).where("id != leader").select("id", "leader", "company").distinct()
 
 
 def _unordered(pairs: DataFrame) -> DataFrame:
@@ -240,6 +248,61 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFra
     return compared.where(F.col("similarity") >= MIN_SIMILARITY).select("u", "v")
 
 
+def links_between_classes(members: DataFrame, roots: DataFrame, texts: DataFrame, idf: Broadcast) -> DataFrame:
+    """Pairs (u, v) of similar texts that share a bucket but no class, when all texts were compared with their leaders.
+
+    Takes the buckets whose other texts are of several classes.  A large class
+    of a bucket is dealt into blocks of its own, small ones share blocks, and every two
+    blocks that may hold different classes meet in one group.
+    """
+    bucket = ["band", "hash"]
+    others = members.where(~F.array_contains("leaders.leader", F.col("id"))).select("id", *bucket)
+    others = materialize(others.join(roots, "id", "left").select("id", *bucket, F.coalesce("root", "id").alias("root")), "bucket-others")
+    classes = others.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("n"))
+    large = F.col("n") > BLOCK_TEXTS
+    mixed = classes.groupBy(*bucket).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.when(~large, F.col("n"))).alias("n_small")).where("low < high")
+    blocks = F.ceil(F.when(large, F.col("n")).otherwise(F.col("n_small")) / BLOCK_TEXTS)
+    block = F.struct(large.alias("large"), F.when(large, F.col("root")).otherwise(F.col("low")).alias("owner"), F.pmod(F.xxhash64("id"), blocks).alias("part"))
+    placed = others.join(classes.join(mixed, bucket), [*bucket, "root"]).select("id", "root", *bucket, block.alias("block"))
+    placed = materialize(placed, "open-buckets")
+
+    first = placed.select(*bucket, F.col("block").alias("first")).distinct()
+    meetings = first.join(first.withColumnRenamed("first", "second"), bucket).where(
+        "first <= second AND NOT (first.large AND second.large AND first.owner = second.owner)")
+    meetings = meetings.select(*bucket, F.xxhash64(*bucket, "first", "second").alias("meeting"), F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
+
+    wanted = placed.select("id").distinct()
+    key = F.xxhash64("id")
+    needed = texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi")
+    kind = placed.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        shingles, weight = Shingles(), idf.value
+        (_, data, offsets), = text_slices(group["text"].combine_chunks(), 1 << 62)
+        owners, ids, times = shingles.of(data, offsets)
+        weights = times * weight[_counter(ids)].astype(np.float64)
+        n = group.num_rows
+        total, bounds = np.bincount(owners, weights, n), np.searchsorted(owners, np.arange(n + 1))
+        names, places = np.unique(ids, return_inverse=True)
+        root = group["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+        own, u, v = np.zeros(len(names)), [], []
+        # One text of each pair is outside the largest class.
+        for i in np.flatnonzero(root != np.bincount(root).argmax()):
+            mine = slice(bounds[i], bounds[i + 1])
+            own[places[mine]] = weights[mine]
+            shared = np.bincount(owners, np.minimum(own[places], weights), n)
+            own[places[mine]] = 0
+            like = np.flatnonzero((root != root[i]) & (shared >= MIN_SIMILARITY * np.maximum(total + total[i] - shared, 1e-9)))
+            u += [i] * len(like)
+            v += like.tolist()
+        found = group["id"].combine_chunks()
+        return pa.table({"u": found.take(pa.array(u, pa.int64())), "v": found.take(pa.array(v, pa.int64()))})
+
+    ship_with_tasks()
+    met = placed.join(meetings, [*bucket, "block"]).select("id", "root", "meeting").join(needed.hint("merge"), "id")
+    return met.groupBy("meeting").applyInArrow(compare, f"u {kind}, v {kind}")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and class_id, the smallest id among its near-duplicates.
 
@@ -249,7 +312,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     id share a class; a row without an id joins the class of its equal texts, or has none.
 
     Each text is first compared with its most central candidate.  That links most
-    groups, and of the other pairs only those between different classes are compared.
+    groups, and of the other pairs only those between different classes are compared:
+    first with the other leaders of its buckets, then with all that is left in them.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -257,7 +321,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = materialize(signatures(texts, idf), "signatures")
     distinct = materialize(signed.groupBy("a", "b").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("times"), F.first("bands").alias("bands")), "distinct-texts")
 
-    pairs = materialize(candidate_pairs(distinct), "candidates")
+    members = materialize(bucket_members(distinct), "buckets")
+    pairs = materialize(leader_pairs(members), "candidates")
     central = materialize(_unordered(pairs.groupBy("id").agg(F.max(F.struct("company", "leader"))["leader"].alias("leader"))), "central-pairs")
     roots = connected(similar_pairs(central, texts, idf))
 
@@ -267,6 +332,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     apart = rest.where(F.coalesce("root_u", "u") != F.coalesce("root_v", "v")).select("u", "v")
     links = roots.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v"))
     roots = connected(links.union(similar_pairs(apart, texts, idf)))
+    links = roots.where("id != root").select(F.col("id").alias("u"), F.col("root").alias("v"))
+    roots = connected(links.union(links_between_classes(members, roots, texts, idf)))
 
     classes = distinct.join(roots, "id", "left").select("a", "b", F.coalesce("root", "id").alias("class_id"))
     return signed.join(classes, ["a", "b"]).select(F.col("id").alias(id_col), "class_id")

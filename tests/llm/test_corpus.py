@@ -121,6 +121,21 @@ def test_an_edited_copy_joins_a_group_that_holds_a_third_of_a_large_corpus(spark
         assert neardup.weighted_similarity(pair, idf).first().similarity >= neardup.MIN_SIMILARITY
 
 
+def test_similar_texts_meet_when_neither_is_like_a_leader_of_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 4)
+    rng = random.Random(10)
+    texts = {i: prose(rng, 200) for i in range(30)}
+    texts[31] = texts[20] + " more"
+    texts |= {i: texts[0] + f" {i}" for i in range(40, 60)}
+    table = spark.createDataFrame(list(texts.items()), "id long, text string")
+    leaders = [(1.0, 1), (1.0, 2), (1.0, 3)]
+    members = spark.createDataFrame([(i, 0, 7, leaders) for i in texts], "id long, band int, hash long, leaders array<struct<company:double,leader:long>>")
+    roots = spark.createDataFrame([(i, 0) for i in (0, *range(40, 59))], "id long, root long")
+    idf = spark.sparkContext.broadcast(neardup.inverse_frequencies(table.select("text")))
+    links = {frozenset(r) for r in neardup.links_between_classes(members, roots, table, idf).collect()}
+    assert links == {frozenset((20, 31))} | {frozenset((i, 59)) for i in (0, *range(40, 59))}
+
+
 def test_no_documents_have_no_classes(docs):
     assert neardup.near_duplicate_classes(docs([])).count() == 0
 
