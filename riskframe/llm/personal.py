@@ -50,6 +50,21 @@ def _always(match: Column) -> Column:
     return F.lit(True)
 
 
+# Characters of an account number after its country code and two check digits.
+IBAN_LENGTHS = {
+    11: "NO", 12: "BE", 14: "DK FK FI FO GL NL SD", 15: "MK SI", 16: "AT BA EE KZ LT LU MN XK", 17: "CH HR LI LV",
+    18: "BG BH CR DE GB GE IE ME RS VA", 19: "AE GI IL IQ OM SO TL", 20: "AD CZ ES MD PK RO SA SE SK TN VG", 21: "AO CV GW LY MZ PT ST",
+    22: "DZ IR IS TR", 23: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    24: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 25: "BR EG PS QA UA", 26: "JO KW MU YE", 27: "MT SC", 28: "LC", 29: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account number ends after the length its country gives it, whatever follows."""
+    forms = [rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n}}}" for n, countries in IBAN_LENGTHS.items()]
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})\b"
+
+
 class Kind(NamedTuple):
     name: str
     pattern: str
@@ -64,7 +79,7 @@ KINDS = (
     # The whole run of digits counts, so a longer number that holds a valid one is no card.
     Kind("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", luhn, 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _phone_digits, 0.8, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+\b", mod97, 0.9, "iban|account|bank|konto|cuenta"),
+    Kind("iban", _iban_pattern(), mod97, 0.9, "iban|account|bank|konto|cuenta"),
     # Without a checksum, a number in this form counts only where the text says what it is.
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _always, 0.3, "ssn|social security|national id|insurance"),
 )

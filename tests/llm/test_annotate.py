@@ -103,6 +103,15 @@ def test_checksums_and_context_decide_further_kinds(docs):
     assert got == {1: "iban:5:32", 2: "", 3: "national_id:4:15", 4: ""}
 
 
+def test_account_numbers_end_before_capitals_and_digits(docs):
+    # Numbers that banks print as examples; nobody's accounts.
+    numbers = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "FR14 2004 1010 0505 0001 3M02 606", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2024", " A", ", B"]
+    rows = [(i, number + end) for i, (number, end) in enumerate((n, e) for n in numbers for e in after)]
+    got = {r.doc_id: r.text for r in personal.redact(docs(rows)).collect()}
+    assert got == {i: "[IBAN]" + after[i % len(after)] for i, _ in rows}
+
+
 def test_redaction_keeps_everything_else(docs):
     source = docs([(1, "é a@b.co, +49 151 2345678!"), (2, None), (None, "plain"), (2, "")])
     got = personal.redact(source)
