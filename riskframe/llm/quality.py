@@ -25,8 +25,9 @@ PAD_WORDS, PAD_CHARS = 50, 5
 # Share of a group that the covariance is fitted on.
 CENTRAL_SHARE = 0.75
 CONCENTRATION_STEPS = 3
-# Groups with fewer texts are judged by their language, languages with fewer by all texts.
-MIN_GROUP = 200
+# A source with this many texts counts as much as its whole language in its bounds, and a language
+# as much as all texts; with fewer it counts less, with more it counts more.
+BORROWED_TEXTS = 100
 # Squared distance, in units in which four independent normal statistics have a median of 3.357.
 # Their chance to exceed it is below one in a hundred billion, so usual texts stay.
 MAX_DISTANCE = 60.0
@@ -105,21 +106,43 @@ def _distance(prefix: str = "") -> Column:
     return sum((x * x for x in z[1:]), z[0] * z[0])
 
 
+_N = len(FEATURES)
+_PAIRS = [(i, k) for i in range(_N) for k in range(i + 1)]
+
+
+def _factored(groups: DataFrame) -> DataFrame:
+    """Put the Cholesky factor in the place of each group's covariance."""
+    for i, k in _PAIRS:  # row by row, as each entry needs those before it
+        rest = F.col(f"c{i}{k}")
+        for j in range(k):
+            rest = rest - F.col(f"l{i}{j}") * F.col(f"l{k}{j}")
+        groups = groups.withColumn(f"l{i}{k}", F.sqrt(F.greatest(rest, F.lit(_FLOOR**2))) if i == k else rest / F.col(f"l{k}{k}"))
+    return groups.drop(*[f"c{i}{k}" for i, k in _PAIRS])
+
+
 def _fit(rows: DataFrame) -> DataFrame:
     """Mean and Cholesky factor of the covariance per group."""
-    n = len(FEATURES)
     x = [F.col(f"stats.{f}") for f in FEATURES]
-    pairs = [(i, k) for i in range(n) for k in range(i + 1)]
-    out = rows.groupBy("group").agg(
-        *[F.avg(x[i]).alias(f"m{i}") for i in range(n)],
-        *[(F.coalesce(F.covar_pop(x[i], x[k]), F.lit(0.0)) + (_FLOOR**2 if i == k else 0.0)).alias(f"c{i}{k}") for i, k in pairs],
+    return _factored(rows.groupBy("group").agg(
+        *[F.avg(x[i]).alias(f"m{i}") for i in range(_N)],
+        *[(F.coalesce(F.covar_pop(x[i], x[k]), F.lit(0.0)) + (_FLOOR**2 if i == k else 0.0)).alias(f"c{i}{k}") for i, k in _PAIRS],
+    ))
+
+
+def _shrunk(groups: DataFrame, own: str, wider: str, n: str, to: str) -> DataFrame:
+    """Add the struct ``to``: centre and covariance of ``own``, drawn towards those of ``wider`` the more the fewer texts it has.
+
+    They are those of a mixture of both, so the way from one centre to the other
+    counts as usual spread: a source in a style of its own is not far from itself.
+    """
+    share = F.col(n) / (F.col(n) + BORROWED_TEXTS)
+    away = [F.col(f"{own}.m{i}") - F.col(f"{wider}.m{i}") for i in range(_N)]
+    mixed = F.struct(
+        *[(F.col(f"{wider}.m{i}") + share * away[i]).alias(f"m{i}") for i in range(_N)],
+        *[(share * F.col(f"{own}.c{i}{k}") + (1 - share) * F.col(f"{wider}.c{i}{k}") + share * (1 - share) * away[i] * away[k]).alias(f"c{i}{k}")
+          for i, k in _PAIRS],
     )
-    for i, k in pairs:  # row by row, as each entry needs those before it
-        rest = F.col(f"c{i}{k}")
-        for j in range(k):
-            rest = rest - F.col(f"l{i}{j}") * F.col(f"l{k}{j}")
-        out = out.withColumn(f"l{i}{k}", F.sqrt(F.greatest(rest, F.lit(_FLOOR**2))) if i == k else rest / F.col(f"l{k}{k}"))
-    return out.drop(*[f"c{i}{k}" for i, k in pairs])
+    return groups.withColumn(to, F.when(F.col(own).isNull(), F.col(wider)).otherwise(mixed))
 
 
 def _group_key(lang: str | None, source: str | None) -> Column:
@@ -127,8 +150,14 @@ def _group_key(lang: str | None, source: str | None) -> Column:
     return F.concat_ws("\2", part(lang), part(source))
 
 
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join rows to the one row of their group; whole languages and the whole corpus are few, and their many rows stay where they are."""
+    wide = F.col("group").endswith("\2\1")
+    return rows.where(wide).join(F.broadcast(groups.where(wide)), "group").union(rows.where(~wide).join(groups.where(~wide), "group"))
+
+
 def fit_outlier_bounds(stats: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Robust centre and spread for every (language, source): one row each.
+    """Robust centre and spread for every (language, source), with support from the language and from all texts: one row each.
 
     ``stats`` has the two columns, stats and base_failed; failed texts are left
     out of the fit.  It is read several times, so hand over a written table.
@@ -136,52 +165,49 @@ def fit_outlier_bounds(stats: DataFrame, lang_col: str = "lang", source_col: str
     """
     both, lang, all_ = _group_key(lang_col, source_col), _group_key(lang_col, None), _group_key(None, None)
     counts = stats.groupBy(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")).agg(F.count_if(~F.col("base_failed")).alias("n"))
-    langs = counts.groupBy(F.col("lang").alias("of_lang")).agg(F.sum("n").alias("n_lang"))
-    groups = (
-        counts.join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
-        .select(
-            _group_key("lang", "source").alias("key"),
-            F.when(F.col("n") >= MIN_GROUP, _group_key("lang", "source"))
-            .when(F.col("n_lang") >= MIN_GROUP, _group_key("lang", None)).otherwise(all_).alias("group"),
-        )
-    )
-    groups = materialize(groups, "quality-groups")
-    # A text takes part in its own group, its language and the whole, as far as some group is judged by them.
-    usable = stats.where(~F.col("base_failed")).select("stats", F.explode(F.array_distinct(F.array(both, lang, all_))).alias("group"))
-    rows = usable.join(groups.select("group").distinct(), "group", "left_semi")
+    langs = counts.groupBy(_group_key("lang", None).alias("lang_key")).agg(F.sum("n").alias("n_lang"))
+    groups = counts.select(_group_key("lang", "source").alias("key"), _group_key("lang", None).alias("lang_key"), "n").join(langs, "lang_key")
+    # A text takes part in its own group, its language and the whole.
+    rows = stats.where(~F.col("base_failed")).select("stats", F.explode(F.array(both, lang, all_)).alias("group"))
 
     # Start from medians and quartile ranges, which no minority of junk can move far.
     quartiles = [F.percentile_approx(F.col(f"stats.{f}"), [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i, f in enumerate(FEATURES)]
     bounds = rows.groupBy("group").agg(*quartiles).select(
         "group",
-        *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(len(FEATURES))],
+        *[F.col(f"q{i}")[1].alias(f"m{i}") for i in range(_N)],
         *[(F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(_FLOOR)) if i == k else F.lit(0.0)).alias(f"l{i}{k}")
-          for i in range(len(FEATURES)) for k in range(i + 1)],
+          for i, k in _PAIRS],
     )
     for _ in range(CONCENTRATION_STEPS):
         bounds = materialize(bounds, "quality-bounds")
-        measured = rows.join(bounds, "group").select("group", "stats", _distance().alias("distance"))
+        measured = _with_group(rows, bounds).select("group", "stats", _distance().alias("distance"))
         central = measured.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit"))
-        bounds = _fit(measured.join(central, "group").where(F.col("distance") <= F.col("limit")))
+        bounds = _fit(_with_group(measured, central).where(F.col("distance") <= F.col("limit")))
     bounds = materialize(bounds, "quality-bounds")
     # The central part looks narrower than the whole: scale distances to the median they should have.
-    scale = rows.join(bounds, "group").groupBy("group").agg(
+    scale = _with_group(rows, bounds).groupBy("group").agg(
         F.greatest(F.percentile_approx(_distance(), 0.5, 1000) / _CHI2_MEDIAN, F.lit(1e-3)).alias("scale")
     )
-    return materialize(groups.join(bounds, "group").join(scale, "group"), "quality-model")
+    covariance = lambda i, k: sum((F.col(f"l{i}{j}") * F.col(f"l{k}{j}") for j in range(k + 1)), F.lit(0.0)) * F.col("scale")
+    fits = materialize(bounds.join(scale, "group").select(
+        "group", F.struct(*[F.col(f"m{i}") for i in range(_N)], *[covariance(i, k).alias(f"c{i}{k}") for i, k in _PAIRS]).alias("fit")), "quality-fits")
+    found = groups.join(fits.select(F.col("group").alias("key"), F.col("fit").alias("own")), "key", "left")
+    found = found.join(fits.select(F.col("group").alias("lang_key"), F.col("fit").alias("of_lang")), "lang_key", "left")
+    found = found.crossJoin(F.broadcast(fits.where(F.col("group") == all_).select(F.col("fit").alias("of_all"))))  # one row
+    found = _shrunk(_shrunk(found, "of_lang", "of_all", "n_lang", "wider"), "own", "wider", "n", "bounds")
+    return materialize(_factored(found.select("key", "bounds.*")), "quality-model")
 
 
 def judge(docs: DataFrame, bounds: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Add ``distance`` and ``kept`` to rows that have stats and base_failed.
 
     A text goes if it failed the fixed rules or lies too far from its group's
-    centre; a text whose group has no usable text is judged by the rules alone.
+    centre; where no text at all is usable, the rules alone judge.
     """
     model = bounds.select(F.struct(*[F.col(c) for c in bounds.columns if c != "key"]).alias("_bounds"), F.col("key").alias("_key"))
-    distance = _distance("_bounds.") / F.col("_bounds.scale")
     return (
         docs.withColumn("_key", _group_key(lang_col, source_col)).join(model, "_key", "left")
-        .withColumn("distance", distance)
+        .withColumn("distance", _distance("_bounds."))
         # One comparison: Spark would check base_failed before the join too, and compute all statistics twice for it.
         .withColumn("kept", F.greatest(F.coalesce("distance", F.lit(0.0)), F.col("base_failed").cast("double") * 1e9) <= MAX_DISTANCE)
         .drop("_bounds", "_key")

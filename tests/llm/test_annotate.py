@@ -166,6 +166,20 @@ def test_outliers_go_and_usual_texts_stay(mixed_quality):
     assert {r.doc_id for r in good.collect()} == {i for i, k in kept.items() if k}
 
 
+def test_a_small_source_in_another_style_stays_beside_a_large_one(docs):
+    # Made-up prose of a large source, tables of small ones, and junk in the large one.
+    prose = lambda i, n: " ".join("w" * (2 + (i + j * j) % 7) + str((i * j) % 61) for j in range(n))
+    table = lambda i, n: "\n".join(f"| {i * j % 997} | $ {j * 7 + i} | {'abcdefgh'[j % 8]}{j} |" for j in range(n))
+    rows = [(i, prose(i, 40 + (i * 37) % 90), "en", "large") for i in range(600)]
+    rows += [(1000 + i, table(i, 15 + (i * 7) % 20), "en", "tables") for i in range(40)]
+    rows += [(2000 + i, " ".join("z" * 400 + str(j) for j in range(60)), "en", "large") for i in range(5)]
+    rows += [(3000, " ".join("z" * 400 + str(j) for j in range(60)), "en", "single")]
+    got = {r.doc_id: r for r in quality.quality_report(docs(rows)).collect()}
+    assert all(got[1000 + i].kept for i in range(40) if not got[1000 + i].base_failed)
+    assert sum(not got[1000 + i].base_failed for i in range(40)) > 30
+    assert not any(got[i].kept for i in (*range(2000, 2005), 3000))
+
+
 def test_quality_and_personal_data_of_no_rows(docs):
     assert quality.quality_report(docs([])).count() == 0
     assert personal.personal_data_report(docs([])).count() == 0
