@@ -4,12 +4,14 @@ Every rolling word 3-gram of every text is joined to the positions it has in
 the license templates.  A template that stands in a text makes its 3-grams hit
 at one constant offset (text position minus template position), a diagonal, so
 hits are counted per diagonal.  A word added or left out moves the rest of the
-template to a neighbouring diagonal; such diagonals are merged before a span is
-verified by the share of the template that it covers.
+template to a neighbouring diagonal; such diagonals are merged, and a span is
+verified by the share of the template that stands in it in order.  Templates are
+alike in part, so of overlapping spans only the best-covered one counts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,6 +46,10 @@ PASSAGES = {
     "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+    "cc-by-nc": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nd": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-nc-sa": "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nc-nd": "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
     "all-rights-reserved": "All rights reserved. No part of this publication may be reproduced",
 }
 
@@ -51,6 +57,8 @@ PASSAGES = {
 MIN_COVERAGE = 0.8
 # Diagonals at most this many words apart belong to one span.
 MAX_SHIFT = 4
+# No verified span is longer: between two 3-grams of a template at most MAX_SHIFT words are added.
+MAX_SPAN_WORDS = (1 + MAX_SHIFT) * max(len(re.findall("[A-Za-z0-9]+", t)) for t in PASSAGES.values())
 
 
 def template_positions(spark: SparkSession) -> DataFrame:
@@ -89,6 +97,24 @@ def word_grams(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return source.mapInArrow(run, f"id {kind}, position long, gram long, n_words long")
 
 
+def longest_in_order(positions: list[int], places: list[int]) -> tuple[int, int, int]:
+    """(3-grams, first word, last word) of the longest stretch that follows the template, from hits sorted by position.
+
+    Each next 3-gram stands later in text and template, at most ``MAX_SHIFT`` words off its diagonal.
+    """
+    ending: dict[int, tuple[int, int, int]] = {}  # by place in the template: length, start, position
+    best = (0, 0, 0)
+    for position, place in zip(positions, places, strict=True):
+        length, start = 0, position
+        for before, (n, first, at) in ending.items():
+            if before < place and at < position and abs((position - at) - (place - before)) <= MAX_SHIFT and n > length:
+                length, start = n, first
+        if place not in ending or length + 1 >= ending[place][0] or position - ending[place][2] > MAX_SPAN_WORDS:
+            ending[place] = (length + 1, start, position)
+        best = max(best, (length + 1, start, position + GRAM_WORDS - 1), key=lambda x: x[0])
+    return best
+
+
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Verified license spans, plus one row per text that carries its number of words.
 
@@ -108,9 +134,8 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     diagonals = hits.groupBy("id", "template", "label", "phrase", "grams", (F.col("position") - F.col("at")).alias("diagonal")).agg(
         F.max("n_words").alias("n_words"),
         F.collect_set("at").alias("found"),
-        F.min("position").alias("first_word"),
-        (F.max("position") + GRAM_WORDS - 1).alias("last_word"),
     )
+    hits_of = F.transform("found", lambda at: F.struct((F.col("diagonal") + at).alias("position"), at.alias("place")))
     # A phrase has to stand on one diagonal; a passage may go on at a neighbouring one.
     in_text = Window.partitionBy("id", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_text)
@@ -121,15 +146,30 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .groupBy("id", "template", "label", "phrase", "grams", "span")
         .agg(
             F.max("n_words").alias("n_words"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered"),
-            F.min("first_word").alias("first_word"),
-            F.max("last_word").alias("last_word"),
+            F.array_sort(F.flatten(F.collect_list(hits_of))).alias("hits"),
         )
+    )
+    ship_with_tasks()
+    in_order = F.udf(longest_in_order, "covered int, first_word long, last_word long")
+    enough = F.when(F.col("phrase"), 1.0).otherwise(MIN_COVERAGE) * F.col("grams")
+    own = F.col("template").isNull()
+    likely = spans.where(own | (F.size(F.array_distinct("hits.place")) >= enough))
+    verified = (
+        likely.withColumn("run", in_order("hits.position", "hits.place"))
+        .where(own | (F.col("run.covered") >= enough))
+        .select("id", "n_words", "template", "label", "phrase", "grams", *[F.when(~own, F.col(f"run.{c}")).alias(c) for c in ("covered", "first_word", "last_word")])
         .withColumn("coverage", F.col("covered") / F.col("grams"))
     )
-    enough = F.when(F.col("phrase"), 1.0).otherwise(MIN_COVERAGE)
-    return spans.where(F.col("template").isNull() | (F.col("coverage") >= enough)).select(
-        "id", "n_words", "label", "phrase", "first_word", "last_word", "coverage"
+    # Phrases name a license outright and stand beside any passage.
+    rank = F.struct("coverage", "grams", "template")
+    passage = F.when(~F.col("phrase"), F.struct(rank.alias("rank"), "template", "first_word", "last_word"))
+    nearby = Window.partitionBy("id").orderBy("first_word").rangeBetween(-MAX_SPAN_WORDS, MAX_SPAN_WORDS)
+    beaten = F.exists("nearby", lambda x: (x["template"] != F.col("template")) & (x["first_word"] <= F.col("last_word"))
+                      & (x["last_word"] >= F.col("first_word")) & (x["rank"] > F.col("rank")))
+    return (
+        verified.withColumn("rank", rank).withColumn("nearby", F.collect_list(passage).over(nearby))
+        .where(F.col("template").isNull() | F.col("phrase") | ~beaten)
+        .select("id", "n_words", "label", "phrase", "first_word", "last_word", "coverage")
     )
 
 

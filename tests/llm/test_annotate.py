@@ -51,6 +51,20 @@ def test_license_passage_survives_an_edit_and_needs_most_words(docs):
     assert got == {1: "mit", 2: "", 3: ""}
 
 
+def test_license_notices_that_are_alike_get_one_label_each(docs):
+    labels = list(licenses.PASSAGES)
+    rows = [(i, f"About us. {licenses.PASSAGES[label]}. See there.") for i, label in enumerate(labels)]
+    rows.append((100, licenses.PASSAGES["cc-by-sa"] + " . " + "other words " * 5 + licenses.PASSAGES["cc-by"]))
+    got = {r.doc_id: r.labels for r in licenses.license_report(docs(rows)).collect()}
+    assert got == dict(enumerate(labels)) | {100: "cc-by,cc-by-sa"}
+
+
+def test_license_words_count_in_the_order_of_the_template():
+    assert licenses.longest_in_order([3, 4, 5, 7, 8], [0, 1, 2, 3, 4]) == (5, 3, 10)
+    assert licenses.longest_in_order([3, 4, 5, 6], [2, 3, 0, 1])[0] == 2
+    assert licenses.longest_in_order([], []) == (0, 0, 0)
+
+
 def test_license_scan_of_no_rows(docs):
     assert licenses.license_report(docs([])).count() == 0
 
