@@ -11,7 +11,7 @@ from riskframe import jobs
 from riskframe.plans import features as fe
 from riskframe.plans import reference_sql
 from riskframe.sources.tables import read_table
-from conftest import duck, frames_equal
+from comparing import duck, frames_equal
 
 SQL_CHECKED = [
     ("installment_payment_terms", ["SK_ID_PREV", "NUM_INSTALMENT_NUMBER", "SK_ID_CURR", "DAYS_INSTALMENT", "AMT_PAYMENT", "DAYS_ENTRY_PAYMENT"]),
@@ -27,7 +27,7 @@ SQL_CHECKED = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,key", SQL_CHECKED)
 def test_matches_reference_sql(spark, scale, name, key):
-    from conftest import data_dir
+    from comparing import data_dir
 
     base = data_dir(scale)
     got = getattr(jobs, name)(spark, base).toPandas()
@@ -54,7 +54,7 @@ def _maps_equal(a, b, rel=1e-9):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_bureau_summary(spark, scale):
-    from conftest import data_dir
+    from comparing import data_dir
 
     base = data_dir(scale)
     got = jobs.bureau_summary(spark, base).toPandas().sort_values("SK_ID_CURR").reset_index(drop=True)
@@ -89,7 +89,7 @@ def _brute_loan_shares(bb: pd.DataFrame):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_loan_status_shares_and_profile(spark, scale):
-    from conftest import data_dir
+    from comparing import data_dir
 
     base = data_dir(scale)
     bb = spark.read.parquet(f"{base}/bureau_balance.parquet").toPandas()

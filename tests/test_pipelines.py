@@ -15,7 +15,7 @@ from riskframe.session import scratch_path
 from riskframe.sources.ingest import ingest_credit_history, quarantine_tables, read_csv_table, typed_tables
 from riskframe.sources.tables import SCHEMAS, read_table, table_path
 from riskframe.streaming import features as streams
-from conftest import frames_equal
+from comparing import frames_equal
 
 
 def test_ingest_counts_and_rerun(spark, odd):
