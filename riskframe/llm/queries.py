@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import languages, licenses, mixing, neardup, personal, pieces, quality, suffixes
+from riskframe.llm import languages, licenses, mixing, neardup, personal, pieces, quality, suffixes, tokencounts
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +53,9 @@ def mixture_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicate_classes(read_documents(spark, folder))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document by the byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return tokencounts.token_report(read_documents(spark, folder), file.read())
