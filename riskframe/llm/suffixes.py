@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import may_be_in
-from riskframe.llm.textarrays import ByteHasher, text_slices
+from riskframe.llm.textarrays import SLICE_BYTES, ByteHasher, text_slices
 from riskframe.session import materialize, ship_with_tasks
 
 MATCH_BYTES = 400
@@ -80,6 +80,19 @@ def window_runs(hasher: ByteHasher, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return text, first - offsets[text], count, core, hasher.hashes(first, first + count - 1 + MATCH_BYTES)
 
 
+def pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(start, bytes, offsets) of a slice, whose one text is cut if it is long; every window lies in one piece.
+
+    A run may end at a cut.  Its windows are still found, as they keep their places and cores.
+    """
+    if len(offsets) > 2:
+        yield 0, data, offsets
+        return
+    for at in range(0, max(len(data) - MATCH_BYTES + 1, 1), SLICE_BYTES):
+        part = data[at : at + SLICE_BYTES + MATCH_BYTES - 1]
+        yield at, part, np.array([0, len(part)])
+
+
 def _runs(docs: DataFrame) -> DataFrame:
     """All runs of (key, text): key, first, n, core, stretch."""
 
@@ -87,11 +100,12 @@ def _runs(docs: DataFrame) -> DataFrame:
         hasher = ByteHasher()
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
-                hasher.load(data)
-                text, first, n, core, stretch = window_runs(hasher, offsets)
-                yield pa.record_batch(
-                    [batch.column(0).take(pa.array(text + row)), pa.array(first, pa.int32()), pa.array(n, pa.int32()),
-                     pa.array(core.view(np.int64)), pa.array(stretch.view(np.int64))], names=["key", "first", "n", "core", "stretch"])
+                for at, part, bounds in pieces(data, offsets):
+                    hasher.load(part)
+                    text, first, n, core, stretch = window_runs(hasher, bounds)
+                    yield pa.record_batch(
+                        [batch.column(0).take(pa.array(text + row)), pa.array(first + at, pa.int32()), pa.array(n, pa.int32()),
+                         pa.array(core.view(np.int64)), pa.array(stretch.view(np.int64))], names=["key", "first", "n", "core", "stretch"])
 
     return docs.select("key", "text").mapInArrow(run, "key long, first int, n int, core long, stretch long")
 
@@ -103,17 +117,20 @@ def _windows(texts: DataFrame) -> DataFrame:
         hasher = ByteHasher()
         for batch in batches:
             for row, data, offsets in text_slices(batch.column(1)):
-                hasher.load(data)
                 wanted = batch.column(2).slice(row, len(offsets) - 1)
                 runs = wanted.flatten()
                 first, n = runs.field("first").to_numpy(), runs.field("n").to_numpy()
-                text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-                each = np.repeat(np.arange(len(n)), n)
-                at = first[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-                start = at + offsets[text[each]]
-                yield pa.record_batch(
-                    [pa.array(hasher.hashes(start, start + MATCH_BYTES).view(np.int64)), batch.column(0).take(pa.array(text[each] + row)),
-                     pa.array(at, pa.int32()), runs.field("known").take(pa.array(each))], names=["hash", "key", "first", "known"])
+                begin = first + np.repeat(offsets[:-1], wanted.value_lengths().to_numpy())
+                for at, part, _ in pieces(data, offsets):
+                    hasher.load(part)
+                    low = np.maximum(begin, at)
+                    count = np.maximum(np.minimum(begin + n, at + len(part) - MATCH_BYTES + 1) - low, 0)
+                    each = np.repeat(np.arange(len(n)), count)
+                    start = low[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
+                    text = np.searchsorted(offsets, start, side="right") - 1
+                    yield pa.record_batch(
+                        [pa.array(hasher.hashes(start - at, start - at + MATCH_BYTES).view(np.int64)), batch.column(0).take(pa.array(text + row)),
+                         pa.array(start - offsets[text], pa.int32()), runs.field("known").take(pa.array(each))], names=["hash", "key", "first", "known"])
 
     return texts.mapInArrow(run, "hash long, key long, first int, known boolean")
 
@@ -136,6 +153,17 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     return copied.union(edges)
 
 
+def merged_runs(runs: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """(begin, end) of the maximal stretches of bytes that runs of windows (first, n) cover, in order."""
+    if not runs.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first, n = (runs.values.field(f).to_numpy().astype(np.int64) for f in ("first", "n"))
+    order = np.argsort(first)
+    begin, end = first[order], np.maximum.accumulate((first + n - 1 + MATCH_BYTES)[order])
+    new = np.append(True, begin[1:] > end[:-1])
+    return begin[new], end[np.append(new[1:], True)]
+
+
 def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: n_bytes, n_removed, n_spans (maximal removed runs) and a SHA-256 of the bytes that stay.
 
@@ -153,17 +181,14 @@ def repeat_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             sizes, removed, spans, kept = [], [], [], []
             for content, runs in zip(batch.column(1), batch.column(2), strict=True):
                 data = np.frombuffer(content.as_buffer(), np.uint8)
-                gone = np.zeros(len(data), bool)
-                if runs.is_valid:
-                    first, n = (runs.values.field(f).to_numpy() for f in ("first", "n"))
-                    steps = np.zeros(len(data) + 1, np.int64)
-                    np.add.at(steps, first, 1)
-                    np.add.at(steps, first + n - 1 + MATCH_BYTES, -1)
-                    gone = np.cumsum(steps[:-1]) > 0
+                begin, end = merged_runs(runs)
+                hashed = hashlib.sha256()
+                for a, b in zip(np.append(0, end), np.append(begin, len(data)), strict=True):
+                    hashed.update(data[a:b])
                 sizes.append(len(data))
-                removed.append(int(gone.sum()))
-                spans.append(int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()))
-                kept.append(hashlib.sha256(data[~gone]).hexdigest())
+                removed.append(int((end - begin).sum()))
+                spans.append(len(begin))
+                kept.append(hashed.hexdigest())
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.string())],
                                   names=["id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 

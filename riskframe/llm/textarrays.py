@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Texts are taken in slices of about this many bytes, so temporary arrays stay small.
-SLICE_BYTES = 1 << 21
+# Texts are taken in slices of about this many bytes, so temporary arrays stay small: a step needs about
+# a hundred bytes for each byte of a slice.
+SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -30,6 +31,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def row_runs(ends: np.ndarray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs (first, last) of at most ``max_bytes``, or of one larger row; ``ends`` are running sums of sizes from 0."""
+    first, n = 0, len(ends) - 1
+    while first < n:
+        last = int(np.searchsorted(ends, ends[first] + max_bytes, side="right")) - 1
+        last = min(n, max(last, first + 1))
+        yield first, last
+        first = last
+
+
 def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, offsets) for runs of whole texts; null texts are empty.
 
@@ -39,12 +50,8 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tupl
     n = len(column)
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + n + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    first = 0
-    while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + max_bytes, side="right")) - 1
-        last = min(n, max(last, first + 1))
+    for first, last in row_runs(offsets, max_bytes):
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        first = last
 
 
 class PrefixSums:

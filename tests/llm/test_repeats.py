@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -48,3 +49,25 @@ def test_a_repeated_row_is_another_document(docs):
     text = "xyz" * 200 + "end"
     got = suffixes.repeat_report(docs([(1, text + "1"), (1, text + "1"), (None, "unique " * 3)])).collect()
     assert sorted((r.n_bytes, r.n_removed) for r in got) == [(21, 0), (604, 604), (604, 604)]
+
+
+def test_texts_cut_into_pieces_give_the_same(docs, monkeypatch):
+    monkeypatch.setattr(suffixes, "SLICE_BYTES", 300)
+    rng = random.Random(9)
+    prose = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
+    passage = prose(1500)
+    texts = [prose(200) + passage + prose(700), passage[100:] + prose(90), prose(77) + passage[400:900] + prose(5) + passage[:850], "a" * 2000]
+    got = suffixes.repeat_report(docs(list(enumerate(texts)))).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in got} == dict(enumerate(plain_report(texts)))
+
+
+def test_memory_does_not_grow_with_the_length_of_a_text():
+    data = np.random.default_rng(1).integers(97, 123, 12_000_000).astype(np.uint8)
+    hasher = suffixes.ByteHasher()
+    tracemalloc.start()
+    for _, part, bounds in suffixes.pieces(data, np.array([0, len(data)])):
+        hasher.load(part)
+        suffixes.window_runs(hasher, bounds)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
