@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.tables import may_be_in, merged_array
-from riskframe.llm.textarrays import WordHasher, mix, ngram_hashes, text_slices, within
+from riskframe.llm.textarrays import WordHasher, mix, ngram_hashes, row_runs, text_slices, within
 from riskframe.session import materialize, ship_with_tasks
 
 SHINGLE_WORDS = 5
@@ -30,8 +31,8 @@ MIN_SIMILARITY = 0.8
 # Texts at the threshold agree in some band of three draws with a probability above 99.9 %.
 BANDS, DRAWS = 10, 3
 
-# Texts of a bucket are compared in blocks of about this many.
-BLOCK_TEXTS = 128
+# Texts of a bucket are compared in blocks of about this many bytes.
+BLOCK_BYTES = 1 << 19
 
 COUNTERS = 1 << 20
 # A rare shingle weighs at most this many times one that every text has.  Weights without a bound grow with
@@ -149,7 +150,7 @@ def signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, sampler, weight = Shingles(), Sampler(), idf.value
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column(3), 1 << 19):
+            for first, data, offsets in text_slices(batch.column(3)):
                 n = len(offsets) - 1
                 texts, ids, times = shingles.of(data, offsets)
                 bands = sampler.bands(texts, ids, times.astype(np.float32) * weight[_counter(ids)], n)
@@ -196,8 +197,9 @@ def weighted_similarity(pairs: DataFrame, idf: Broadcast) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles, weight = Shingles(), idf.value
         for whole in batches:
-            for first in range(0, whole.num_rows, 200):
-                batch = whole.slice(first, 200)
+            sizes = [pc.binary_length(c).to_numpy() for c in whole.columns[2:]]
+            for first, last in row_runs(np.append(0, np.cumsum(np.add(*sizes, dtype=np.int64)))):
+                batch = whole.slice(first, last - first)
                 n, sides = batch.num_rows, []
                 for column in batch.columns[2:]:
                     (_, data, offsets), = text_slices(column, 1 << 62)
@@ -258,22 +260,26 @@ def links_between_classes(members: DataFrame, roots: DataFrame, texts: DataFrame
     bucket = ["band", "hash"]
     others = members.where(~F.array_contains("leaders.leader", F.col("id"))).select("id", *bucket)
     others = materialize(others.join(roots, "id", "left").select("id", *bucket, F.coalesce("root", "id").alias("root")), "bucket-others")
-    classes = others.groupBy(*bucket, "root").agg(F.count(F.lit(1)).alias("n"))
-    large = F.col("n") > BLOCK_TEXTS
-    mixed = classes.groupBy(*bucket).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum(F.when(~large, F.col("n"))).alias("n_small")).where("low < high")
-    blocks = F.ceil(F.when(large, F.col("n")).otherwise(F.col("n_small")) / BLOCK_TEXTS)
+    mixed = others.groupBy(*bucket).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select(*bucket, "low")
+    others = materialize(others.join(mixed, bucket), "open-buckets")
+    wanted = others.select("id").distinct()
+    key = F.xxhash64("id")
+    needed = materialize(texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi"), "open-texts")
+    others = others.join(needed.groupBy("id").agg(F.max(F.octet_length("text")).alias("bytes")), "id")
+
+    classes = others.groupBy(*bucket, "root").agg(F.sum("bytes").alias("n"))
+    large = F.col("n") > BLOCK_BYTES
+    small = classes.groupBy(*bucket).agg(F.sum(F.when(~large, F.col("n"))).alias("n_small"))
+    blocks = F.ceil(F.when(large, F.col("n")).otherwise(F.col("n_small")) / BLOCK_BYTES)
     block = F.struct(large.alias("large"), F.when(large, F.col("root")).otherwise(F.col("low")).alias("owner"), F.pmod(F.xxhash64("id"), blocks).alias("part"))
-    placed = others.join(classes.join(mixed, bucket), [*bucket, "root"]).select("id", "root", *bucket, block.alias("block"))
-    placed = materialize(placed, "open-buckets")
+    placed = others.join(classes.join(small, bucket), [*bucket, "root"]).select("id", "root", *bucket, block.alias("block"))
+    placed = materialize(placed, "text-blocks")
 
     first = placed.select(*bucket, F.col("block").alias("first")).distinct()
     meetings = first.join(first.withColumnRenamed("first", "second"), bucket).where(
         "first <= second AND NOT (first.large AND second.large AND first.owner = second.owner)")
     meetings = meetings.select(*bucket, F.xxhash64(*bucket, "first", "second").alias("meeting"), F.explode(F.array_distinct(F.array("first", "second"))).alias("block"))
 
-    wanted = placed.select("id").distinct()
-    key = F.xxhash64("id")
-    needed = texts.where(may_be_in(wanted.select(key))(key)).join(wanted, "id", "left_semi")
     kind = placed.schema["id"].dataType.simpleString()
 
     def compare(group: pa.Table) -> pa.Table:

@@ -122,7 +122,7 @@ def test_an_edited_copy_joins_a_group_that_holds_a_third_of_a_large_corpus(spark
 
 
 def test_similar_texts_meet_when_neither_is_like_a_leader_of_their_bucket(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "BLOCK_TEXTS", 4)
+    monkeypatch.setattr(neardup, "BLOCK_BYTES", 4000)  # three or four texts
     rng = random.Random(10)
     texts = {i: prose(rng, 200) for i in range(30)}
     texts[31] = texts[20] + " more"
