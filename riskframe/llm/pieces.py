@@ -5,6 +5,11 @@ Viterbi pass gives every position the best score from the start; these scores
 are exact heuristics for an A* search that walks backward from the end and
 yields segmentations from best to worst.
 
+A unigram model scores its pieces by log-probability, so the best path is the model's own
+segmentation.  A BPE model stores the ranks of its merges instead.  There the merges give the text's ids, and
+the other segmentations come from the lattice, with the log-frequency that a piece of that rank
+has by Zipf's law.
+
 No piece goes on after a space run has ended a word, so the lattice narrows to a
 single node between words.  Words are therefore solved one by one, and those
 seen before are looked up.  The N best segmentations of a whole text differ from
@@ -17,7 +22,7 @@ import heapq
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from typing import NamedTuple
 
@@ -43,6 +48,7 @@ class Vocabulary(NamedTuple):
     byte_ids: list[int]
     worst: float
     surface: list[bytes]  # what each id stands for
+    merges: bytes = b""  # the model itself, if it is a BPE model
 
 
 def load_vocabulary(model_file: str) -> Vocabulary:
@@ -66,14 +72,26 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             surface.append(text.encode())
     if not all(byte_ids):
         raise ValueError("the model has no byte pieces")
-    return Vocabulary(scores, byte_ids, min(s for _, s in scores.values()), surface)
+    merges = b""
+    if all(s.is_integer() and s <= 0 for _, s in scores.values()):  # ranks
+        merges = model.serialized_model_proto()
+        scores = {text: (i, -math.log(1 - s)) for text, (i, s) in scores.items()}
+    return Vocabulary(scores, byte_ids, min(s for _, s in scores.values()), surface, merges)
 
 
 class Segmenter:
-    """Solves single words; ``best`` remembers, ``n_best`` searches."""
+    """Solves single words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
+        self.model = None
+        if vocabulary.merges:
+            import sentencepiece
+
+            self.model = sentencepiece.SentencePieceProcessor(model_proto=vocabulary.merges)
+            self.id_scores = dict(vocabulary.scores.values())
+            # The first byte of a character stands for all of them.
+            self.id_scores |= {i: 0.0 if b & 0xC0 == 0x80 else vocabulary.worst - BYTE_PENALTY for b, i in enumerate(vocabulary.byte_ids)}
         # Every beginning of a piece: (id, score), or None where it is no piece itself.
         self.pieces = {p[:n]: vocabulary.scores.get(p[:n]) for p in vocabulary.scores for n in range(1, len(p) + 1)}
 
@@ -138,6 +156,19 @@ class Segmenter:
         ids.reverse()
         return ids, best[-1], best[-1] - second
 
+    def merged(self, words: list[str]) -> list[list[int] | None]:
+        """Ids of each word by the merges of a BPE model.
+
+        None for the words of other models, and for words with the mark that stands for a space: merging takes it
+        for one, and it could not be told apart any more.
+        """
+        if not self.model:
+            return [None] * len(words)
+        # A word doesn't merge with a line break before it, which keeps the model from adding a space.
+        before = len(self.model.encode("\n"))
+        found = self.model.encode(["\n" + w for w in words], num_threads=1)
+        return [None if "▁" in w else ids[before:] for w, ids in zip(words, found, strict=True)]
+
     def n_best(self, word: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best (score, ids), by backward A* search from the word's end."""
         into = self.edges(word)
@@ -161,21 +192,34 @@ class Segmenter:
 
 
 class WordTable(dict):
-    """Words to row numbers of growing arrays; solves a word when it is first looked up."""
+    """Words to row numbers of growing arrays: ids, score, and how much worse the next choice scores."""
 
     def __init__(self, segmenter: Segmenter) -> None:
         super().__init__()
-        self.segmenter = segmenter
+        self.segmenter, self.found = segmenter, {}
         self.ids, self.ends, self.scores, self.gaps = array("i"), array("q", [0]), array("d"), array("d")
 
-    def __missing__(self, word: str) -> int:
-        ids, score, gap = self.segmenter.best(word)
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
-        self.scores.append(score)
-        self.gaps.append(gap)
-        self[word] = row = len(self.scores) - 1
-        return row
+    def learn(self, words: Iterable[str]) -> None:
+        """Solve the words that are new."""
+        new = [w for w in set(words) if w not in self]
+        for word, merged in zip(new, self.segmenter.merged(new), strict=True):
+            ids, score, gap = self.segmenter.best(word)
+            if merged is not None and merged != ids:  # the lattice has a better choice, which costs nothing
+                ids, score, gap = merged, sum(map(self.segmenter.id_scores.__getitem__, merged)), 0.0
+            self.ids.extend(ids)
+            self.ends.append(len(self.ids))
+            self.scores.append(score)
+            self.gaps.append(gap)
+            self[word] = len(self.scores) - 1
+
+    def others(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best other segmentations of a learnt word: (loss, ids)."""
+        if word not in self.found:
+            row = self[word]
+            own, score = tuple(self.ids[self.ends[row] : self.ends[row + 1]]), self.scores[row]
+            choices = self.segmenter.n_best(word, n + 1)
+            self.found[word] = [(max(score - s, 0.0), list(ids)) for s, ids in choices if ids != own][:n]
+        return self.found[word]
 
 
 def split_words(text: str) -> list[str]:
@@ -183,7 +227,7 @@ def split_words(text: str) -> list[str]:
     return _WORDS.findall(" " + text) if text else []
 
 
-def alternatives(words: list[str], gaps: np.ndarray, starts: np.ndarray, segmenter: Segmenter, n: int) -> list[tuple[float, list]]:
+def alternatives(words: list[str], gaps: np.ndarray, starts: np.ndarray, table: WordTable, n: int) -> list[tuple[float, list]]:
     """The ``n - 1`` next best segmentations: (loss against the best, [(piece offset, pieces replaced, new ids)])."""
     if n < 2 or not len(gaps):
         return []
@@ -195,9 +239,8 @@ def alternatives(words: list[str], gaps: np.ndarray, starts: np.ndarray, segment
     for w in cheapest.tolist():
         if not np.isfinite(gaps[w]):
             break
-        choices = segmenter.n_best(words[w], n)
-        top = choices[0][0]
-        options = [(0.0, [])] + [(top - s, [(int(starts[w]), int(starts[w + 1] - starts[w]), list(ids))]) for s, ids in choices[1:]]
+        place = int(starts[w]), int(starts[w + 1] - starts[w])
+        options = [(0.0, [])] + [(loss, [(*place, ids)]) for loss, ids in table.others(words[w], n - 1)]
         combined = heapq.nsmallest(n, ((a + b, x + y) for a, x in combined for b, y in options), key=lambda c: c[0])
     return combined[1:]
 
@@ -210,7 +253,7 @@ _SCHEMA = (
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", n_best: int = 4) -> DataFrame:
     """Encode every whole text: best segmentation, its score, and the next ``n_best - 1`` ones.
 
-    An alternative says how much worse it scores and which pieces of ``ids`` it
+    An alternative says how much worse it scores (0 if it isn't) and which pieces of ``ids`` it
     replaces (``at`` first piece, ``n`` pieces, by ``ids``).  Null and empty
     texts have no pieces, score 0 and no alternative.  Rows are encoded one by
     one, repeated ones too; other columns are not looked at.
@@ -226,6 +269,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 if len(table) > REMEMBERED_WORDS:
                     table = WordTable(segmenter)
                 words = [split_words(t or "") for t in batch.column(1).to_pylist()]
+                table.learn(chain.from_iterable(words))
                 bounds = np.cumsum([0, *map(len, words)])
                 rows = np.fromiter(map(table.__getitem__, chain.from_iterable(words)), np.int64, bounds[-1])
                 ids, ends, gaps, scores = map(np.array, (table.ids, table.ends, table.gaps, table.scores))
@@ -237,7 +281,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                 for d, doc_words in enumerate(words):
                     part = slice(bounds[d], bounds[d + 1])
                     starts = at[bounds[d] : bounds[d + 1] + 1] - at[bounds[d]]
-                    found = alternatives(doc_words, gaps[rows[part]], starts, segmenter, n_best)
+                    found = alternatives(doc_words, gaps[rows[part]], starts, table, n_best)
                     others.append([{"loss": loss, "changes": [{"at": a, "n": n, "ids": i} for a, n, i in sorted(c)]} for loss, c in found])
                 yield pa.record_batch(
                     [batch.column(0), pa.ListArray.from_arrays(pa.array(at[bounds], pa.int32()), pa.array(flat)),

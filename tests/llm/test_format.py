@@ -115,6 +115,20 @@ def test_encoding_decodes_to_the_same_text(docs):
     assert len(got[4].alternatives) == 3
 
 
+@needs_model
+def test_ids_are_those_of_the_model(spark, docs, sf01):
+    import sentencepiece
+
+    texts = [None, "", " ", "  two  spaces \n\n tabs\t", "und undo, Übermut 東京 😀😀", "x" * 3000, " " * 50, "a" + "\n" * 40 + "bc d"]
+    source = docs(list(enumerate(texts))).select("doc_id", "text").union(
+        spark.read.parquet(f"{sf01}/documents.parquet").selectExpr("doc_id + 100", "text"))
+    model = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    given = {r.doc_id: r.text or "" for r in source.collect()}
+    got = {r.doc_id: list(r.ids) for r in pieces.encode_texts(source, MODEL).collect()}
+    assert len(got) > 1000 and got == {i: model.encode(t) for i, t in given.items()}
+    assert pieces.encode_texts(source.limit(0), MODEL).count() == 0
+
+
 @needs_model
 def test_any_ids_decode(spark):
     byte_ids = pieces.load_vocabulary(MODEL).byte_ids
