@@ -1,8 +1,8 @@
 """The six binary classifiers, trained on a balanced set and applied to test rows.
 
 Rows come in as (key, TARGET, x) where ``x`` is an array<double> of the kept
-features.  Trees, forests, logistic regression and the linear SVM are MLlib
-estimators, whose training is distributed by design.  Gaussian naive Bayes
+features.  The single tree, logistic regression and the linear SVM are MLlib
+estimators, whose training is distributed by design; the forest has a module of its own.  Gaussian naive Bayes
 is one grouped aggregation plus a scoring expression.  Exact k-nearest
 neighbours prunes candidate pairs with pivots and the triangle inequality,
 so it never forms all (test, training) pairs.
@@ -20,8 +20,6 @@ from pyspark.ml.classification import (
     LinearSVC,
     LinearSVCModel,
     LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -43,7 +41,7 @@ def _ml_input(df: DataFrame) -> DataFrame:
 
 
 def predict(model, test: DataFrame) -> DataFrame:
-    """(key, TARGET, prediction) of a fitted tree, forest or SVM."""
+    """(key, TARGET, prediction) of a fitted tree or SVM."""
     out = model.transform(_ml_input(test))
     return out.select(KEY, F.col(LABEL).cast("int").alias(LABEL), F.col("prediction").cast("int").alias("prediction"))
 
@@ -55,15 +53,6 @@ def decision_tree(train: DataFrame, max_depth: int = 20, seed: int = 42, max_bin
     ).fit(_ml_input(train))
 
 
-def random_forest(train: DataFrame, trees: int = 12, max_depth: int = 30, seed: int = 42,
-                  max_bins: int = 128) -> RandomForestClassificationModel:
-    """Bootstrap forest of Gini trees, square-root feature sampling, averaged class probabilities."""
-    return RandomForestClassifier(
-        numTrees=trees, impurity="gini", maxDepth=max_depth, featureSubsetStrategy="sqrt",
-        bootstrap=True, seed=seed, maxBins=max_bins,
-    ).fit(_ml_input(train))
-
-
 def logistic_regression(train: DataFrame, c: float = 1.0, max_iter: int = 200):
     """L2-penalised logistic regression minimising 0.5 |w|^2 + C * sum of log-losses.
 

@@ -25,13 +25,13 @@ from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     LinearSVCModel,
     LogisticRegressionModel,
-    RandomForestClassificationModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from riskframe.operators import classifiers as clf
+from riskframe.operators.forest import fit_forest, predict_forest
 from riskframe.operators.lasso import lasso_cv
 from riskframe.operators.metrics import confusion_matrices, labelled, model_comparison
 from riskframe.operators.sampling import balanced_training_set, holdout_split
@@ -242,9 +242,8 @@ class TrainingRun:
         return self.model("decision_tree", DecisionTreeClassificationModel,
                           lambda rows: clf.decision_tree(rows, seed=self.params["seed"]))
 
-    def forest_model(self) -> RandomForestClassificationModel:
-        return self.model("random_forest", RandomForestClassificationModel,
-                          lambda rows: clf.random_forest(rows, seed=self.params["seed"]))
+    def forest_parts(self) -> DataFrame:
+        return self.stage("random_forest_parts", lambda: fit_forest(self.train_rows(), seed=self.params["seed"]))
 
     def svm_model(self) -> LinearSVCModel:
         return self.model("linear_svm", LinearSVCModel, clf.linear_svm)
@@ -256,7 +255,7 @@ class TrainingRun:
         return self.stage("predictions_decision_tree", lambda: clf.predict(self.tree_model(), self.test_rows()))
 
     def random_forest(self) -> DataFrame:
-        return self.stage("predictions_random_forest", lambda: clf.predict(self.forest_model(), self.test_rows()))
+        return self.stage("predictions_random_forest", lambda: predict_forest(self.forest_parts(), self.test_rows()))
 
     def naive_bayes_parameters(self) -> DataFrame:
         names = [n for _, n in self.kept()]
@@ -331,7 +330,7 @@ class TrainingRun:
         near = clf.nearest_neighbours(self.train_rows(), rows, seed=self.params["seed"])
         decisions = {
             "decision_tree": clf.predict(self.tree_model(), rows),
-            "random_forest": clf.predict(self.forest_model(), rows),
+            "random_forest": predict_forest(self.forest_parts(), rows),
             "naive_bayes": clf.naive_bayes_predict(self.naive_bayes_parameters(), rows),
             "knn": clf.knn_predict(near, rows),
             "logistic_regression": clf.logistic_scores(self.logistic_model(), rows),

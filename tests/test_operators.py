@@ -165,7 +165,7 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(pred) == 60 and got_df.count() == 180
 
 
-@pytest.mark.parametrize("model", [clf.decision_tree, clf.random_forest, clf.linear_svm])
+@pytest.mark.parametrize("model", [clf.decision_tree, clf.linear_svm])
 def test_classifiers_separate_what_is_separable(spark, model):
     rng = np.random.default_rng(4)
     rows = [(i, i % 2, [float(rng.normal() + 6 * (i % 2)), float(rng.normal())]) for i in range(200)]
