@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.sources.csvfiles import csv_fields
 from riskframe.sources.tables import LINK_KEYS, SCHEMAS, conform
 
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint"
@@ -96,29 +97,10 @@ def quarantine_tables(spark: SparkSession, out_dir: str, names=None) -> dict[str
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a credit table exported as CSV with a header, with its declared types.
 
-    Fields may be quoted (inner quotes doubled) and may span lines.  The
-    tokens empty, NA, N/A, NaN, null and NULL read as missing; any other text
-    is kept exactly as written, spaces and case included.
+    Columns are found by header name, in any order; those that are not declared are left
+    out, and a declared one that no file has is an error.
     """
-    schema = SCHEMAS[name]
-    as_text = ", ".join(f"`{f.name}` string" for f in schema.fields)
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .schema(as_text)
-        .csv(path)
-    )
-    missing = ["", "NA", "N/A", "NaN", "null", "NULL"]
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        c = F.when(c.isNull() | c.isin(missing), F.lit(None)).otherwise(c)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    fields = csv_fields(spark, path)
+    if absent := [f.name for f in SCHEMAS[name].fields if f.name not in fields.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(absent)}")
+    return fields.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
