@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators.metrics import cutoff_table
+from riskframe.plans import ablation
 from riskframe.plans import features as fe
 from riskframe.plans import preparation as prep
 from riskframe.plans.quality import history_table_profile as _profile
@@ -213,3 +214,8 @@ def score_applicants_all_models(spark: SparkSession, base: str) -> DataFrame:
     """Decisions of all six stored classifiers on every application."""
     run = training_run(spark, base)
     return run.score_all_models(run.applicants(), scratch_path(spark, "all-scores"))
+
+
+def history_source_ablation(spark: SparkSession, base: str) -> DataFrame:
+    """What each credit-history source adds to the prediction of defaults."""
+    return ablation.history_source_ablation(training_run(spark, base))

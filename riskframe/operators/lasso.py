@@ -10,11 +10,12 @@ the number of rows, so the path costs the same at any scale.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.order_stats import kth_values
@@ -41,6 +42,10 @@ class Moments:
         return Moments(self.n - o.n, self.sx - o.sx, self.sy - o.sy, self.sxx - o.sxx,
                        self.sxy - o.sxy, self.syy - o.syy)
 
+    def of(self, features: list[int]) -> "Moments":
+        """The moments of some of the features, without another look at the rows."""
+        return Moments(self.n, self.sx[features], self.sy, self.sxx[np.ix_(features, features)], self.sxy[features], self.syy)
+
     def centred(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """(mean x, mean y, covariance C, cross-covariance c), divisor n."""
         mx, my = self.sx / self.n, self.sy / self.n
@@ -128,14 +133,55 @@ def _solve_support(w: np.ndarray, cov: np.ndarray, cross: np.ndarray, alpha: flo
     return out if (out[on] * signs >= 0).all() else None
 
 
+def _search_signs(w: np.ndarray, cov: np.ndarray, cross: np.ndarray, alpha: float, converged: Callable) -> np.ndarray:
+    """Feature-sign search: guess which weights are non-zero and their signs, and solve for them.
+
+    Each step goes from the last weights towards the optimum for the guessed signs, as far
+    as the true objective falls; weights that reach zero on the way leave.  Once the guess is solved, the
+    zero weight that would help most joins.  It stops early when a step no longer helps, as
+    can happen among features that depend on each other; the weights are near the optimum then.
+    """
+    w = w.copy()
+    signs = np.sign(w)
+    for _ in range(4 * len(w) + 20):
+        grad = cross - cov @ w
+        if converged(w, grad):
+            return w
+        on = signs != 0
+        if not on.any() or np.max(np.abs(grad[on] - alpha * signs[on])) <= 1e-5 * alpha:
+            gain = np.where(on, 0.0, np.abs(grad))
+            best = int(gain.argmax())
+            if gain[best] <= alpha:
+                return w
+            signs[best] = np.sign(grad[best])
+            on[best] = True
+        block = cov[np.ix_(on, on)]
+        ridge = 1e-8 * float(np.trace(block)) / len(block) + 1e-300
+        step = np.linalg.solve(block + ridge * np.eye(len(block)), cross[on] - alpha * signs[on]) - w[on]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            zero_at = -w[on] / step
+        stops = np.append(zero_at[(zero_at > 0) & (zero_at < 1)], 1.0)
+        slope, bend = -float(grad[on] @ step), float(step @ block @ step)
+        value = stops * slope + stops**2 * bend / 2 + alpha * np.abs(w[on] + stops[:, None] * step).sum(1)
+        chosen = int(value.argmin())
+        if not value[chosen] < alpha * np.abs(w[on]).sum():
+            return w
+        moved = w[on] + stops[chosen] * step
+        moved[zero_at == stops[chosen]] = 0.0
+        w[on] = moved
+        signs = np.sign(w)
+    return w
+
+
 def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None, tol: float = 1e-4) -> tuple[np.ndarray, float]:
     """Minimise (1/2n)|y - b - Xw|^2 + alpha |w|_1 by coordinate descent; returns (w, b).
 
     A fit ends once the duality gap falls below ``tol`` times the label's
-    variance, the usual stopping rule for lasso coordinate descent.  With more
-    features than rows the sweeps creep, so now and then the equations of the
-    non-zero weights are solved directly, and the solution is taken if it meets
-    the same rule.  Raises RuntimeError for a fit that never meets it.
+    variance, the usual stopping rule for lasso coordinate descent.  A search for
+    the signs of the weights mostly gets there in a few steps.  Where it gives up,
+    coordinates are swept; with more features than rows the sweeps creep, so now and then
+    the equations of the non-zero weights are solved directly, and the solution is taken if it
+    meets the same rule.  Raises RuntimeError for a fit that never meets it.
     """
     mx, cov, cross, my = m.centred()
     yy = m.syy / m.n - my * my
@@ -143,7 +189,6 @@ def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None, tol: float
     w = [0.0] * p if w0 is None else [float(v) for v in w0]
     diag = [float(v) for v in np.diag(cov)]
     cols = [np.ascontiguousarray(cov[:, j]) for j in range(p)]
-    grad = cross - cov @ np.array(w)  # X'r / n for the centred residual r
 
     def converged(wa: np.ndarray, grad: np.ndarray) -> bool:
         r2 = max(yy - 2 * cross @ wa + wa @ cov @ wa, 0.0)
@@ -152,6 +197,11 @@ def lasso_fit(m: Moments, alpha: float, w0: np.ndarray | None = None, tol: float
         gap = 0.5 * r2 * (1 + scale * scale) + alpha * float(np.abs(wa).sum()) - scale * (yy - cross @ wa)
         return gap <= tol * max(yy, 1e-300)
 
+    found = _search_signs(np.array(w), cov, cross, alpha, converged)
+    grad = cross - cov @ found  # X'r / n for the centred residual r
+    if converged(found, grad):
+        return found, float(my - mx @ found)
+    w = found.tolist()
     for sweep in range(1, MAX_SWEEPS + 1):
         _sweep(w, grad, cols, diag, alpha, range(p))
         wa = np.array(w)
@@ -237,12 +287,17 @@ def lasso_cv(
 ) -> LassoCV:
     """Choose the penalty by the lowest mean validation error over ``folds`` folds, then refit."""
     with_folds = assign_folds(df.select(key, label, *features), key, folds, seed)
-    per_fold = fold_moments(with_folds, features, label, "fold", folds)
+    return lasso_from_moments(df.sparkSession, fold_moments(with_folds, features, label, "fold", folds), n_alphas)
+
+
+def lasso_from_moments(spark: SparkSession, per_fold: list[Moments], n_alphas: int = 100) -> LassoCV:
+    """The same choice and refit, from the moments of every fold."""
+    folds = len(per_fold)
     total = per_fold[0]
     for m in per_fold[1:]:
         total = total + m
     alphas = alpha_grid(total, n_alphas)
-    rows = _paths(df.sparkSession, per_fold, total, alphas)
+    rows = _paths(spark, per_fold, total, alphas)
     path = sorted(
         [(r["alpha"], r["fold"], r["validation_mse"], r["nonzero"]) for r in rows if r["fold"] >= 0],
         key=lambda t: (t[1], -t[0]),

@@ -74,3 +74,25 @@ def cutoff_table(predictions: DataFrame) -> DataFrame:
         share("true_positives", "ones").alias("recall"),
         share("false_positives", "zeros").alias("false_positive_rate"),
     )
+
+
+def auc_table(scores: DataFrame, by: str) -> DataFrame:
+    """(``by``, auc) of (``by``, TARGET, probability): the share of all pairs of a positive and a negative row in which
+    the positive one scores higher, equal scores counting half; null without such pairs.
+
+    Rows are first counted per score.  The scores are then cut into ranges of about equally
+    many, so the negatives below each score come from the totals of lower ranges and a
+    window over its own one.
+    """
+    counts = scores.groupBy(by, "probability").agg(
+        F.count_if(F.col(LABEL) == 1).alias("ones"), F.count_if(F.col(LABEL) == 0).alias("zeros"))
+    ranks = F.array(*[F.lit(i / 256) for i in range(1, 256)])
+    bounds = counts.groupBy(by).agg(F.percentile_approx("probability", ranks, 10_000).alias("bounds"))
+    placed = counts.join(bounds, by).withColumn("range", F.size(F.filter("bounds", lambda b: b < F.col("probability")))).drop("bounds")
+    lower = Window.partitionBy(by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # at most 256 rows
+    totals = placed.groupBy(by, "range").agg(F.sum("zeros").alias("n")).select(by, "range", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("before"))
+    inside = Window.partitionBy(by, "range").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("before") + F.coalesce(F.col("inside"), F.lit(0)) + F.col("zeros") / 2
+    wins = placed.withColumn("inside", F.sum("zeros").over(inside)).join(totals, [by, "range"]).withColumn("wins", F.col("ones") * below)
+    sums = wins.groupBy(by).agg(F.sum("wins").alias("wins"), (F.sum("ones").cast("double") * F.sum("zeros")).alias("pairs"))
+    return sums.select(by, F.when(F.col("pairs") > 0, F.col("wins") / F.col("pairs")).alias("auc"))

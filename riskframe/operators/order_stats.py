@@ -148,21 +148,31 @@ def exact_medians(df: DataFrame, cols: list[str], accuracy: int = DEFAULT_ACCURA
 
     The median is the middle value of an odd count and the mean of the two
     middle values of an even count.
+
+    Columns are turned into rows first, so two small plans serve any number of them: one finds a
+    range around each median, the other counts the values below it and walks those inside.  A column
+    with no more than ``accuracy`` values is walked whole.
     """
     if not cols:
         return {}
-    row = df.agg(*[F.count(c).alias(c) for c in cols]).collect()[0]
-    counts = {c: int(row[c]) for c in cols}
-    ranks = {c: sorted({(n - 1) // 2, n // 2}) for c, n in counts.items() if n > 0}
-    values = kth_values(df, ranks, accuracy, counts)
-    out = {}
-    for c in cols:
-        n = counts[c]
-        if n == 0:
-            out[c] = (0, None)
-        else:
-            out[c] = (n, (values[(c, (n - 1) // 2)] + values[(c, n // 2)]) / 2.0)
-    return out
+    cells = [F.struct(F.lit(i).alias("slot"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
+    values = df.select(F.inline(F.array(*cells))).where("v IS NOT NULL")
+    near = [0.5 - 4 / accuracy, 0.5 + 4 / accuracy]
+    ranges = values.groupBy("slot").agg(F.count("v").alias("n"), F.percentile_approx("v", near, accuracy).alias("near")).collect()  # one row per column
+    if not ranges:
+        return dict.fromkeys(cols, (0, None))
+    bounds = df.sparkSession.createDataFrame(
+        [(r["slot"], r["n"], *(r["near"] if r["n"] > accuracy else (None, None))) for r in ranges], "slot int, n bigint, low double, high double"
+    )
+    placed = values.join(F.broadcast(bounds), "slot").where("high IS NULL OR v <= high")
+    inside = F.when(F.col("low").isNull() | (F.col("v") >= F.col("low")), F.col("v"))
+    counts = placed.groupBy("slot", "n", inside.alias("v")).agg(F.count(F.lit(1)).alias("times"))
+    upto = F.sum("times").over(Window.partitionBy("slot").orderBy(F.asc_nulls_first("v")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    holds = lambda k: (F.col("upto") > k) & (F.col("upto") - F.col("times") <= k)
+    middle = [F.max(F.when(holds(k), F.col("v"))) for k in (F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2))]
+    found = counts.withColumn("upto", upto).groupBy("slot").agg(((middle[0] + middle[1]) / 2).alias("median")).collect()
+    medians, sizes = {r["slot"]: r["median"] for r in found}, {r["slot"]: r["n"] for r in ranges}
+    return {c: (int(sizes.get(i, 0)), medians.get(i)) for i, c in enumerate(cols)}
 
 
 def approx_medians(df: DataFrame, cols: list[str], accuracy: int = 10_000):

@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe import jobs
 from riskframe.operators.classifiers import NeighbourSearch
-from riskframe.operators.metrics import cutoff_table
+from riskframe.operators.metrics import auc_table, cutoff_table
 from riskframe.plans.training import MODEL_NAMES, TrainingRun, input_fingerprint, source_paths
 from riskframe.session import scratch_path
 
@@ -120,3 +121,24 @@ def test_cutoff_table_agrees_with_the_confusion_matrix(spark, sf01, run_dir):
     cells = run.confusion().where("Model = 'Logistic Regression' AND predicted = 1").toPandas().set_index("actual").rows
     assert (table.true_positives[65], table.false_positives[65]) == (cells[1], cells[0])
     assert (table[["flagged", "true_positives", "false_positives"]].diff().dropna() <= 0).all(axis=None)
+
+
+def test_auc_equals_all_pairs_with_ties(spark):
+    rng = np.random.default_rng(6)
+    rows = [(name, int(rng.random() < 0.3), float(np.round(rng.random(), digits))) for name, digits in (("a", 1), ("b", 6)) for _ in range(400)]
+    rows += [("only positives", 1, 0.4)] * 3
+    got = {r.g: r.auc for r in auc_table(spark.createDataFrame(rows, "g string, TARGET int, probability double"), "g").collect()}
+    for name in ("a", "b"):
+        ones, zeros = ([p for g, t, p in rows if g == name and t == label] for label in (1, 0))
+        wins = sum((p > q) + (p == q) / 2 for p in ones for q in zeros)
+        assert got[name] == pytest.approx(wins / len(ones) / len(zeros))
+    assert got["only positives"] is None
+
+
+def test_ablation_leaves_out_each_source(spark, sf01):
+    table = {r.left_out: r for r in jobs.history_source_ablation(spark, sf01).collect()}
+    assert set(table) == {"none", "bureau", "installments_payments", "pos_cash_balance", "credit_card_balance", "previous_application"}
+    for name, row in table.items():
+        assert 0 < row.kept_features <= row.features and row.auc > 0.5
+        assert row.auc_loss == pytest.approx(table["none"].auc - row.auc)
+        assert name == "none" or row.features < table["none"].features
