@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from riskframe.session import ship_with_tasks
 
 # Words whose segmentation a task remembers; the rest is solved again.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
+# Words whose other segmentations a task remembers.
+REMEMBERED_CHOICES = 20_000
 # Characters without a piece cost this much more than the worst piece, and become bytes.
 BYTE_PENALTY = 10.0
 _WORDS = re.compile(r" *[^ \n]+|\n| +")
@@ -201,7 +203,7 @@ class WordTable(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         """Solve the words that are new."""
-        new = [w for w in set(words) if w not in self]
+        new = [w for w in dict.fromkeys(words) if w not in self]
         for word, merged in zip(new, self.segmenter.merged(new), strict=True):
             ids, score, gap = self.segmenter.best(word)
             if merged is not None and merged != ids:  # the lattice has a better choice, which costs nothing
@@ -215,6 +217,8 @@ class WordTable(dict):
     def others(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best other segmentations of a learnt word: (loss, ids)."""
         if word not in self.found:
+            if len(self.found) >= REMEMBERED_CHOICES:
+                self.found.clear()
             row = self[word]
             own, score = tuple(self.ids[self.ends[row] : self.ends[row + 1]]), self.scores[row]
             choices = self.segmenter.n_best(word, n + 1)
@@ -231,10 +235,9 @@ def alternatives(words: list[str], gaps: np.ndarray, starts: np.ndarray, table:
     """The ``n - 1`` next best segmentations: (loss against the best, [(piece offset, pieces replaced, new ids)])."""
     if n < 2 or not len(gaps):
         return []
-    cheapest = np.argsort(gaps, kind="stable")[: n - 1] if len(gaps) <= 4 * n else None
-    if cheapest is None:
-        few = np.argpartition(gaps, n - 1)[: n - 1]
-        cheapest = few[np.argsort(gaps[few], kind="stable")]
+    # Of equally cheap words the shortest go first: they recur, so their choices are remembered.
+    few = np.flatnonzero(gaps <= np.partition(gaps, n - 2)[n - 2]) if len(gaps) >= n else np.arange(len(gaps))
+    cheapest = few[np.lexsort((np.diff(starts)[few], gaps[few]))][: n - 1]
     combined: list[tuple[float, list]] = [(0.0, [])]
     for w in cheapest.tolist():
         if not np.isfinite(gaps[w]):
