@@ -3,12 +3,12 @@
 Applicants are spread over a fixed number of hash buckets.  Layout under the
 store folder:
 
-* ``partials/batch=<id>/bucket=<b>``: mergeable sums of each applied batch, per applicant and version;
+* ``partials/attempt=<a>/bucket=<b>``: mergeable sums of one attempt to apply a batch, per applicant and version;
 * ``features/v=<n>/bucket=<b>``: the rows of bucket ``b`` as written by version ``n``;
 * ``manifest/<n>``: which version holds each bucket after version ``n``;
-* ``applied/<n>``: the batch that version ``n`` applied.
+* ``applied/<n>``: the batch that version ``n`` applied, and the attempt that holds its sums.
 
-Applying a batch overwrites its own partials folder, recomputes the features
+Applying a batch writes its sums to a new folder, recomputes the features
 of just the applicants it touches (from the stored sums of all batches, never
 from old payments, reading only the buckets they live in), carries the untouched rows of those buckets
 over by an anti join, and writes only the touched buckets as a new version.
@@ -20,6 +20,7 @@ The work per batch is bounded by the buckets it touches.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,23 +80,26 @@ class InstallmentFeatureStore:
         """Upsert the features of every applicant that ``payments`` touches."""
         latest, holders = self._manifest()
         version = latest + 1
-        folder = os.path.join(self.root, "partials", f"batch={batch_id}")
+        # Every attempt has its own folder, so one that stops leaves the sums of an earlier one alone.
+        attempt = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+        folder = os.path.join(self.root, "partials", f"attempt={attempt}")
         rows = installment_partials(conform(payments, INSTALLMENTS_PAYMENTS))
         rows.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(folder)
 
         touched_keys = self.spark.read.parquet(folder).select(KEY, "bucket").distinct()
         touched = sorted(r["bucket"] for r in touched_keys.select("bucket").distinct().collect())
         if touched:
-            # Batches whose merge never finished are not part of the history.
-            known = {r["batch"] for r in self._read_json("applied")} | {batch_id}
+            # The latest finished attempt of each batch makes up the history.
+            finished = sorted(self._read_json("applied"), key=lambda r: r["version"])
+            known = {r["batch"]: r["attempt"] for r in finished} | {batch_id: attempt}
             partials = os.path.join(self.root, "partials")
             history = (
                 self.spark.read.option("basePath", partials)
-                .parquet(*[os.path.join(partials, f"batch={b}") for b in sorted(known)])
+                .parquet(*[os.path.join(partials, f"attempt={a}") for a in sorted(known.values())])
                 .where(F.col("bucket").isin(touched))
             )
             fresh = merge_installment_partials(
-                history.join(touched_keys.select(KEY), KEY, "left_semi").drop("batch", "bucket")
+                history.join(touched_keys.select(KEY), KEY, "left_semi").drop("attempt", "bucket")
             ).select(*INSTALLMENT_COLUMNS)
             kept = self._features(holders, touched).join(touched_keys.select(KEY), KEY, "left_anti")
             merged = kept.unionByName(fresh).withColumn("bucket", self._bucket())
@@ -108,7 +112,7 @@ class InstallmentFeatureStore:
             [(version, b, v) for b, v in sorted(holders.items())] or [(version, -1, -1)],
             "version int, bucket int, holder int",
         ).write.mode("overwrite").json(os.path.join(self.root, "manifest", f"{version:08d}"))
-        self.spark.createDataFrame([(version, batch_id)], "version int, batch string").write.mode(
+        self.spark.createDataFrame([(version, batch_id, attempt)], "version int, batch string, attempt string").write.mode(
             "overwrite"
         ).json(os.path.join(self.root, "applied", f"{version:08d}"))
         return self.table()

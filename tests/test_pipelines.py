@@ -161,3 +161,23 @@ def test_current_table_ignores_an_unfinished_batch(spark):
     for _ in range(2):
         table.merge(rows(("a", 3)), 2)
         assert seen() == {("a", 3), ("b", 2), (None, 2)}
+
+
+def test_a_repeated_batch_that_stops_midway_loses_no_payments(spark, sf001, monkeypatch):
+    from riskframe.plans import refresh
+
+    payments = read_table(spark, sf001, "installments_payments")
+    part = F.pmod(F.xxhash64("SK_ID_PREV"), F.lit(2))
+    store = InstallmentFeatureStore(spark, scratch_path(spark, "refresh-stop-test"), buckets=4)
+    before = store.apply("first", payments.where(part == 0)).toPandas()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "merge_installment_partials", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.apply("first", payments.where(part == 0))
+    frames_equal(store.table().toPandas(), before, "SK_ID_CURR")
+    after = store.apply("second", payments.where(part == 1)).toPandas()
+    frames_equal(after, jobs.installment_features(spark, sf001).toPandas(), "SK_ID_CURR", rtol=1e-6)
