@@ -62,7 +62,7 @@ class CurrentTable:
                 note = self.spark.read.schema("batch long").json(self._path("finished", turn)).first()
             except AnalysisException:
                 continue
-            if note and note["batch"] < before:
+            if note and 0 <= note["batch"] < before:
                 batches[turn] = note["batch"]
         return max(batches, key=batches.get, default=None)
 
@@ -80,9 +80,14 @@ class CurrentTable:
             rows = rows.unionByName(self.spark.read.parquet(self._path("rows", last)).withColumn("_new", F.lit(0)))
         values = [c for c in changed.columns if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("row")).select(*self.keys, "row.*")
+        self._note(turn, -1)  # a replayed batch rewrites the folder that readers use, so they go back to the other one
         newest.write.mode("overwrite").parquet(self._path("rows", turn))
         if derive:
             derive(self.spark.read.parquet(self._path("rows", turn))).write.mode("overwrite").parquet(self._path("derived", turn))
+        self._note(turn, batch)
+
+    def _note(self, turn: int, batch: int) -> None:
+        """Say which batch a folder holds; -1 for none."""
         self.spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("overwrite").json(self._path("finished", turn))
 
 

@@ -181,3 +181,19 @@ def test_a_repeated_batch_that_stops_midway_loses_no_payments(spark, sf001, monk
     frames_equal(store.table().toPandas(), before, "SK_ID_CURR")
     after = store.apply("second", payments.where(part == 1)).toPandas()
     frames_equal(after, jobs.installment_features(spark, sf001).toPandas(), "SK_ID_CURR", rtol=1e-6)
+
+
+def test_a_replayed_batch_that_stops_midway_shows_the_whole_table_before_it(spark):
+    table = streams.CurrentTable(spark, scratch_path(spark, "replay"), ["k"])
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k long, v long")
+    table.merge(rows((1, 1), (2, 2)), 0)
+    table.merge(rows((2, 5), (3, 3)), 1)
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        table.merge(rows((2, 5), (3, 3)), 1, derive=stop)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 2)]
+    table.merge(rows((2, 5), (3, 3)), 1)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 1), (2, 5), (3, 3)]
