@@ -10,7 +10,7 @@ aggregation, so the final left joins onto ``application`` reuse that layout.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.expressions import (
@@ -179,6 +179,37 @@ def credit_card_features(credit_card: DataFrame) -> DataFrame:
     )
 
 
+def account_partials(months: DataFrame, amounts: tuple[str, ...] = ()) -> DataFrame:
+    """Past-due counts and sums, and sums of the ``amounts``, per (applicant, account), which can be merged later."""
+    return months.where(F.col(KEY).isNotNull()).groupBy(KEY, "SK_ID_PREV").agg(
+        F.sum(flag_above("SK_DPD_DEF")).alias("TIMES"), F.sum("SK_DPD_DEF").alias("TOTAL"), F.max("SK_DPD_DEF").alias("MAX"),
+        *[F.count(c).alias(f"{c}_N") for c in amounts], *[F.sum(c).alias(f"{c}_SUM") for c in amounts],
+    )
+
+
+def _merged_accounts(suffix: str = "") -> list[Column]:
+    return [
+        F.count_distinct("SK_ID_PREV").alias(f"PREVIOUS_ACCOUNTS{suffix}"),
+        F.sum("TIMES").cast("bigint").alias(f"TIMES_PAST_DUE{suffix}"),
+        F.coalesce(F.sum("TOTAL"), F.lit(0)).cast("bigint").alias(f"TOTAL_DPD{suffix}"),
+        F.max("MAX").cast("bigint").alias(f"MAX_DPD{suffix}"),
+    ]
+
+
+def merge_pos_cash_partials(partials: DataFrame) -> DataFrame:
+    """The point-of-sale features from any number of partial rows per account."""
+    return partials.groupBy(KEY).agg(*_merged_accounts())
+
+
+def merge_credit_card_partials(partials: DataFrame) -> DataFrame:
+    """The card features from any number of partial rows per account."""
+    n = F.sum("AMT_TOTAL_RECEIVABLE_N")
+    mean = nan_to_null(F.when(n > 0, F.sum("AMT_TOTAL_RECEIVABLE_SUM") / n))
+    return partials.groupBy(KEY).agg(*_merged_accounts("_CREDIT"), mean.alias("AVG_AMT_TOT_RECEIVABLE")).withColumn(
+        "AVG_TOT_REC_PAST_DUE_INTERR", F.col("AVG_AMT_TOT_RECEIVABLE") * F.col("TIMES_PAST_DUE_CREDIT").cast("double")
+    )
+
+
 # --------------------------------------------------------------------------- earlier applications
 
 PREVIOUS_GROUPS = {"PREVIOUS_STATUS": "NAME_CONTRACT_STATUS", "PREVIOUS_YIELD": "NAME_YIELD_GROUP"}

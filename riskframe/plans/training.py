@@ -340,6 +340,10 @@ class TrainingRun:
         scores.write.mode("overwrite").parquet(out)
         return self.spark.read.parquet(out)
 
+    def scored(self, applicants: DataFrame) -> DataFrame:
+        """SK_ID_CURR, probability and prediction by the stored logistic model, not yet written."""
+        return clf.logistic_scores(self.logistic_model(), self.prepared(applicants)).select(KEY, "probability", "prediction")
+
     def score(self, applicants: DataFrame, out: str | None = None) -> DataFrame:
         """Probability of default and decision for any applicant rows, never refitting.
 
@@ -347,7 +351,6 @@ class TrainingRun:
         unseen levels give all-zero indicators and missing values the stored
         medians.  The scores are written to ``out`` (default: the run folder).
         """
-        scored = clf.logistic_scores(self.logistic_model(), self.prepared(applicants)).select(KEY, "probability", "prediction")
         target = out or self.path("scores")
-        scored.write.mode("overwrite").parquet(target)
+        self.scored(applicants).write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)
