@@ -27,8 +27,10 @@ MAX_EVIDENCE = 60
 # Pages that a suffix's (a host's) prior weighs against the pages seen under it.
 PRIOR_PAGES = 5.0
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
-_DECLARED = r"(?i)<html[^>]*\slang\s*=\s*[\"']?([a-z]+)"
+# A comment, script or style sheet that is never closed hides the rest of the page, as in browsers.
+# No alternative reads on past a place where it has failed before, so the time grows with the page alone.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)|<[^<>]*>", re.S | re.I)
+_DECLARED = r"(?i)<html[^<>]*\slang\s*=\s*[\"']?([a-z]+)"
 
 
 def _fold_table() -> np.ndarray:
@@ -125,7 +127,8 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, id_col: str = "pag
     ``pages`` has an id, url and html; ``labelled`` has text and lang.  Returns
     the id, host, declared (language in the markup, empty without one),
     text_language (by the text alone), language, probability.  A page's own text
-    is taken out of its host's counts, so a page never confirms itself.  Null
+    is taken out of its host's counts; in the sums of its address suffix and of
+    the languages that markup declares it counts as one page among all.  Null
     or empty pages are judged by host, suffix and declaration; repeated rows are
     judged one by one.  Raises ValueError when ``labelled`` has no usable row.
     """

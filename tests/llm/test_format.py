@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import random
+import time
 
 import pytest
 
@@ -155,3 +156,12 @@ def test_languages_of_held_out_pages(spark):
     right = sum(got[i].language == ("aa", "bb")[i % 2] for i in range(300))
     assert right >= 297
     assert all(0 < r.probability <= 1 for r in got.values())
+
+
+def test_pages_of_unclosed_tags_take_time_in_proportion_to_their_length():
+    # Made-up broken markup; a pattern that starts anew at every tag would take minutes for each.
+    for tag in ("<script>", "<style ", "<!--", "<", "<a b=", "</script "):
+        start = time.monotonic()
+        assert len(languages._HIDDEN.sub(" ", "text " + tag * (1_000_000 // len(tag)))) >= 5
+        assert time.monotonic() - start < 5
+    assert languages._HIDDEN.sub("", "a<b>c</b><!-- <i> -->d<SCRIPT>x<y</script >e<style>") == "acde"
