@@ -25,6 +25,8 @@ PAD_WORDS, PAD_CHARS = 50, 5
 # Share of a group that the covariance is fitted on.
 CENTRAL_SHARE = 0.75
 CONCENTRATION_STEPS = 3
+# Tasks that may share the rows of one source while they meet its bounds.
+SOURCE_PARTS = 32
 # A source with this many texts counts as much as its whole language in its bounds, and a language
 # as much as all texts; with fewer it counts less, with more it counts more.
 BORROWED_TEXTS = 100
@@ -151,9 +153,17 @@ def _group_key(lang: str | None, source: str | None) -> Column:
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Join rows to the one row of their group; whole languages and the whole corpus are few, and their many rows stay where they are."""
+    """Join rows to the one row of their group.
+
+    Whole languages and the whole corpus are few, and their many rows stay where
+    they are.  A source's rows are dealt over ``SOURCE_PARTS`` copies of its row,
+    so that a large source does not meet in one task.
+    """
     wide = F.col("group").endswith("\2\1")
-    return rows.where(wide).join(F.broadcast(groups.where(wide)), "group").union(rows.where(~wide).join(groups.where(~wide), "group"))
+    dealt = rows.where(~wide).withColumn("part", F.pmod(F.monotonically_increasing_id(), F.lit(SOURCE_PARTS)).cast("int"))
+    copies = groups.where(~wide).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    near = dealt.join(copies, ["group", "part"]).drop("part")
+    return rows.where(wide).join(F.broadcast(groups.where(wide)), "group").unionByName(near)
 
 
 def fit_outlier_bounds(stats: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
