@@ -38,6 +38,9 @@ from riskframe.session import ship_with_tasks
 REMEMBERED_WORDS = 250_000
 # Words whose other segmentations a task remembers.
 REMEMBERED_CHOICES = 20_000
+# Words of up to so many characters are solved together, so many at a time.
+TOGETHER_CHARS = 40
+TOGETHER_WORDS = 4096
 # Characters without a piece cost this much more than the worst piece, and become bytes.
 BYTE_PENALTY = 10.0
 _WORDS = re.compile(r" *[^ \n]+|\n| +")
@@ -96,6 +99,12 @@ class Segmenter:
             self.id_scores |= {i: 0.0 if b & 0xC0 == 0x80 else vocabulary.worst - BYTE_PENALTY for b, i in enumerate(vocabulary.byte_ids)}
         # Every beginning of a piece: (id, score), or None where it is no piece itself.
         self.pieces = {p[:n]: vocabulary.scores.get(p[:n]) for p in vocabulary.scores for n in range(1, len(p) + 1)}
+        # The same as a tree for many words at once: sorted steps (node and next character), and where each leads.
+        numbers = {"": 0} | {p: i for i, p in enumerate(self.pieces, 1)}
+        steps = np.array([numbers[p[:-1]] << 21 | ord(p[-1]) for p in self.pieces])
+        order = np.argsort(steps)
+        self.steps, self.targets = steps[order], order + 1
+        self.node_ids, self.node_scores = map(np.array, zip((-1, -math.inf), *(p or (-1, -math.inf) for p in self.pieces.values())))
 
     def as_bytes(self, char: str) -> tuple[tuple[int, ...], float]:
         """Ids and score of a character that has no piece."""
@@ -158,6 +167,59 @@ class Segmenter:
         ids.reverse()
         return ids, best[-1], best[-1] - second
 
+    def best_of_each(self, words: list[str]) -> list[tuple[list[int], float, float]]:
+        """What ``best`` gives for every word."""
+        found: list[tuple[list[int], float, float] | None] = [None] * len(words)
+        short = sorted((i for i, w in enumerate(words) if 0 < len(w) <= TOGETHER_CHARS), key=lambda i: len(words[i]))
+        for first in range(0, len(short), TOGETHER_WORDS):
+            some = short[first : first + TOGETHER_WORDS]
+            for i, solved in zip(some, self._together([words[i] for i in some]), strict=True):
+                found[i] = solved
+        return [solved or self.best(word) for solved, word in zip(found, words, strict=True)]
+
+    def _together(self, words: list[str]) -> list[tuple[list[int], float, float] | None]:
+        """The Viterbi pass over many words at once; None for words with a character that has no piece."""
+        each, sizes = np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words))
+        width = int(sizes.max())
+        chars = np.full((len(words), width + 1), -1)
+        inside = np.arange(width + 1) < sizes[:, None]
+        chars[inside] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+
+        # By length of the pieces: score and id of the piece at each place of each word.
+        pieces = []
+        word, start = np.nonzero(inside)
+        node = np.zeros(len(word), np.int64)
+        while len(word):
+            step = node << 21 | chars[word, start + len(pieces)]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = np.flatnonzero(self.steps[at] == step)
+            word, start, node = word[known], start[known], self.targets[at[known]]
+            scores, ids = np.full((width, len(words)), -math.inf), np.zeros((width, len(words)), np.int64)
+            scores[start, word], ids[start, word] = self.node_scores[node], self.node_ids[node]
+            pieces.append((scores, ids))
+        unknown = (inside[:, :width].T & np.isinf(pieces[0][0])).any(axis=0)
+
+        best, second = np.full((2, width + 1, len(words)), -math.inf)
+        size, piece = np.zeros((2, width + 1, len(words)), np.int64)
+        best[0] = 0.0
+        for start in range(width):
+            for n, (scores, ids) in enumerate(pieces[: width - start], 1):
+                end, score = start + n, best[start] + scores[start]
+                better = score > best[end]
+                second[end] = np.where(better, np.maximum(best[end], second[start] + scores[start]), np.maximum(second[end], score))
+                for to, new in ((best, score), (size, n), (piece, ids[start])):
+                    to[end] = np.where(better, new, to[end])
+
+        at, path = np.where(unknown, 0, sizes), [np.full(len(words), -1)]
+        while at.any():
+            path.append(np.where(at > 0, piece[at, each], -1))
+            at = at - size[at, each]
+        ids = np.array(path[::-1]).T
+        flat, ends = ids[ids >= 0].tolist(), np.cumsum((ids >= 0).sum(axis=1)).tolist()
+        total = best[sizes, each]
+        solved = zip(unknown.tolist(), [0, *ends], ends, total.tolist(), (total - np.where(unknown, 0.0, second[sizes, each])).tolist())
+        return [None if no else (flat[a:b], score, gap) for no, a, b, score, gap in solved]
+
     def merged(self, words: list[str]) -> list[list[int] | None]:
         """Ids of each word by the merges of a BPE model.
 
@@ -204,8 +266,7 @@ class WordTable(dict):
     def learn(self, words: Iterable[str]) -> None:
         """Solve the words that are new."""
         new = [w for w in dict.fromkeys(words) if w not in self]
-        for word, merged in zip(new, self.segmenter.merged(new), strict=True):
-            ids, score, gap = self.segmenter.best(word)
+        for word, merged, (ids, score, gap) in zip(new, self.segmenter.merged(new), self.segmenter.best_of_each(new), strict=True):
             if merged is not None and merged != ids:  # the lattice has a better choice, which costs nothing
                 ids, score, gap = merged, sum(map(self.segmenter.id_scores.__getitem__, merged)), 0.0
             self.ids.extend(ids)

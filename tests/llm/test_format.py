@@ -165,3 +165,13 @@ def test_pages_of_unclosed_tags_take_time_in_proportion_to_their_length():
         assert len(languages._HIDDEN.sub(" ", "text " + tag * (1_000_000 // len(tag)))) >= 5
         assert time.monotonic() - start < 5
     assert languages._HIDDEN.sub("", "a<b>c</b><!-- <i> -->d<SCRIPT>x<y</script >e<style>") == "acde"
+
+
+@needs_model
+def test_words_solved_together_equal_words_solved_alone():
+    segmenter = pieces.Segmenter(pieces.load_vocabulary(MODEL))
+    rng = random.Random(5)
+    words = ["", " ", "\n", "☃", " a\U0001f600b", "x" * 41, "the" * 30]
+    words += ["".join(rng.choice(" aeinrstéß中0") for _ in range(rng.randint(1, 45))) for _ in range(3000)]
+    assert segmenter.best_of_each(words) == [segmenter.best(w) for w in words]
+    assert segmenter.best_of_each([]) == []
