@@ -165,6 +165,26 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert len(pred) == 60 and got_df.count() == 180
 
 
+def test_nearest_neighbours_across_cells_and_among_copies(spark):
+    rng = np.random.default_rng(8)
+    train_x = np.round(rng.normal(size=(4_000, 4)), 1)
+    train_x[:1_500] = train_x[0]  # more copies than a cell holds
+    test_x = np.vstack([train_x[0], np.round(rng.normal(size=(300, 4)) * 2, 1)])
+    train = _vectors(spark, [(5_000 - i, i % 2, x.tolist()) for i, x in enumerate(train_x)])
+    test = _vectors(spark, [(10_000 + i, 0, x.tolist()) for i, x in enumerate(test_x)])
+    search = clf.NeighbourSearch(train, 3, seed=1, cell_rows=600)
+    assert search.points.groupBy("cell").count().where("count <= 1200").count() > 2
+    assert search.candidates(test).count() < 301 * 3 * 4
+    got = clf.nearest_neighbours(train, test, cell_rows=600).toPandas()
+    assert len(got) == 3 * 301
+    for i, q in enumerate(test_x):
+        d = np.sqrt(sum((train_x[:, j] - q[j]) ** 2 for j in range(4)))
+        order = np.lexsort((5_000 - np.arange(4_000), d))[:3]
+        mine = got[got.SK_ID_CURR == 10_000 + i].sort_values("rank")
+        assert mine.neighbour.tolist() == (5_000 - order).tolist()
+        assert np.allclose(mine.distance, d[order])
+
+
 @pytest.mark.parametrize("model", [clf.decision_tree, clf.linear_svm])
 def test_classifiers_separate_what_is_separable(spark, model):
     rng = np.random.default_rng(4)
