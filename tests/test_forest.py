@@ -66,3 +66,16 @@ def test_no_rows_to_predict_and_no_rows_to_learn_from(spark):
     rows = vectors(spark, [[1.0], [2.0]], [0, 1])
     assert forest.predict_forest(forest.fit_forest(rows), rows.limit(0)).count() == 0
     assert [r.prediction for r in forest.predict_forest(forest.fit_forest(rows.limit(0)), rows).collect()] == [0, 0]
+
+
+def test_rows_meet_the_parts_of_deep_trees_in_one_step(spark, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 60)
+    rng = np.random.default_rng(7)
+    rows = vectors(spark, rng.normal(size=(500, 3)), rng.integers(0, 2, 500))
+    parts = forest.fit_forest(rows, trees=2)
+    assert parts.agg({"level": "max"}).first()[0] > 1
+    written = []
+    monkeypatch.setattr(forest, "materialize", lambda df, purpose: written.append(purpose) or df)
+    got = forest.predict_forest(parts, rows)
+    assert written == ["forest-groups"]
+    assert got.where("prediction = TARGET").count() > 400
