@@ -142,3 +142,11 @@ def test_ablation_leaves_out_each_source(spark, sf01):
         assert 0 < row.kept_features <= row.features and row.auc > 0.5
         assert row.auc_loss == pytest.approx(table["none"].auc - row.auc)
         assert name == "none" or row.features < table["none"].features
+
+
+def test_rows_for_the_classifiers_are_not_sent_to_every_task(spark, sf01, run_dir, monkeypatch):
+    run = TrainingRun(spark, source_paths(sf01), run_dir=run_dir)
+    stage = run.stage
+    monkeypatch.setattr(run, "stage", lambda name, build: build() if name == "model_rows" else stage(name, build))
+    plan = run.model_rows()._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
