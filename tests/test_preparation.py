@@ -114,3 +114,12 @@ def test_a_level_named_nan_shares_the_missing_indicator(spark):
     got = {r.SK_ID_CURR: r.FEATURES for r in table.collect()}
     assert set(got[1]) == {"C_nan", "C_b"}
     assert got[1] == got[2] and got[1]["C_nan"] > 0 > got[3]["C_nan"]
+
+
+def test_map_features_are_clean_and_look_up_each_key_once(spark):
+    rows = [(1, {"a": 2.0, "b": float("inf")}), (2, {"a": float("nan")}), (3, None), (4, {"a": None}), (5, {})]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, m map<string,double>")
+    features = dict(prep.Preparation(numeric=[("m_a", "m", "a"), ("m_b", "m", "b")]).candidate_columns())
+    got = df.select("SK_ID_CURR", *[c.alias(n) for n, c in features.items()]).orderBy("SK_ID_CURR").collect()
+    assert [tuple(r)[1:] for r in got] == [(2.0, None), (None, 0.0), (None, None), (None, 0.0), (0.0, 0.0)]
+    assert str(features["m_a"]).count("map_contains_key") == 1
