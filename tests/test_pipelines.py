@@ -33,6 +33,13 @@ def test_ingest_counts_and_rerun(spark, odd):
         typed_tables(spark, out + "-lost", ["bureau"])["bureau"].count()
 
 
+def test_each_outcome_is_written_by_itself(spark, sf001):
+    out = scratch_path(spark, "outcomes")
+    report = ingest_credit_history(spark, {"application": table_path(sf001, "application")}, out).first()
+    counts = [spark.read.parquet(f"{out}/application/ingest_outcome={part}").count() for part in ("written", "quarantined")]
+    assert counts == [report["rows_written"], 0] and counts[0] == report["rows_read"] > 0
+
+
 def test_quarantined_rows_keep_their_values(spark):
     # A made-up payment without an applicant, whose amount is NaN.
     schema = SCHEMAS["installments_payments"]
