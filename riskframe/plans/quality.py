@@ -17,6 +17,8 @@ LINKS = [
     ("credit_card_balance", "SK_ID_CURR", "application", "SK_ID_CURR"),
 ]
 ACCOUNT_HISTORIES = {"installments_payments", "pos_cash_balance", "credit_card_balance"}
+# Rows that one task compares when it looks for exact repeats.
+ROWS_PER_TASK = 500_000
 
 
 def _flagged(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
@@ -24,6 +26,17 @@ def _flagged(df: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> Data
     return df.join(parent_keys.select(F.col(key), F.lit(1).alias(flag)), key, "left")
 
 
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """One row, ``repeated_rows``: how many rows equal an earlier one in all columns.
+
+    Nearly all rows differ, so counting them where they are read would only fill a task's memory.  They
+    are dealt out by a hash first, about ROWS_PER_TASK to each task.
+    """
+    tasks = df.count() // ROWS_PER_TASK + 1
+    dealt = df.withColumn("_row", F.xxhash64(*df.columns)).repartition(tasks, "_row")
+    return dealt.groupBy("_row", *df.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows"))
+
+
 METRICS = ["rows", "null_key_rows", "orphan_rows", "repeated_rows", "covered_applicants", "unknown_account_rows"]
 
 
@@ -73,9 +86,7 @@ def history_table_profile(tables: dict[str, DataFrame]) -> DataFrame:
             covered = app_keys.join(applicants, "SK_ID_CURR", "left_semi")
             parts.append(_metric_rows(name, covered.agg(F.count(F.lit(1)).alias("covered_applicants"))))
         parts.append(_metric_rows(name, probe.agg(*counts)))
-        parts.append(_metric_rows(name, df.groupBy(*df.columns).count().agg(
-            F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows")
-        )))
+        parts.append(_metric_rows(name, repeated_rows(df)))
     long = reduce(DataFrame.unionByName, parts)
     wide = long.groupBy("table_name").pivot("metric", METRICS).agg(F.first("value"))
     return wide.select("table_name", *[F.col(m).cast("bigint").alias(m) for m in METRICS])
