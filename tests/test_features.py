@@ -119,6 +119,10 @@ def test_loan_status_shares_and_profile(spark, scale):
         assert _maps_equal(shares, want)
 
 
+def test_features_are_not_sent_to_every_task(spark, odd):
+    assert "BroadcastHashJoin" not in jobs.applicant_features(spark, odd)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bureau_features_attach_profile(spark, odd):
     feats = jobs.bureau_features(spark, odd)
     summary = jobs.bureau_summary(spark, odd)
