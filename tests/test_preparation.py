@@ -55,6 +55,13 @@ def test_model_matrix_rejects_null_labels(spark):
         prep.model_matrix(df)
 
 
+def test_split_rows_are_not_sent_to_every_task(spark):
+    split = spark.createDataFrame([(i, "train" if i < 5 else "test") for i in range(1, 6)], "SK_ID_CURR bigint, split string")
+    matrix, _ = prep.train_fitted_matrix(_applicants(spark), split)
+    assert "BroadcastHashJoin" not in matrix._jdf.queryExecution().executedPlan().toString()
+    assert matrix.count() == 5
+
+
 def test_train_fitted_matrix_uses_training_rows_only(spark):
     apps = _applicants(spark)
     split = spark.createDataFrame([(1, "train"), (2, "train"), (3, "train"), (4, "test"), (5, "test")],
