@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import forest
 
@@ -45,6 +46,13 @@ def test_forest_learns_bands_and_predicts_every_row(spark, monkeypatch, rows_per
     assert set(leaves) == {0.0, 1.0}
 
 
+def test_a_tree_of_thirty_thousand_rows_is_grown_in_one_step(spark):
+    x = F.array(F.rand(1), F.rand(2))
+    rows = spark.range(60_000).select(F.col("id").alias("SK_ID_CURR"), F.pmod("id", F.lit(2)).cast("int").alias("TARGET"), x.alias("x"))
+    parts = forest.fit_forest(rows.where("x[0] > 0.5 OR TARGET = 0"), trees=1).collect()
+    assert [p.level for p in parts] == [0]
+
+
 def test_order_of_rows_does_not_matter(spark):
     rng = np.random.default_rng(5)
     rows = vectors(spark, rng.normal(size=(200, 3)), rng.integers(0, 2, 200))
