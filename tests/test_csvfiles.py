@@ -49,6 +49,23 @@ def test_report_counts(spark):
     assert [tuple(r) for r in column_report(empty, "t").collect()] == [("t", "x", "double", 0, 0, 0), ("t", "y", "double", 0, 0, 0)]
 
 
+def test_whole_numbers_stay_whole_beside_missing_ones(spark):
+    table = read_undeclared_csv(spark, folder_with(t="id,n\n1,NA\n,7\n9007199254740993,8\n"))
+    assert dict(table.dtypes) == {"id": "bigint", "n": "bigint"}
+    assert {r.id for r in table.collect()} == {1, None, 9007199254740993}
+
+
+def test_report_counts_numbers_without_making_them_text(spark):
+    table = spark.createDataFrame([(1, 0.0), (2, -0.0), (None, 1.5), (2, None)], "id long, x double")
+    plans = []
+    collect = type(table).collect
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(table), "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+        report = column_report(table, "t")
+    assert plans and "as string" not in plans[0]
+    assert [tuple(r)[3:] for r in report.collect()] == [(4, 1, 2), (4, 1, 2)]
+
+
 def test_a_folder_without_records_is_an_error(spark):
     with pytest.raises(ValueError, match="no CSV"):
         read_undeclared_csv(spark, folder_with(t=""))
