@@ -30,10 +30,12 @@ def repeated_rows(df: DataFrame) -> DataFrame:
     """One row, ``repeated_rows``: how many rows equal an earlier one in all columns.
 
     Nearly all rows differ, so counting them where they are read would only fill a task's memory.  They
-    are dealt out by a hash first, about ROWS_PER_TASK to each task.
+    are dealt out by a hash first, about ROWS_PER_TASK to each task.  The hash does not compress, so it is
+    not sent along but computed again where the rows arrive.
     """
     tasks = df.count() // ROWS_PER_TASK + 1
-    dealt = df.withColumn("_row", F.xxhash64(*df.columns)).repartition(tasks, "_row")
+    row_hash = F.xxhash64(*df.columns)
+    dealt = df.repartition(tasks, row_hash).withColumn("_row", row_hash)
     return dealt.groupBy("_row", *df.columns).count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("repeated_rows"))
 
 
