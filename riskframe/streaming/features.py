@@ -7,7 +7,8 @@ checkpoint folder, so a stopped job restarts from its last committed batch
 with no row lost or counted twice.
 
 Every micro-batch emits the keys it changed (update mode), and ``foreachBatch``
-merges them into the written current table.
+merges them into the written current table.  A job that publishes a table made
+from all keys has them all emitted (complete mode), so nothing needs merging.
 """
 
 from __future__ import annotations
@@ -71,21 +72,28 @@ class CurrentTable:
         turn = self._latest()
         return None if turn is None else self.spark.read.parquet(self._path(part, turn))
 
-    def merge(self, changed: DataFrame, batch: int, derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Replace the rows of all keys in ``changed``; ``derive`` makes a second table from the whole."""
+    def merge(self, changed: DataFrame, batch: int, derive: Callable[[DataFrame], DataFrame] | None = None, whole: bool = False) -> None:
+        """Replace the rows of all keys in ``changed``; ``derive`` makes a second table from the whole.
+
+        With ``whole``, ``changed`` has one row for every key there is, and is the new table as it stands.
+        """
         last = self._latest(before=batch)
         turn = 0 if last is None else 1 - last
-        rows = changed.withColumn("_new", F.lit(1))
-        if last is not None:
-            rows = rows.unionByName(self.spark.read.parquet(self._path("rows", last)).withColumn("_new", F.lit(0)))
-        values = [c for c in changed.columns if c not in self.keys]
-        newest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("row")).select(*self.keys, "row.*")
+        newest = changed if whole else self._newest(changed, last)
         self._note(turn, -1)  # a replayed batch rewrites the folder that readers use, so they go back to the other one
         newest.write.mode("overwrite").parquet(self._path("rows", turn))
         if derive:
             derive(self.spark.read.parquet(self._path("rows", turn))).write.mode("overwrite").parquet(self._path("derived", turn))
         self._note(turn, batch)
 
+    def _newest(self, changed: DataFrame, last: int | None) -> DataFrame:
+        """The rows in ``changed``, and those of all other keys from the folder ``last``."""
+        rows = changed.withColumn("_new", F.lit(1))
+        if last is not None:
+            rows = rows.unionByName(self.spark.read.parquet(self._path("rows", last)).withColumn("_new", F.lit(0)))
+        values = [c for c in changed.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_new").alias("row")).select(*self.keys, "row.*")
+
     def _note(self, turn: int, batch: int) -> None:
         """Say which batch a folder holds; -1 for none."""
         self.spark.createDataFrame([(batch,)], "batch long").coalesce(1).write.mode("overwrite").json(self._path("finished", turn))
@@ -165,10 +173,11 @@ class FeatureStream:
 
     def drain(self, source: str, files_per_batch: int | None = None) -> None:
         """Process every file now in ``source`` and stop; a later call resumes from there."""
+        whole = self.derive is not None
         query = (
             self._changes(read_stream(self.spark, source, self.table, files_per_batch))
-            .writeStream.outputMode("update").option("checkpointLocation", self.checkpoint).trigger(availableNow=True)
-            .foreachBatch(lambda changed, batch: self.current.merge(self.finish(changed), batch, self.derive))
+            .writeStream.outputMode("complete" if whole else "update").option("checkpointLocation", self.checkpoint).trigger(availableNow=True)
+            .foreachBatch(lambda changed, batch: self.current.merge(self.finish(changed), batch, self.derive, whole))
             .start()
         )
         query.awaitTermination()

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskframe import jobs
+from riskframe.plans.features import bureau_status_profile
 from riskframe.plans.refresh import InstallmentFeatureStore
 from riskframe.session import scratch_path
 from riskframe.sources.ingest import ingest_credit_history, quarantine_tables, read_csv_table, typed_tables
@@ -155,6 +156,24 @@ def test_status_profile_stream_survives_restart(spark, odd):
     frames_equal(flat(restarted.table_now()), flat(jobs.bureau_status_profile(spark, odd)), ["SK_ID_CURR", "status"])
 
 
+def test_status_profile_stream_never_merges_with_the_stored_counts(spark, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("the stored counts were read again")
+
+    monkeypatch.setattr(streams.CurrentTable, "_newest", stop)
+    # Made-up months: repeated, without a month, a status or a loan, and loan 1 goes on in the second batch.
+    batches = [[(1, -1, "0"), (1, -1, "0"), (2, -1, None), (3, None, "C")], [(1, -2, "1"), (None, -1, "0"), (4, -1, "0"), (4, -2, None)]]
+    bureau = spark.createDataFrame([(10, 1), (10, 1), (10, 4), (11, 4), (12, 2), (13, 3), (None, 1), (14, None)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    months = [spark.createDataFrame(rows, SCHEMAS["bureau_balance"]) for rows in batches]
+    landing = scratch_path(spark, "landing")
+    job = streams.bureau_status_profile_stream(spark, scratch_path(spark, "stream-out"), bureau)
+    for rows in months:
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        job.drain(landing)
+    shares = lambda df: {r.SK_ID_CURR: r.STATUS_SHARES for r in df.collect()}
+    assert shares(job.table_now()) == shares(bureau_status_profile(bureau, months[0].union(months[1])))
+
+
 def test_current_table_ignores_an_unfinished_batch(spark):
     table = streams.CurrentTable(spark, scratch_path(spark, "current"), ["k"])
     rows = lambda *r: spark.createDataFrame(r, "k string, v int")
